@@ -11,7 +11,7 @@ All expressions are built from Spark built-ins, so they stay inside whole-stage
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SECONDS_PER_DAY = 86400
@@ -30,70 +30,88 @@ def _second_of_day(ts: Column) -> Column:
     return F.hour(ts) * 3600 + F.minute(ts) * 60 + F.second(ts)
 
 
-def _age_parts(start: str | Column, end: str | Column) -> dict[str, Column]:
-    """Unsigned calendar age from the earlier to the later of two timestamps."""
-    start, end = _col(start), _col(end)
-    later = F.when(end >= start, end).otherwise(start)
-    earlier = F.when(end >= start, start).otherwise(end)
-    tod = _second_of_day(later) - _second_of_day(earlier)
-    borrow_day = (tod < 0).cast("int")
-    tod = tod + borrow_day * SECONDS_PER_DAY
-    days = F.dayofmonth(later) - F.dayofmonth(earlier) - borrow_day
-    borrow_month = (days < 0).cast("int")
-    days = days + borrow_month * F.dayofmonth(F.last_day(earlier))
-    months = (
-        (F.year(later) * 12 + F.month(later))
-        - (F.year(earlier) * 12 + F.month(earlier))
-        - borrow_month
-    )
-    sign = F.when(end < start, F.lit(-1)).otherwise(F.lit(1))
-    return {"sign": sign, "months": months, "days": days, "tod": tod}
+# Columns added by ``with_ride_age``; ``drop(*AGE_PARTS)`` removes them again.
+AGE_PARTS = ("_age_sign", "_age_months", "_age_days", "_age_tod")
 
 
-def calendar_age(start: str | Column, end: str | Column) -> Column:
-    """Struct ``years, months, days, hours, minutes, seconds`` of the ride's calendar age.
+def with_ride_age(df: DataFrame, start: str = "start_time", end: str = "end_time") -> DataFrame:
+    """Adds the calendar age from ``start`` to ``end`` as four columns (``AGE_PARTS``):
+    the sign, whole months (years*12 + months), days and seconds of the time of day, all
+    NULL when either timestamp is NULL.
 
-    NULL when either timestamp is NULL. Negative ages have every field negative.
+    Each step is its own projection. Catalyst keeps a projection whose non-trivial
+    outputs are used more than once instead of inlining them, so every intermediate is
+    computed once per row and the generated code stays small enough to be compiled.
     """
-    p = _age_parts(start, end)
-    s, months, days, tod = p["sign"], p["months"], p["days"], p["tod"]
-    fields = F.struct(
-        (s * F.floor(months / 12)).cast("int").alias("years"),
-        (s * F.pmod(months, F.lit(12))).cast("int").alias("months"),
-        (s * days).cast("int").alias("days"),
-        (s * F.floor(tod / 3600)).cast("int").alias("hours"),
-        (s * F.floor(F.pmod(tod, F.lit(3600)) / 60)).cast("int").alias("minutes"),
-        (s * F.pmod(tod, F.lit(60))).cast("int").alias("seconds"),
+    s, e = F.col(start), F.col(end)
+    missing = s.isNull() | e.isNull()
+    staged = df.withColumns(
+        {
+            "_age_sign": F.when(missing, F.lit(None).cast("int")).when(e < s, F.lit(-1)).otherwise(F.lit(1)),
+            "_age_lo": F.when(missing, F.lit(None)).otherwise(F.least(s, e)),
+            "_age_hi": F.when(missing, F.lit(None)).otherwise(F.greatest(s, e)),
+        }
     )
-    return F.when(_col(start).isNull() | _col(end).isNull(), F.lit(None)).otherwise(fields)
-
-
-def ride_seconds(start: str | Column, end: str | Column) -> Column:
-    """Sortable ride length in seconds: ``((months*30 + days)*86400 + time of day)``,
-    signed, from the calendar age. Equal to elapsed seconds for rides under 28 days."""
-    p = _age_parts(start, end)
-    value = p["sign"] * (
-        (p["months"].cast("long") * 30 + p["days"]) * SECONDS_PER_DAY + p["tod"]
-    )
-    return F.when(_col(start).isNull() | _col(end).isNull(), F.lit(None).cast("long")).otherwise(
-        value.cast("long")
+    lo, hi = F.col("_age_lo"), F.col("_age_hi")
+    staged = staged.withColumns(
+        {
+            "_age_tod0": _second_of_day(hi) - _second_of_day(lo),
+            "_age_d0": F.dayofmonth(hi) - F.dayofmonth(lo),
+            "_age_m0": (F.year(hi) * 12 + F.month(hi)) - (F.year(lo) * 12 + F.month(lo)),
+            "_age_mlen": F.dayofmonth(F.last_day(lo)),
+        }
+    ).drop("_age_lo", "_age_hi")
+    staged = staged.withColumn("_age_bd", (F.col("_age_tod0") < 0).cast("int"))
+    staged = staged.withColumns(
+        {
+            "_age_tod": F.col("_age_tod0") + F.col("_age_bd") * SECONDS_PER_DAY,
+            "_age_d1": F.col("_age_d0") - F.col("_age_bd"),
+        }
+    ).drop("_age_tod0", "_age_d0", "_age_bd")
+    staged = staged.withColumn("_age_bm", (F.col("_age_d1") < 0).cast("int"))
+    staged = staged.withColumns(
+        {
+            "_age_days": F.col("_age_d1") + F.col("_age_bm") * F.col("_age_mlen"),
+            "_age_months": F.col("_age_m0") - F.col("_age_bm"),
+        }
     )
+    return staged.drop("_age_d1", "_age_bm", "_age_m0", "_age_mlen")
 
 
-def elapsed_seconds(start: str | Column, end: str | Column) -> Column:
-    """Plain elapsed seconds between two wall-clock timestamps."""
+def age_seconds() -> Column:
+    """Sortable ride length in seconds from ``with_ride_age`` columns:
+    ``sign * ((months*30 + days)*86400 + time of day)``. Equal to elapsed seconds for
+    rides under 28 days."""
     return (
-        F.unix_timestamp(F.to_timestamp(_col(end)))
-        - F.unix_timestamp(F.to_timestamp(_col(start)))
-    )
+        F.col("_age_sign")
+        * ((F.col("_age_months").cast("long") * 30 + F.col("_age_days")) * SECONDS_PER_DAY + F.col("_age_tod"))
+    ).cast("long")
 
 
-def whole_months(start: str | Column, end: str | Column) -> Column:
-    """Whole calendar months (years*12 + months of the calendar age), signed."""
-    p = _age_parts(start, end)
-    return F.when(_col(start).isNull() | _col(end).isNull(), F.lit(None)).otherwise(
-        p["sign"] * p["months"]
+def age_whole_months() -> Column:
+    """Whole calendar months (years*12 + months), signed, from ``with_ride_age``."""
+    return F.col("_age_sign") * F.col("_age_months")
+
+
+def age_fields() -> Column:
+    """Struct ``years, months, days, hours, minutes, seconds`` from ``with_ride_age``;
+    negative ages have every field negative, NULL timestamps give a NULL struct."""
+    sg, months, days, tod = (F.col(c) for c in AGE_PARTS)
+    fields = F.struct(
+        (sg * F.floor(months / 12)).cast("int").alias("years"),
+        (sg * F.pmod(months, F.lit(12))).cast("int").alias("months"),
+        (sg * days).cast("int").alias("days"),
+        (sg * F.floor(tod / 3600)).cast("int").alias("hours"),
+        (sg * F.floor(F.pmod(tod, F.lit(3600)) / 60)).cast("int").alias("minutes"),
+        (sg * F.pmod(tod, F.lit(60))).cast("int").alias("seconds"),
     )
+    return F.when(sg.isNull(), F.lit(None)).otherwise(fields)
+
+
+def elapsed_seconds(start: str | Column, end: str | Column) -> Column:
+    """Plain elapsed seconds between two wall-clock timestamps, independent of the
+    session time zone (no daylight-saving shifts)."""
+    return F.timestamp_diff("SECOND", _col(start), _col(end))
 
 
 def start_year(ts: str | Column) -> Column:

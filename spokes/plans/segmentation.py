@@ -25,14 +25,16 @@ from pyspark.sql import functions as F
 
 from spokes.functions.numeric import percent_of, share_label
 from spokes.functions.temporal import (
-    calendar_age,
+    AGE_PARTS,
+    age_fields,
+    age_seconds,
+    age_whole_months,
     elapsed_seconds,
     is_weekend,
     padded_hour,
-    ride_seconds,
     season_of,
     start_year,
-    whole_months,
+    with_ride_age,
 )
 from spokes.sources.tables import TRIP_COLUMNS, read_table, read_trips
 
@@ -61,10 +63,8 @@ def duration_fences(merged: DataFrame, k: float = TUKEY_K) -> DataFrame:
     distinct length, and whole-second lengths keep that map small.
     """
     q = (
-        merged.select(
-            start_year("start_time").alias("year"),
-            ride_seconds("start_time", "end_time").alias("d"),
-        )
+        with_ride_age(merged.select("start_time", "end_time"))
+        .select(start_year("start_time").alias("year"), age_seconds().alias("d"))
         .groupBy("year")
         .agg(F.percentile("d", F.array(*[F.lit(p) for p in QUARTILES])).alias("q"))
     )
@@ -87,8 +87,12 @@ def drop_outliers(trips: DataFrame, fences: DataFrame) -> DataFrame:
     ``fences`` holds one row per year and is broadcast.
     """
     f = F.broadcast(fences.select(F.col("year").alias("_fence_year"), "upper_bound"))
-    kept = trips.join(f, trips["source_year"] == f["_fence_year"], "inner").where(
-        ride_seconds("start_time", "end_time") <= F.col("upper_bound")
+    # The length is a column of the trip side before the join. The comparison is wrapped
+    # in coalesce so that Catalyst infers no NOT NULL filter on it, which it would push
+    # to the scan with the staged length expression inlined again.
+    timed = with_ride_age(trips).withColumn("_d", age_seconds()).drop(*AGE_PARTS)
+    kept = timed.join(f, timed["source_year"] == f["_fence_year"], "inner").where(
+        F.coalesce(F.col("_d") <= F.col("upper_bound"), F.lit(False))
     )
     return kept.select(*TRIP_COLUMNS).distinct()
 
@@ -153,8 +157,7 @@ def long_ride_field_counts(merged: DataFrame) -> DataFrame:
     """Eight counters that each test one calendar field of the ride's age: the hours
     field >= 6, the days field >= 1, the months field >= 1..6. A 26-hour ride counts only
     as a day; a ride of exactly one year counts nowhere. Empty input gives NULLs."""
-    age = calendar_age("start_time", "end_time")
-    a = merged.select(age.alias("age"))
+    a = with_ride_age(merged.select("start_time", "end_time")).select(age_fields().alias("age"))
     conds = [F.col("age.hours") >= 6, F.col("age.days") >= 1] + [
         F.col("age.months") >= n for n in range(1, 7)
     ]
@@ -164,11 +167,13 @@ def long_ride_field_counts(merged: DataFrame) -> DataFrame:
 def long_ride_elapsed_counts(merged: DataFrame) -> DataFrame:
     """Eight nested counters by elapsed length: at least 6 hours, 24 hours, and 1..6
     whole calendar months. Rides with no end, or ending before they start, are left out."""
-    rides = merged.where(
-        F.col("end_time").isNotNull() & (F.col("end_time") >= F.col("start_time"))
+    rides = with_ride_age(
+        merged.where(F.col("end_time").isNotNull() & (F.col("end_time") >= F.col("start_time"))).select(
+            "start_time", "end_time"
+        )
     ).select(
         elapsed_seconds("start_time", "end_time").alias("secs"),
-        whole_months("start_time", "end_time").alias("months"),
+        age_whole_months().alias("months"),
     )
     conds = [F.col("secs") >= 6 * 3600, F.col("secs") >= 24 * 3600] + [
         F.col("months") >= n for n in range(1, 7)
@@ -298,8 +303,9 @@ def gender_shares(merged: DataFrame) -> DataFrame:
 
 def ride_ages(merged: DataFrame) -> DataFrame:
     """Each merged trip's calendar age fields and sortable length in seconds."""
-    age = calendar_age("start_time", "end_time")
-    out = merged.select("trip_id", "start_time", "end_time", age.alias("age"))
+    out = with_ride_age(merged.select("trip_id", "start_time", "end_time")).select(
+        "trip_id", "start_time", "end_time", age_fields().alias("age")
+    )
     return out.select(
         "trip_id",
         "start_time",
