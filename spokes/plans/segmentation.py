@@ -394,3 +394,159 @@ def gender_breakdown(spark: SparkSession, root: str) -> DataFrame:
 
 def ride_calendar_age(spark: SparkSession, root: str) -> DataFrame:
     return ride_ages(merged_trips(spark, root))
+
+
+# ---------------------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect, tables registered as views under their names). They state
+# the same results independently: DuckDB's own ``age`` and ``quantile_cont`` stand in for
+# the calendar age and exact percentiles above.
+
+MERGED_TRIPS_SQL = """
+SELECT DISTINCT trip_id, start_time, end_time, bike_id, start_station_id, end_station_id,
+       user_type, gender, birthyear
+FROM trips
+"""
+
+_RIDE_SECONDS_SQL = """CASE WHEN end_time >= start_time THEN epoch(age(end_time, start_time))
+            ELSE -epoch(age(start_time, end_time)) END"""
+
+DURATION_FENCES_SQL = f"""
+WITH m AS ({MERGED_TRIPS_SQL}),
+d AS (SELECT CAST(year(start_time) AS INTEGER) AS year, {_RIDE_SECONDS_SQL} AS d FROM m)
+SELECT year,
+       quantile_cont(d, 0.25) AS q1,
+       quantile_cont(d, 0.5) AS q2,
+       quantile_cont(d, 0.75) AS q3,
+       quantile_cont(d, 0.75) - quantile_cont(d, 0.25) AS iqr,
+       quantile_cont(d, 0.75) + 1.5 * (quantile_cont(d, 0.75) - quantile_cont(d, 0.25)) AS upper_bound
+FROM d GROUP BY year
+"""
+
+CLEANED_TRIPS_SQL = f"""
+WITH f AS ({DURATION_FENCES_SQL}),
+s AS (SELECT t.*, {_RIDE_SECONDS_SQL} AS d FROM trips t)
+SELECT DISTINCT trip_id, start_time, end_time, bike_id, start_station_id, end_station_id,
+       user_type, gender, birthyear
+FROM s JOIN f ON s.source_year = f.year
+WHERE s.d <= f.upper_bound
+"""
+
+TRIPS_BY_GENDER_SQL = f"""
+WITH c AS ({CLEANED_TRIPS_SQL})
+SELECT CAST(count(trip_id) AS BIGINT) AS total_trips, gender, CAST(year(start_time) AS INTEGER) AS year
+FROM c WHERE gender IS NOT NULL GROUP BY gender, year(start_time)
+"""
+
+WEEKDAY_HOURLY_TRIPS_SQL = f"""
+WITH c AS ({CLEANED_TRIPS_SQL})
+SELECT CAST(hour(start_time) AS INTEGER) AS weekday_start_hour,
+       CAST(count_if(user_type = 'Customer') AS BIGINT) AS customer_count,
+       CAST(count_if(user_type = 'Subscriber') AS BIGINT) AS subscriber_count
+FROM c WHERE dayname(start_time) NOT IN ('Saturday', 'Sunday') GROUP BY hour(start_time)
+"""
+
+WEEKEND_HOURLY_TRIPS_SQL = f"""
+WITH c AS ({CLEANED_TRIPS_SQL})
+SELECT strftime(start_time, '%H') AS weekend_start_hour,
+       CAST(count_if(user_type = 'Customer') AS BIGINT) AS customer_count,
+       CAST(count_if(user_type = 'Subscriber') AS BIGINT) AS subscriber_count
+FROM c WHERE dayname(start_time) IN ('Saturday', 'Sunday') GROUP BY strftime(start_time, '%H')
+"""
+
+_AGE_FIELD_SQL = """CASE WHEN end_time >= start_time THEN date_part('{f}', age(end_time, start_time))
+            ELSE -date_part('{f}', age(start_time, end_time)) END"""
+
+LONG_RIDE_FIELD_COUNTS_SQL = f"""
+WITH m AS ({MERGED_TRIPS_SQL}),
+a AS (SELECT {_AGE_FIELD_SQL.format(f="hour")} AS h, {_AGE_FIELD_SQL.format(f="day")} AS dd,
+             {_AGE_FIELD_SQL.format(f="month")} AS mo FROM m)
+SELECT CAST(sum(CASE WHEN h >= 6 THEN 1 ELSE 0 END) AS BIGINT) AS above_6_hours,
+       CAST(sum(CASE WHEN dd >= 1 THEN 1 ELSE 0 END) AS BIGINT) AS above_1_day,
+       CAST(sum(CASE WHEN mo >= 1 THEN 1 ELSE 0 END) AS BIGINT) AS above_1_month,
+       CAST(sum(CASE WHEN mo >= 2 THEN 1 ELSE 0 END) AS BIGINT) AS above_2_months,
+       CAST(sum(CASE WHEN mo >= 3 THEN 1 ELSE 0 END) AS BIGINT) AS above_3_months,
+       CAST(sum(CASE WHEN mo >= 4 THEN 1 ELSE 0 END) AS BIGINT) AS above_4_months,
+       CAST(sum(CASE WHEN mo >= 5 THEN 1 ELSE 0 END) AS BIGINT) AS above_5_months,
+       CAST(sum(CASE WHEN mo >= 6 THEN 1 ELSE 0 END) AS BIGINT) AS above_6_months
+FROM a
+"""
+
+LONG_RIDE_ELAPSED_COUNTS_SQL = f"""
+WITH m AS ({MERGED_TRIPS_SQL}),
+a AS (SELECT epoch(end_time) - epoch(start_time) AS secs,
+             date_part('year', age(end_time, start_time)) * 12 + date_part('month', age(end_time, start_time)) AS mo
+      FROM m WHERE end_time IS NOT NULL AND end_time >= start_time)
+SELECT CAST(sum(CASE WHEN secs >= 21600 THEN 1 ELSE 0 END) AS BIGINT) AS above_6_hours,
+       CAST(sum(CASE WHEN secs >= 86400 THEN 1 ELSE 0 END) AS BIGINT) AS above_1_day,
+       CAST(sum(CASE WHEN mo >= 1 THEN 1 ELSE 0 END) AS BIGINT) AS above_1_month,
+       CAST(sum(CASE WHEN mo >= 2 THEN 1 ELSE 0 END) AS BIGINT) AS above_2_months,
+       CAST(sum(CASE WHEN mo >= 3 THEN 1 ELSE 0 END) AS BIGINT) AS above_3_months,
+       CAST(sum(CASE WHEN mo >= 4 THEN 1 ELSE 0 END) AS BIGINT) AS above_4_months,
+       CAST(sum(CASE WHEN mo >= 5 THEN 1 ELSE 0 END) AS BIGINT) AS above_5_months,
+       CAST(sum(CASE WHEN mo >= 6 THEN 1 ELSE 0 END) AS BIGINT) AS above_6_months
+FROM a
+"""
+
+USER_TYPE_SHARES_SQL = f"""
+WITH c AS ({CLEANED_TRIPS_SQL}),
+g AS (SELECT CAST(year(start_time) AS INTEGER) AS year, user_type, count(*) AS users
+      FROM c WHERE user_type IS NOT NULL AND user_type <> 'Dependent' GROUP BY ALL)
+SELECT year, user_type, CAST(users AS BIGINT) AS users,
+       CAST(round(users / sum(users) OVER (PARTITION BY year), 2) * 100 AS DECIMAL(5, 2))::VARCHAR || '%'
+         AS share_of_users
+FROM g
+"""
+
+RIDER_AGE_MEANS_SQL = f"""
+WITH c AS ({CLEANED_TRIPS_SQL})
+SELECT CAST(year(start_time) AS INTEGER) AS year,
+       CAST(round(avg(CAST(birthyear AS DECIMAL(18, 0)))) AS BIGINT) AS avg_birthyear,
+       gender,
+       CAST(round_even(avg(CAST(year(start_time) - birthyear AS DOUBLE)), 0) AS BIGINT) AS age
+FROM c WHERE birthyear IS NOT NULL AND gender IS NOT NULL
+GROUP BY year(start_time), gender
+"""
+
+TRIPS_PER_SEASON_SQL = f"""
+WITH m AS ({MERGED_TRIPS_SQL}),
+s AS (SELECT CAST(year(start_time) AS INTEGER) AS year, trip_id,
+             CASE WHEN month(start_time) * 100 + day(start_time) BETWEEN 320 AND 621 THEN 'Spring'
+                  WHEN month(start_time) * 100 + day(start_time) BETWEEN 621 AND 922 THEN 'Summer'
+                  WHEN month(start_time) * 100 + day(start_time) BETWEEN 922 AND 1221 THEN 'Fall'
+                  ELSE 'Winter' END AS seasons
+      FROM m)
+SELECT year, CAST(count(trip_id) AS BIGINT) AS total_per_season, seasons FROM s GROUP BY year, seasons
+"""
+
+BUSIEST_START_STATIONS_SQL = f"""
+WITH c AS ({CLEANED_TRIPS_SQL}),
+g AS (SELECT CAST(year(c.start_time) AS INTEGER) AS year, s.id, s.name,
+             CAST(count(c.trip_id) AS BIGINT) AS total_trips,
+             CAST(count_if(c.user_type = 'Subscriber') AS BIGINT) AS subscribers,
+             CAST(count_if(c.user_type = 'Customer') AS BIGINT) AS customers
+      FROM c JOIN stations s ON c.start_station_id = s.id GROUP BY ALL),
+r AS (SELECT *, CAST(row_number() OVER (PARTITION BY year ORDER BY total_trips DESC, id) AS INTEGER) AS row_num
+      FROM g)
+SELECT year, total_trips, id, name, row_num, subscribers, customers FROM r WHERE row_num <= 10
+"""
+
+_NULL_PROFILE_SQL = """
+WITH m AS ({merged})
+SELECT CAST(count_if({c} IS NULL) AS BIGINT) AS null_count,
+       CAST(count_if({c} IS NOT NULL) AS BIGINT) AS not_null_count,
+       count_if({c} IS NULL) * 100.0 / nullif(count(*), 0) AS total_null_percent,
+       count_if({c} IS NOT NULL) * 100.0 / nullif(count(*), 0) AS total_not_null_percent
+FROM m
+"""
+
+BIRTHYEAR_NULL_PROFILE_SQL = _NULL_PROFILE_SQL.format(merged=MERGED_TRIPS_SQL, c="birthyear")
+GENDER_NULL_PROFILE_SQL = _NULL_PROFILE_SQL.format(merged=MERGED_TRIPS_SQL, c="gender")
+
+GENDER_SHARES_SQL = f"""
+WITH m AS ({MERGED_TRIPS_SQL})
+SELECT CAST(count_if(gender = 'Male') AS BIGINT) AS male_count,
+       CAST(count_if(gender = 'Female') AS BIGINT) AS female_count,
+       100.0 * count_if(gender = 'Male') / sum(count(*)) OVER () AS male_percentage,
+       100.0 * count_if(gender = 'Female') / sum(count(*)) OVER () AS female_percentage
+FROM m WHERE gender IS NOT NULL GROUP BY gender
+"""
