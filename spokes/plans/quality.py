@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from spokes.functions.numeric import percent_of
 from spokes.plans.segmentation import merge_trips, merged_trips
 from spokes.sources.tables import TRIP_COLUMNS, read_table, read_trips
+from spokes.workspace import run_folder, write_table
 
 TRIP_FLAGS = ("end_missing", "negative_duration", "unknown_station", "birthyear_missing", "gender_missing")
 
@@ -153,8 +154,12 @@ def shared_locations(stations: DataFrame) -> DataFrame:
 
 
 def trip_quality_flags(spark: SparkSession, root: str) -> DataFrame:
+    """Writes flagged trips to a quarantine table apart from the clean ones and returns
+    the flags of both."""
     flagged = flag_trips(merged_trips(spark, root), read_table(spark, root, "stations"))
-    return flagged.select("trip_id", "start_time", *TRIP_FLAGS)
+    paths = write_quality_split(flagged, run_folder(spark, "trip-quality"))
+    both = spark.read.parquet(paths["quarantine"]).unionByName(spark.read.parquet(paths["clean"]))
+    return both.select("trip_id", "start_time", *TRIP_FLAGS)
 
 
 def station_quality_report(spark: SparkSession, root: str) -> DataFrame:
@@ -162,7 +167,12 @@ def station_quality_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def trip_duplicate_report(spark: SparkSession, root: str) -> DataFrame:
-    return repeated_trip_ids(read_trips(spark, root))
+    """Writes the merged trips and, beside them, the repeated-id report as validation
+    output; returns the report."""
+    folder = run_folder(spark, "trip-duplicates")
+    trips = read_trips(spark, root)
+    write_table(merge_trips(trips), f"{folder}/trips_all_years")
+    return write_table(repeated_trip_ids(trips), f"{folder}/trip_duplicate_report")
 
 
 def late_trip_rows(spark: SparkSession, root: str) -> DataFrame:

@@ -37,6 +37,7 @@ from spokes.functions.temporal import (
     with_ride_age,
 )
 from spokes.sources.tables import TRIP_COLUMNS, read_table, read_trips
+from spokes.workspace import run_folder, write_table
 
 QUARTILES = (0.25, 0.5, 0.75)
 TUKEY_K = 1.5
@@ -333,7 +334,8 @@ def cleaned_trips(spark: SparkSession, root: str) -> DataFrame:
 
 
 def trips_all_years(spark: SparkSession, root: str) -> DataFrame:
-    return merged_trips(spark, root)
+    """Writes the merged trips as a table for the reports and returns it."""
+    return write_table(merged_trips(spark, root), f"{run_folder(spark, 'trips-all-years')}/trips_all_years")
 
 
 def ride_duration_iqr(spark: SparkSession, root: str) -> DataFrame:
@@ -341,7 +343,11 @@ def ride_duration_iqr(spark: SparkSession, root: str) -> DataFrame:
 
 
 def trips_without_outliers(spark: SparkSession, root: str) -> DataFrame:
-    return cleaned_trips(spark, root)
+    """Computes and writes the fences first, then writes the cleaned trips as a table."""
+    folder = run_folder(spark, "trips-without-outliers")
+    trips = read_trips(spark, root)
+    fences = write_table(duration_fences(merge_trips(trips)), f"{folder}/ride_duration_iqr")
+    return write_table(drop_outliers(trips, fences), f"{folder}/trips_without_outliers")
 
 
 def trips_by_gender(spark: SparkSession, root: str) -> DataFrame:

@@ -20,6 +20,7 @@ from spokes.plans.demographics import single_population_rows
 from spokes.plans.segmentation import cleaned_trips, merged_trips
 from spokes.plans.spatial_views import lane_proximity, locate_in_communities, locate_in_zips
 from spokes.sources.tables import read_table
+from spokes.workspace import run_folder, write_table
 
 TOP_LIST_SIZE = 50
 TOP_ROUTES = 10
@@ -236,7 +237,9 @@ def _t(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def top_stations_by_user_type(spark: SparkSession, root: str) -> DataFrame:
-    return top_stations_per_user_type(cleaned_trips(spark, root))
+    """Writes both top-station lists as one table (the station profile reads it)."""
+    folder = run_folder(spark, "top-stations")
+    return write_table(top_stations_per_user_type(cleaned_trips(spark, root)), f"{folder}/top_stations_by_user_type")
 
 
 def trips_by_zip_year(spark: SparkSession, root: str) -> DataFrame:

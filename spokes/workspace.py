@@ -37,3 +37,13 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     the whole history (iterative graph jobs)."""
     shared_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
+    """Writes ``df`` as Parquet at ``path`` and returns the table read back, so later
+    steps start from the written files instead of recomputing ``df``."""
+    writer = df.write.mode("overwrite")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
+    return df.sparkSession.read.parquet(path)
