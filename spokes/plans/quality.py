@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokes.functions.numeric import percent_of
-from spokes.plans.segmentation import merge_trips, merged_trips
+from spokes.plans.segmentation import merge_trips, merged_trips, table_years
 from spokes.sources.tables import TRIP_COLUMNS, read_table, read_trips
 from spokes.workspace import run_folder, write_table
 
@@ -83,21 +83,26 @@ def repeated_trip_ids(trips: DataFrame) -> DataFrame:
     """Trip ids stored more than once: stored rows, distinct rows (ignoring the table
     year), the table years holding them, and whether the rows conflict.
 
-    Rows are first collapsed per (whole row) with their table years, so the per-id step
-    sees at most one row per distinct version of the trip."""
+    Rows are first collapsed per whole row with a bit mask of their table years, so the
+    per-id step sees one row per distinct version of the trip. Both steps are plain hash
+    aggregations (counts, sums and ``bit_or``); the year list is decoded from the mask."""
+    years = table_years(trips)
+    if len(years) > 63:
+        raise ValueError("at most 63 yearly tables can be checked in one pass")
+    bit = F.create_map(*[v for i, y in enumerate(years) for v in (F.lit(y), F.lit(1 << i))])
     versions = trips.groupBy(*TRIP_COLUMNS).agg(
-        F.count(F.lit(1)).alias("_rows"), F.collect_set("source_year").alias("_years")
+        F.count(F.lit(1)).alias("_rows"), F.bit_or(bit[F.col("source_year")].cast("long")).alias("_m")
     )
     per_id = versions.groupBy("trip_id").agg(
-        F.sum("_rows").alias("stored_rows"),
-        F.count(F.lit(1)).alias("distinct_rows"),
-        F.array_sort(F.array_distinct(F.flatten(F.collect_list("_years")))).alias("source_years"),
+        F.sum("_rows").alias("stored_rows"), F.count(F.lit(1)).alias("distinct_rows"), F.bit_or("_m").alias("_m")
     )
+    held = [F.when(F.col("_m").bitwiseAND(F.lit(1 << i)) != 0, F.lit(y)) for i, y in enumerate(years)]
+    decoded = F.array_compact(F.array(*held)) if held else F.array().cast("array<int>")
     return per_id.where(F.col("stored_rows") >= 2).select(
         "trip_id",
         F.col("stored_rows").cast("long").alias("stored_rows"),
         "distinct_rows",
-        "source_years",
+        decoded.cast("array<int>").alias("source_years"),
         (F.col("distinct_rows") > 1).alias("conflicting"),
     )
 

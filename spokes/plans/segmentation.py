@@ -37,7 +37,7 @@ from spokes.functions.temporal import (
     with_ride_age,
 )
 from spokes.sources.tables import TRIP_COLUMNS, read_table, read_trips
-from spokes.workspace import run_folder, write_table
+from spokes.workspace import cut_lineage, run_folder, write_table
 
 QUARTILES = (0.25, 0.5, 0.75)
 TUKEY_K = 1.5
@@ -103,6 +103,60 @@ def clean_trips(trips: DataFrame, k: float = TUKEY_K) -> DataFrame:
     return drop_outliers(trips, duration_fences(merge_trips(trips), k))
 
 
+def table_years(trips: DataFrame) -> list[int]:
+    """The distinct table years of the stacked trips: one per yearly table, so a handful
+    of values; reading them scans a single column."""
+    return sorted(int(r[0]) for r in trips.select("source_year").distinct().collect() if r[0] is not None)
+
+
+def merge_with_lengths(trips: DataFrame, years: list[int]) -> DataFrame:
+    """The merged trips with, per distinct row, a bit mask of the table years that held
+    it (bit i for ``years[i]``) and its ride length in seconds (``ride_seconds``).
+
+    One hash aggregation yields everything the fences and the outlier test need. The
+    mask is a ``bit_or``, which aggregates in generated code like a count, where a
+    collected set of years would force the slower object aggregation."""
+    if len(years) > 63:
+        raise ValueError("at most 63 yearly tables can be merged in one pass")
+    bit = F.create_map(*[v for i, y in enumerate(years) for v in (F.lit(y), F.lit(1 << i))])
+    m = trips.groupBy(*TRIP_COLUMNS).agg(F.bit_or(bit[F.col("source_year")].cast("long")).alias("source_mask"))
+    return with_ride_age(m).withColumn("ride_seconds", age_seconds()).drop(*AGE_PARTS)
+
+
+def fences_from_lengths(merged: DataFrame, k: float = TUKEY_K) -> DataFrame:
+    """:func:`duration_fences` over a :func:`merge_with_lengths` table."""
+    q = merged.groupBy(start_year("start_time").alias("year")).agg(
+        F.percentile("ride_seconds", F.array(*[F.lit(p) for p in QUARTILES])).alias("q")
+    )
+    q1, q2, q3 = F.col("q")[0], F.col("q")[1], F.col("q")[2]
+    return q.select(
+        F.col("year").cast("int").alias("year"),
+        q1.alias("q1"),
+        q2.alias("q2"),
+        q3.alias("q3"),
+        (q3 - q1).alias("iqr"),
+        (q3 + F.lit(k) * (q3 - q1)).alias("upper_bound"),
+    )
+
+
+def fence_values(fences: DataFrame) -> dict[int, float]:
+    """The upper fences by year. The fences table has one row per start year, so this is
+    a handful of values however large the trips are; it is read once, like a scalar
+    subquery, and shipped with the task code as literals."""
+    rows = fences.where(F.col("year").isNotNull() & F.col("upper_bound").isNotNull()).collect()
+    return {int(r["year"]): float(r["upper_bound"]) for r in rows}
+
+
+def keep_within_fences(merged: DataFrame, years: list[int], fences: dict[int, float]) -> DataFrame:
+    """Distinct rows of which some stored copy is at or under its table year's fence."""
+    fits = F.lit(False)
+    for i, y in enumerate(years):
+        if y in fences:
+            held = (F.col("source_mask").bitwiseAND(F.lit(1 << i))) != 0
+            fits = fits | (held & F.coalesce(F.col("ride_seconds") <= F.lit(fences[y]), F.lit(False)))
+    return merged.where(fits).select(*TRIP_COLUMNS)
+
+
 # ---------------------------------------------------------------------------------------
 # Reports over the merged or the cleaned trips
 
@@ -330,7 +384,13 @@ def merged_trips(spark: SparkSession, root: str) -> DataFrame:
 
 
 def cleaned_trips(spark: SparkSession, root: str) -> DataFrame:
-    return clean_trips(read_trips(spark, root))
+    """Cleaned trips of a data folder. The merged rows with their table years and ride
+    lengths are checkpointed once; fences and the outlier test then read those files,
+    so the raw trips are scanned and shuffled once instead of twice."""
+    trips = read_trips(spark, root)
+    years = table_years(trips)
+    merged = cut_lineage(merge_with_lengths(trips, years))
+    return keep_within_fences(merged, years, fence_values(fences_from_lengths(merged)))
 
 
 def trips_all_years(spark: SparkSession, root: str) -> DataFrame:
@@ -346,8 +406,10 @@ def trips_without_outliers(spark: SparkSession, root: str) -> DataFrame:
     """Computes and writes the fences first, then writes the cleaned trips as a table."""
     folder = run_folder(spark, "trips-without-outliers")
     trips = read_trips(spark, root)
-    fences = write_table(duration_fences(merge_trips(trips)), f"{folder}/ride_duration_iqr")
-    return write_table(drop_outliers(trips, fences), f"{folder}/trips_without_outliers")
+    years = table_years(trips)
+    merged = cut_lineage(merge_with_lengths(trips, years))
+    fences = write_table(fences_from_lengths(merged), f"{folder}/ride_duration_iqr")
+    return write_table(keep_within_fences(merged, years, fence_values(fences)), f"{folder}/trips_without_outliers")
 
 
 def trips_by_gender(spark: SparkSession, root: str) -> DataFrame:

@@ -140,3 +140,25 @@ def test_scan_reads_only_needed_columns(spark, sf001):
     plan = seg.count_by_gender(read_trips(spark, sf001))._jdf.queryExecution().executedPlan().toString()
     schema = plan[plan.index("ReadSchema: ") :].split("\n")[0]
     assert "gender" in schema and "bike_id" not in schema and "birthyear" not in schema
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_checkpointed_cleaning_equals_the_plain_plan(spark, data_root, folder):
+    root = f"{data_root}/{folder}"
+    plain = seg.clean_trips(read_trips(spark, root)).collect()
+    assert_same_rows(seg.cleaned_trips(spark, root).collect(), plain)
+
+
+def test_duplicate_report_matches_pandas(spark, data_root):
+    from spokes.plans.quality import repeated_trip_ids
+
+    root = f"{data_root}/odd"
+    pdf = spark.read.parquet(f"{root}/trips.parquet").toPandas()
+    cols = [c for c in pdf.columns if c != "source_year"]
+    want = []
+    for tid, g in pdf.groupby("trip_id"):
+        if len(g) >= 2:
+            distinct = len(g[cols].astype(str).drop_duplicates())
+            want.append((tid, len(g), distinct, sorted(set(int(y) for y in g.source_year)), distinct > 1))
+    got = [(r.trip_id, r.stored_rows, r.distinct_rows, r.source_years, r.conflicting) for r in repeated_trip_ids(read_trips(spark, root)).collect()]
+    assert sorted(got) == sorted(want)
