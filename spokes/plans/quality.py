@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokes.functions.numeric import percent_of
-from spokes.plans.segmentation import merge_trips, merged_trips, table_years
+from spokes.plans.segmentation import MERGED_TRIPS_SQL, merge_trips, merged_trips, table_years
 from spokes.sources.tables import TRIP_COLUMNS, read_table, read_trips
 from spokes.workspace import run_folder, write_table
 
@@ -190,3 +190,65 @@ def trip_null_profile(spark: SparkSession, root: str) -> DataFrame:
 
 def duplicate_station_locations(spark: SparkSession, root: str) -> DataFrame:
     return shared_locations(read_table(spark, root, "stations"))
+
+
+# ---------------------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect, tables registered as views under their names).
+
+_TRIP_COLUMN_LIST = ", ".join(TRIP_COLUMNS)
+
+LATE_ROWS_SQL = f"""
+WITH k AS (SELECT *, CAST(year(start_time) AS INTEGER) AS start_year FROM trips),
+own AS (SELECT DISTINCT {_TRIP_COLUMN_LIST} FROM k WHERE source_year = start_year)
+SELECT CAST(source_year AS INTEGER) AS source_year, start_year, CAST(count(*) AS BIGINT) AS rows,
+       CAST(count_if(EXISTS (SELECT 1 FROM own o WHERE
+            {" AND ".join(f"o.{c} IS NOT DISTINCT FROM k.{c}" for c in TRIP_COLUMNS)})) AS BIGINT) AS copies
+FROM k WHERE source_year <> start_year GROUP BY source_year, start_year
+"""
+
+COLUMN_NULL_PROFILE_SQL = f"WITH m AS ({MERGED_TRIPS_SQL})\n" + "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, CAST(count_if({c} IS NULL) AS BIGINT) AS null_count, "
+    f"CAST(count_if({c} IS NOT NULL) AS BIGINT) AS not_null_count, "
+    f"100.0 * count_if({c} IS NULL) / nullif(count(*), 0) AS null_percent FROM m"
+    for c in TRIP_COLUMNS
+)
+
+SHARED_LOCATIONS_SQL = """
+SELECT latitude, longitude, list_sort(list(id)) AS station_ids, CAST(count(*) AS BIGINT) AS stations
+FROM stations WHERE latitude IS NOT NULL AND longitude IS NOT NULL
+GROUP BY latitude, longitude HAVING count(*) >= 2
+"""
+
+REPEATED_TRIP_IDS_SQL = f"""
+WITH d AS (SELECT trip_id, count(*) AS n FROM ({MERGED_TRIPS_SQL}) GROUP BY trip_id),
+s AS (SELECT trip_id, count(*) AS stored_rows,
+             list_sort(list(DISTINCT CAST(source_year AS INTEGER))) AS source_years
+      FROM trips GROUP BY trip_id HAVING count(*) >= 2)
+SELECT s.trip_id, CAST(s.stored_rows AS BIGINT) AS stored_rows, CAST(d.n AS BIGINT) AS distinct_rows,
+       s.source_years, d.n > 1 AS conflicting
+FROM s JOIN d ON s.trip_id = d.trip_id
+"""
+
+TRIP_FLAGS_SQL = f"""
+WITH m AS ({MERGED_TRIPS_SQL})
+SELECT trip_id, start_time,
+       end_time IS NULL AS end_missing,
+       coalesce(end_time < start_time, false) AS negative_duration,
+       start_station_id IS NULL OR start_station_id NOT IN (SELECT id FROM stations) AS unknown_station,
+       birthyear IS NULL AS birthyear_missing,
+       gender IS NULL AS gender_missing
+FROM m
+"""
+
+STATION_CHECKS_SQL = """
+WITH s AS (
+SELECT id,
+       geom IS NULL OR geom.x IS NULL OR geom.y IS NULL AS no_location,
+       geom IS NOT NULL AND (latitude IS NULL OR longitude IS NULL
+            OR latitude IS DISTINCT FROM geom.y OR longitude IS DISTINCT FROM geom.x) AS coords_mismatch,
+       docks IS NULL OR docks < 1 AS bad_docks,
+       (SELECT count(*) FROM stations o WHERE o.name = stations.name) > 1 AS shared_name,
+       coalesce(regexp_matches(name, '^\\s|\\s$'), false) AS name_has_edge_space
+FROM stations)
+SELECT * FROM s WHERE no_location OR coords_mismatch OR bad_docks OR shared_name OR name_has_edge_space
+"""

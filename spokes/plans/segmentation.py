@@ -475,12 +475,12 @@ SELECT DISTINCT trip_id, start_time, end_time, bike_id, start_station_id, end_st
 FROM trips
 """
 
-_RIDE_SECONDS_SQL = """CASE WHEN end_time >= start_time THEN epoch(age(end_time, start_time))
+RIDE_SECONDS_SQL = """CASE WHEN end_time >= start_time THEN epoch(age(end_time, start_time))
             ELSE -epoch(age(start_time, end_time)) END"""
 
 DURATION_FENCES_SQL = f"""
 WITH m AS ({MERGED_TRIPS_SQL}),
-d AS (SELECT CAST(year(start_time) AS INTEGER) AS year, {_RIDE_SECONDS_SQL} AS d FROM m)
+d AS (SELECT CAST(year(start_time) AS INTEGER) AS year, {RIDE_SECONDS_SQL} AS d FROM m)
 SELECT year,
        quantile_cont(d, 0.25) AS q1,
        quantile_cont(d, 0.5) AS q2,
@@ -492,7 +492,7 @@ FROM d GROUP BY year
 
 CLEANED_TRIPS_SQL = f"""
 WITH f AS ({DURATION_FENCES_SQL}),
-s AS (SELECT t.*, {_RIDE_SECONDS_SQL} AS d FROM trips t)
+s AS (SELECT t.*, {RIDE_SECONDS_SQL} AS d FROM trips t)
 SELECT DISTINCT trip_id, start_time, end_time, bike_id, start_station_id, end_station_id,
        user_type, gender, birthyear
 FROM s JOIN f ON s.source_year = f.year
@@ -618,3 +618,20 @@ SELECT CAST(count_if(gender = 'Male') AS BIGINT) AS male_count,
        100.0 * count_if(gender = 'Female') / sum(count(*)) OVER () AS female_percentage
 FROM m WHERE gender IS NOT NULL GROUP BY gender
 """
+
+RIDE_AGES_SQL = f"""
+WITH m AS ({MERGED_TRIPS_SQL}),
+a AS (SELECT trip_id, start_time, end_time,
+             CASE WHEN end_time >= start_time THEN age(end_time, start_time) ELSE age(start_time, end_time) END AS g,
+             CASE WHEN end_time >= start_time THEN 1 ELSE -1 END AS sgn
+      FROM m)
+SELECT trip_id, start_time, end_time,
+       CAST(sgn * date_part('year', g) AS INTEGER) AS years,
+       CAST(sgn * date_part('month', g) AS INTEGER) AS months,
+       CAST(sgn * date_part('day', g) AS INTEGER) AS days,
+       CAST(sgn * date_part('hour', g) AS INTEGER) AS hours,
+       CAST(sgn * date_part('minute', g) AS INTEGER) AS minutes,
+       CAST(sgn * floor(date_part('second', g)) AS INTEGER) AS seconds,
+       CAST(sgn * epoch(g) AS BIGINT) AS duration_seconds
+FROM a
+"""

@@ -17,7 +17,7 @@ from spokes.functions.temporal import day_type, start_year
 from spokes.functions.text import title_case
 from spokes.operators.spatial import project_points
 from spokes.plans.demographics import single_population_rows
-from spokes.plans.segmentation import cleaned_trips, merged_trips
+from spokes.plans.segmentation import CLEANED_TRIPS_SQL, cleaned_trips, merged_trips
 from spokes.plans.spatial_views import lane_proximity, locate_in_communities, locate_in_zips
 from spokes.sources.tables import read_table
 from spokes.workspace import run_folder, write_table
@@ -300,3 +300,64 @@ def station_net_flow(spark: SparkSession, root: str) -> DataFrame:
 
 def trip_od_distance(spark: SparkSession, root: str) -> DataFrame:
     return od_distances(merged_trips(spark, root), _t(spark, root, "stations"))
+
+
+# ---------------------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect, tables registered as views under their names) for the
+# reports that need no spatial test.
+
+TOP_STATIONS_PER_USER_TYPE_SQL = f"""
+WITH c AS ({CLEANED_TRIPS_SQL}),
+g AS (SELECT CASE user_type WHEN 'Customer' THEN 'customers' ELSE 'subscribers' END AS list,
+             start_station_id AS id, CAST(count(*) AS BIGINT) AS trips
+      FROM c WHERE start_station_id IS NOT NULL AND user_type IN ('Customer', 'Subscriber') GROUP BY ALL),
+r AS (SELECT *, CAST(row_number() OVER (PARTITION BY list ORDER BY trips DESC, id) AS INTEGER) AS rank FROM g)
+SELECT list, rank, id, trips FROM r WHERE rank <= 50
+"""
+
+STARTS_PER_DOCK_SQL = f"""
+WITH c AS ({CLEANED_TRIPS_SQL})
+SELECT s.id, CAST(year(c.start_time) AS INTEGER) AS year, CAST(count(*) AS BIGINT) AS trips, s.docks,
+       count(*) / CAST(nullif(s.docks, 0) AS DOUBLE) AS trips_per_dock
+FROM c JOIN stations s ON c.start_station_id = s.id
+GROUP BY s.id, year(c.start_time), s.docks
+"""
+
+HOURLY_STATION_PROFILE_SQL = f"""
+WITH c AS ({CLEANED_TRIPS_SQL})
+SELECT start_station_id,
+       CASE WHEN dayname(start_time) IN ('Saturday', 'Sunday') THEN 'weekend' ELSE 'weekday' END AS day_type,
+       CAST(hour(start_time) AS INTEGER) AS hour, CAST(count(*) AS BIGINT) AS trips
+FROM c WHERE start_station_id IS NOT NULL GROUP BY ALL
+"""
+
+BUSIEST_ROUTES_SQL = f"""
+WITH c AS ({CLEANED_TRIPS_SQL}),
+g AS (SELECT CAST(year(start_time) AS INTEGER) AS year, start_station_id, end_station_id,
+             CAST(count(*) AS BIGINT) AS trips
+      FROM c WHERE start_station_id IS NOT NULL AND end_station_id IS NOT NULL GROUP BY ALL),
+r AS (SELECT *, CAST(row_number() OVER (PARTITION BY year ORDER BY trips DESC, start_station_id, end_station_id)
+                     AS INTEGER) AS rank
+      FROM g)
+SELECT year, rank, start_station_id, end_station_id, trips FROM r WHERE rank <= 10
+"""
+
+ROUND_TRIPS_SQL = f"""
+WITH c AS ({CLEANED_TRIPS_SQL})
+SELECT CAST(year(start_time) AS INTEGER) AS year, user_type, CAST(count(*) AS BIGINT) AS trips,
+       CAST(count_if(start_station_id = end_station_id) AS BIGINT) AS round_trips,
+       100.0 * count_if(start_station_id = end_station_id) / count(*) AS pct
+FROM c GROUP BY ALL
+"""
+
+NET_FLOW_SQL = f"""
+WITH c AS ({CLEANED_TRIPS_SQL}),
+d AS (SELECT start_station_id AS station_id, CAST(year(start_time) AS INTEGER) AS year, count(*) AS n
+      FROM c WHERE start_station_id IS NOT NULL GROUP BY ALL),
+a AS (SELECT end_station_id AS station_id, CAST(year(start_time) AS INTEGER) AS year, count(*) AS n
+      FROM c WHERE end_station_id IS NOT NULL GROUP BY ALL)
+SELECT coalesce(d.station_id, a.station_id) AS station_id, coalesce(d.year, a.year) AS year,
+       CAST(coalesce(d.n, 0) AS BIGINT) AS departures, CAST(coalesce(a.n, 0) AS BIGINT) AS arrivals,
+       CAST(coalesce(a.n, 0) - coalesce(d.n, 0) AS BIGINT) AS net
+FROM d FULL JOIN a ON d.station_id = a.station_id AND d.year = a.year
+"""

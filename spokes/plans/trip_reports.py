@@ -15,7 +15,15 @@ from pyspark.sql import Window
 
 from spokes.functions.numeric import percent_of
 from spokes.functions.temporal import age_seconds, season_of, start_year, with_ride_age
-from spokes.plans.segmentation import QUARTILES, TUKEY_K, cleaned_trips, merged_trips
+from spokes.plans.segmentation import (
+    CLEANED_TRIPS_SQL,
+    MERGED_TRIPS_SQL,
+    QUARTILES,
+    RIDE_SECONDS_SQL,
+    TUKEY_K,
+    cleaned_trips,
+    merged_trips,
+)
 
 # Rider age bands, as in the census table: (label, lowest age, highest age or None).
 RIDER_AGE_BANDS = (
@@ -162,3 +170,57 @@ def approx_distinct_bikes_per_station(spark: SparkSession, root: str) -> DataFra
 
 def approx_top_start_stations(spark: SparkSession, root: str) -> DataFrame:
     return heavy_start_stations(merged_trips(spark, root))
+
+
+# ---------------------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect, tables registered as views under their names) for the
+# exact reports above, built on the merged and cleaned trips of ``segmentation``.
+
+_SEASON_SQL = """CASE WHEN month(start_time) * 100 + day(start_time) BETWEEN 320 AND 621 THEN 'Spring'
+         WHEN month(start_time) * 100 + day(start_time) BETWEEN 622 AND 922 THEN 'Summer'
+         WHEN month(start_time) * 100 + day(start_time) BETWEEN 923 AND 1221 THEN 'Fall'
+         ELSE 'Winter' END"""
+
+MONTHLY_SERIES_SQL = f"""
+WITH c AS ({CLEANED_TRIPS_SQL})
+SELECT CAST(year(start_time) AS INTEGER) AS year, CAST(month(start_time) AS INTEGER) AS month, user_type,
+       CAST(count(*) AS BIGINT) AS trips
+FROM c GROUP BY ALL
+"""
+
+DAILY_SERIES_SQL = f"""
+WITH m AS ({MERGED_TRIPS_SQL})
+SELECT CAST(start_time AS DATE) AS trip_date, CAST(count(*) AS BIGINT) AS trips,
+       CAST(count_if(user_type = 'Customer') AS BIGINT) AS customers,
+       CAST(count_if(user_type = 'Subscriber') AS BIGINT) AS subscribers
+FROM m GROUP BY ALL
+"""
+
+SEASONS_BY_USER_TYPE_SQL = f"""
+WITH m AS ({MERGED_TRIPS_SQL})
+SELECT CAST(year(start_time) AS INTEGER) AS year, {_SEASON_SQL} AS seasons, user_type,
+       CAST(count(*) AS BIGINT) AS trips
+FROM m GROUP BY ALL
+"""
+
+DURATION_PERCENTILES_SQL = f"""
+WITH c AS ({CLEANED_TRIPS_SQL}),
+d AS (SELECT CAST(year(start_time) AS INTEGER) AS year, user_type, {RIDE_SECONDS_SQL} AS d FROM c)
+SELECT year, user_type, CAST(count(d) AS BIGINT) AS rides,
+       quantile_cont(d, 0.1) AS p10, quantile_cont(d, 0.5) AS p50, quantile_cont(d, 0.9) AS p90
+FROM d GROUP BY ALL
+"""
+
+AGE_BAND_MIX_SQL = f"""
+WITH c AS ({CLEANED_TRIPS_SQL}),
+a AS (SELECT CAST(year(start_time) AS INTEGER) AS year, year(start_time) - birthyear AS age
+      FROM c WHERE birthyear IS NOT NULL),
+b AS (SELECT year,
+             CASE WHEN age <= 17 THEN '0-17' WHEN age <= 29 THEN '18-29' WHEN age <= 39 THEN '30-39'
+                  WHEN age <= 49 THEN '40-49' WHEN age <= 59 THEN '50-59' WHEN age <= 69 THEN '60-69'
+                  WHEN age <= 79 THEN '70-79' ELSE '80+' END AS age_band
+      FROM a WHERE age >= 0)
+SELECT year, age_band, CAST(count(*) AS BIGINT) AS trips,
+       100.0 * count(*) / sum(count(*)) OVER (PARTITION BY year) AS pct
+FROM b GROUP BY year, age_band
+"""
