@@ -351,37 +351,102 @@ def pairs_within(points: DataFrame, radius: float, id_col: str = "id") -> DataFr
     return pairs.select("id", "other_id", d.alias("distance_m")).where(F.col("distance_m") <= radius)
 
 
+def point_positions(points: DataFrame, id_col: str = "id") -> DataFrame:
+    """Distinct positions of a projected point layer: ``x, y, points, first_id``, with
+    how many points share the position and the lowest id among them.
+
+    Coincident points collapse into one row here, map-side, so a position that holds a
+    large share of all points costs one row in the searches that follow instead of a
+    quadratic block of pairs."""
+    return (
+        points.where(F.col("easting").isNotNull() & F.col("northing").isNotNull())
+        .groupBy(F.col("easting").alias("x"), F.col("northing").alias("y"))
+        .agg(F.count(F.lit(1)).alias("points"), F.min(id_col).alias("first_id"))
+    )
+
+
+def neighbors_within(points: DataFrame, radius: float, id_col: str = "id") -> DataFrame:
+    """``id, neighbors``: for every located point, the number of other points at planar
+    distance <= ``radius`` (coincident points included), 0 when there are none.
+
+    Pairs are formed between distinct positions only, each weighted by the number of
+    points it holds; a point's count is the weight of all positions in reach, its own
+    included, minus itself."""
+    pos = point_positions(points, id_col)
+    probe = pos.select("x", "y", _cell(F.col("x"), radius).alias("cx"), _cell(F.col("y"), radius).alias("cy"))
+    build = _neighbor_cells(pos.select("x", "y", "points"), radius).select(
+        F.col("x").alias("ox"), F.col("y").alias("oy"), "points", "cx", "cy"
+    )
+    near = probe.join(build, ["cx", "cy"], "inner").where(
+        planar_distance(F.col("x"), F.col("y"), F.col("ox"), F.col("oy")) <= radius
+    )
+    reach = near.groupBy("x", "y").agg(F.sum("points").alias("_reach"))
+    located = points.where(F.col("easting").isNotNull() & F.col("northing").isNotNull()).select(
+        F.col(id_col).alias("id"), F.col("easting").alias("x"), F.col("northing").alias("y")
+    )
+    # One row per position on the right: a position shared by many points is a hot key
+    # only on the left, which adaptive execution splits.
+    return located.join(reach, ["x", "y"], "inner").select(
+        "id", (F.col("_reach") - 1).cast("long").alias("neighbors")
+    )
+
+
 def nearest_other_point(
     points: DataFrame, id_col: str = "id", start_cell: float = NEAREST_START_CELL, growth: float = 4.0
 ) -> DataFrame:
     """The closest other point of every point (ties to the lowest id):
     ``id, neighbor_id, distance_m``.
 
-    Searches 3 x 3 cell blocks of growing size. A nearest candidate at distance no more
-    than the cell size is final, because any closer point must lie in the block. Points
-    not settled go to the next round with cells ``growth`` times larger; once one cell
-    spans the whole extent every remaining point is settled, so the search is exact with
-    no cap on candidates. Each round is one grid join over the unsettled points only.
+    Points sharing a position are each other's neighbours at distance 0: the lowest id
+    of the position, or the second lowest for the lowest itself. The remaining points
+    are alone at their position and search the distinct positions in 3 x 3 cell blocks
+    of growing size, the candidate of a position being its lowest id. A nearest
+    candidate at distance no more than the cell size is final, because any closer
+    position must lie in the block. Unsettled points go to the next round with cells
+    ``growth`` times larger; once one cell spans the whole extent every remaining point
+    is settled, so the search is exact with no cap on candidates.
     """
-    pts = points.where(F.col("easting").isNotNull() & F.col("northing").isNotNull()).select(
+    spark = points.sparkSession
+    empty = spark.createDataFrame([], "id bigint, neighbor_id bigint, distance_m double")
+    located = points.where(F.col("easting").isNotNull() & F.col("northing").isNotNull()).select(
         F.col(id_col).alias("id"), F.col("easting").alias("x"), F.col("northing").alias("y")
     )
-    ext = pts.agg(
-        (F.max("x") - F.min("x")).alias("w"), (F.max("y") - F.min("y")).alias("h"), F.count("*").alias("n")
+    pos = cut_lineage(point_positions(points, id_col))
+    ext = pos.agg(
+        (F.max("x") - F.min("x")).alias("w"),
+        (F.max("y") - F.min("y")).alias("h"),
+        F.sum("points").alias("n"),
     ).first()
     if ext is None or not ext["n"] or ext["n"] < 2:
-        return pts.sparkSession.createDataFrame([], "id bigint, neighbor_id bigint, distance_m double")
+        return empty
+
+    shared = pos.where(F.col("points") >= 2).select("x", "y", "first_id")
+    second = (
+        located.join(shared, ["x", "y"], "inner")
+        .where(F.col("id") != F.col("first_id"))
+        .groupBy("x", "y")
+        .agg(F.min("id").alias("second_id"))
+    )
+    coincident = (
+        located.join(shared.join(second, ["x", "y"]), ["x", "y"], "inner")
+        .select(
+            "id",
+            F.when(F.col("id") == F.col("first_id"), F.col("second_id")).otherwise(F.col("first_id")).alias("neighbor_id"),
+            F.lit(0.0).alias("distance_m"),
+        )
+    )
+
     span = max(float(ext["w"] or 0.0), float(ext["h"] or 0.0), 1.0)
     size = start_cell
-    pending = pts
-    settled = []
-    while True:
+    pending = pos.where(F.col("points") == 1).select(F.col("first_id").alias("id"), "x", "y")
+    settled = [coincident]
+    while pending.limit(1).count() > 0:
         last = size > span
         probe = pending.withColumns({"cx": _cell(F.col("x"), size), "cy": _cell(F.col("y"), size)})
-        build = _neighbor_cells(pts, size).select(
-            F.col("id").alias("neighbor_id"), F.col("x").alias("ox"), F.col("y").alias("oy"), "cx", "cy"
+        build = _neighbor_cells(pos.select("x", "y", "first_id"), size).select(
+            F.col("first_id").alias("neighbor_id"), F.col("x").alias("ox"), F.col("y").alias("oy"), "cx", "cy"
         )
-        cand = probe.join(build, ["cx", "cy"], "inner").where(F.col("id") != F.col("neighbor_id"))
+        cand = probe.join(build, ["cx", "cy"], "inner").where((F.col("x") != F.col("ox")) | (F.col("y") != F.col("oy")))
         cand = cand.select(
             "id", "neighbor_id", planar_distance(F.col("x"), F.col("y"), F.col("ox"), F.col("oy")).alias("distance_m")
         )
@@ -392,8 +457,6 @@ def nearest_other_point(
         done = cut_lineage(best.where(F.col("distance_m") <= size))
         settled.append(done)
         pending = pending.join(done.select("id"), "id", "left_anti")
-        if pending.limit(1).count() == 0:
-            break
         size *= growth
     out = settled[0]
     for part in settled[1:]:

@@ -21,7 +21,7 @@ from spokes.operators.spatial import (
     line_segments,
     nearest_other_point,
     nearest_per_point,
-    pairs_within,
+    neighbors_within,
     segment_length,
     project_line_vertices,
     project_points,
@@ -319,11 +319,7 @@ def nearest_station_neighbors(stations: DataFrame) -> DataFrame:
 
 def station_density(stations: DataFrame, radius: float = DENSITY_RADIUS_M) -> DataFrame:
     """``id, neighbors``: other stations within ``radius`` metres, 0 when none."""
-    proj = project_points(stations).where(F.col("easting").isNotNull() & F.col("northing").isNotNull())
-    counts = pairs_within(proj, radius).groupBy("id").agg(F.count(F.lit(1)).alias("neighbors"))
-    return proj.select("id").join(counts, "id", "left").select(
-        "id", F.coalesce(F.col("neighbors"), F.lit(0)).cast("long").alias("neighbors")
-    )
+    return neighbors_within(project_points(stations), radius)
 
 
 # ---------------------------------------------------------------------------------------

@@ -120,3 +120,28 @@ def test_nearest_neighbour_matches_brute_force(spark, sf001):
         candidates = sorted(int(ids[j]) for j in np.nonzero(d[i] == best)[0])
         assert got[int(pid)][0] == candidates[0]
         assert got[int(pid)][1] == pytest.approx(best, abs=1e-6)
+
+
+def test_searches_with_a_crowded_position_match_brute_force(spark):
+    from spokes.operators.spatial import neighbors_within
+
+    # Made-up points in metres: a third of them share one position, a few others share
+    # another, the rest are spread out (some within reach of the crowd).
+    rng = np.random.default_rng(7)
+    rows = [(i, 1000.0, 2000.0) for i in range(1, 41)]
+    rows += [(100 + i, 1300.0, 2000.0) for i in range(3)]
+    rows += [(200 + i, float(x), float(y)) for i, (x, y) in enumerate(rng.uniform(0, 3000, size=(77, 2)))]
+    rows += [(999, None, None)]
+    proj = spark.createDataFrame(rows, "id bigint, easting double, northing double")
+    pts = [r for r in rows if r[1] is not None]
+    xy = np.array([[r[1], r[2]] for r in pts])
+    ids = np.array([r[0] for r in pts])
+    d = np.hypot(xy[:, None, 0] - xy[None, :, 0], xy[:, None, 1] - xy[None, :, 1])
+    d[ids[:, None] == ids[None, :]] = np.inf
+    got = {r.id: (r.neighbor_id, r.distance_m) for r in nearest_other_point(proj, start_cell=50.0).collect()}
+    assert set(got) == {int(i) for i in ids}
+    for i, pid in enumerate(ids):
+        best = d[i].min()
+        assert got[int(pid)] == (min(int(ids[j]) for j in np.nonzero(d[i] == best)[0]), pytest.approx(best, abs=1e-9))
+    counts = {r.id: r.neighbors for r in neighbors_within(proj, 500.0).collect()}
+    assert counts == {int(pid): int((d[i] <= 500.0).sum()) for i, pid in enumerate(ids)}
