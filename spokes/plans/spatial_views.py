@@ -31,6 +31,8 @@ from spokes.sources.tables import read_table
 
 LANE_RADIUS_M = 1000.0
 DENSITY_RADIUS_M = 500.0
+# First stations per task when pairing the stations of one zip row.
+PAIR_SLICE_SIZE = 512
 
 # Distance bands of a station to its nearest lane: inclusive upper edges in metres and
 # their labels; anything beyond the last edge is the final label.
@@ -185,17 +187,25 @@ def profile_stations(
     ).distinct()
 
 
-def station_pairs(stations: DataFrame, zips: DataFrame) -> DataFrame:
+def station_pairs(stations: DataFrame, zips: DataFrame, slice_size: int = PAIR_SLICE_SIZE) -> DataFrame:
     """Ordered pairs of different stations inside one zip polygon row, with distance,
     rank among pairs of the same first-station name, zip statistics, comparison label
     and compass direction.
 
     Pairs are made by an equi-join on the polygon row, so the work is quadratic only
-    inside each zip, which is the size of the output itself.
+    inside each zip, which is the size of the output itself. A zip row holding many
+    stations is cut into slices of about ``slice_size`` first stations; the second
+    stations are replicated once per slice, so each slice's pairs are made by its own
+    task instead of the whole zip meeting in one.
     """
     located = locate_in_zips(stations, zips)
     proj = project_points(stations).join(stations.select("id", "name"), "id")
     pts = located.join(proj, "id")
+    # One row per zip polygon row: bounded by the zip layer, not by the stations.
+    slices = pts.groupBy("zip_id").agg(
+        F.ceil(F.count(F.lit(1)) / F.lit(slice_size)).cast("int").alias("_slices")
+    )
+    pts = pts.join(F.broadcast(slices), "zip_id")
     a = pts.select(
         F.col("id").alias("station_1"),
         F.col("name").alias("station_1_name"),
@@ -203,6 +213,7 @@ def station_pairs(stations: DataFrame, zips: DataFrame) -> DataFrame:
         "zip",
         F.col("easting").alias("ax"),
         F.col("northing").alias("ay"),
+        F.pmod(F.xxhash64("id"), F.col("_slices")).cast("int").alias("_slice"),
     )
     b = pts.select(
         F.col("id").alias("station_2"),
@@ -210,8 +221,9 @@ def station_pairs(stations: DataFrame, zips: DataFrame) -> DataFrame:
         "zip_id",
         F.col("easting").alias("bx"),
         F.col("northing").alias("by"),
+        F.explode(F.sequence(F.lit(0), F.col("_slices") - 1)).alias("_slice"),
     )
-    pairs = a.join(b, "zip_id").where(F.col("station_1") != F.col("station_2"))
+    pairs = a.join(b, ["zip_id", "_slice"]).where(F.col("station_1") != F.col("station_2"))
     pairs = pairs.select(
         "station_1",
         "station_1_name",

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from spokes.operators.spatial import line_segments, project_points
 from spokes.plans import spatial_views as views
 from spokes.sources.tables import read_table
+from support import assert_same_rows
 
 
 def _seg_dist(p, a, b):
@@ -78,3 +79,11 @@ def test_outside_reasons(spark, sf001):
     assert set(out) | inside == {r.id for r in stations.select("id").collect()}
     no_geom = {r.id for r in stations.where(F.col("geom").isNull()).collect()}
     assert {i for i, why in out.items() if why == "no_location"} == no_geom
+
+
+def test_station_pairs_do_not_depend_on_slicing(spark, sf001):
+    stations = read_table(spark, sf001, "stations")
+    zips = read_table(spark, sf001, "zip_areas")
+    whole = views.station_pairs(stations, zips, slice_size=1_000_000).collect()
+    sliced = views.station_pairs(stations, zips, slice_size=2).collect()
+    assert_same_rows(sliced, whole)
