@@ -27,12 +27,12 @@ def station_components(merged: DataFrame, stations: DataFrame) -> DataFrame:
     """Components of stations linked by any trip, ignoring direction; nodes are all
     stations plus every station id seen in trips."""
     edges = trip_edges(merged)
-    nodes = (
-        stations.select("id")
-        .unionByName(edges.select(F.col("a").alias("id")))
-        .unionByName(edges.select(F.col("b").alias("id")))
-        .distinct()
+    # A station seen only on trips whose other end is missing is still a node. Distinct
+    # ids collapse map-side, so the node list costs one row per station and task.
+    seen = merged.select(F.explode(F.array("start_station_id", "end_station_id")).alias("id")).where(
+        F.col("id").isNotNull()
     )
+    nodes = stations.select("id").unionByName(seen).distinct()
     return connected_components(nodes, edges).select(F.col("id").alias("station_id"), "component_id")
 
 

@@ -127,3 +127,16 @@ def test_pagerank_matches_power_iteration(spark, sf001):
     assert sum(got.values()) == pytest.approx(1.0, abs=1e-9)
     for v in ids:
         assert got[v] == pytest.approx(r[ix[v]], abs=1e-9)
+
+
+def test_components_keep_stations_seen_only_on_half_known_trips(spark):
+    from spokes.plans.network import station_components
+
+    # Made-up trips: station 9 appears only as a start whose end is missing, station 8
+    # only as an end whose start is missing.
+    trips = spark.createDataFrame(
+        [(1, 2), (2, 3), (9, None), (None, 8), (4, 4)], "start_station_id bigint, end_station_id bigint"
+    )
+    stations = spark.createDataFrame([(1,), (5,)], "id bigint")
+    got = {r.station_id: r.component_id for r in station_components(trips, stations).collect()}
+    assert got == {1: 1, 2: 1, 3: 1, 4: 4, 5: 5, 8: 8, 9: 9}
