@@ -123,3 +123,8 @@ def trips_merge_by_year(spark: SparkSession, root: str) -> DataFrame:
     return merge_yearly_batches(
         spark, yearly_batches(read_trips(spark, root)), f"{folder}/trips", f"{folder}/_commits"
     )
+
+
+# Reference SQL (DuckDB dialect): the merged target equals the merged trips, whatever
+# the order or repetition of the yearly batches.
+MERGED_BY_YEAR_SQL = seg.MERGED_TRIPS_SQL

@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spokes.plans.segmentation import MERGED_TRIPS_SQL
 from spokes.streaming.trip_stream import (
     current_counts,
     ingest_distinct_trips,
@@ -56,3 +57,28 @@ def station_departures_sliding(spark: SparkSession, root: str) -> DataFrame:
     )
     query.awaitTermination()
     return current_counts(spark, f"{work}/updates", ["start_station_id"], "departures", SLIDING_SCHEMA)
+
+
+# ---------------------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect, tables registered as views under their names): the
+# final results of the streams equal these batch queries over the merged trips.
+
+INGESTED_TRIPS_SQL = MERGED_TRIPS_SQL
+
+HOURLY_STREAM_COUNTS_SQL = f"""
+WITH m AS ({MERGED_TRIPS_SQL})
+SELECT date_trunc('hour', start_time) AS window_start,
+       date_trunc('hour', start_time) + INTERVAL 1 HOUR AS window_end,
+       user_type, CAST(count(*) AS BIGINT) AS trips
+FROM m GROUP BY ALL
+"""
+
+SLIDING_DEPARTURES_SQL = f"""
+WITH m AS ({MERGED_TRIPS_SQL}),
+q AS (SELECT start_station_id, time_bucket(INTERVAL 15 MINUTE, start_time) AS b
+      FROM m WHERE start_station_id IS NOT NULL),
+w AS (SELECT start_station_id, b - INTERVAL (15 * k) MINUTE AS window_start FROM q, range(4) t(k))
+SELECT window_start, window_start + INTERVAL 60 MINUTE AS window_end, start_station_id,
+       CAST(count(*) AS BIGINT) AS departures
+FROM w GROUP BY ALL
+"""
