@@ -36,6 +36,7 @@ from spokes.functions.temporal import (
     start_year,
     with_ride_age,
 )
+from spokes.operators.quantiles import exact_percentiles
 from spokes.sources.tables import TRIP_COLUMNS, read_table, read_trips
 from spokes.workspace import cut_lineage, run_folder, write_table
 
@@ -60,15 +61,13 @@ def duration_fences(merged: DataFrame, k: float = TUKEY_K) -> DataFrame:
     between order statistics), the interquartile range and the upper fence
     ``q3 + k * iqr``. NULL lengths are ignored; a year with only NULL lengths gets NULLs.
 
-    ``percentile`` is exact and aggregates partially: each task keeps a count per
-    distinct length, and whole-second lengths keep that map small.
+    The quartiles are computed by :func:`exact_percentiles`, which counts lengths per
+    year and value before ranking them, so no single task merges per-task value maps.
     """
-    q = (
-        with_ride_age(merged.select("start_time", "end_time"))
-        .select(start_year("start_time").alias("year"), age_seconds().alias("d"))
-        .groupBy("year")
-        .agg(F.percentile("d", F.array(*[F.lit(p) for p in QUARTILES])).alias("q"))
+    timed = with_ride_age(merged.select("start_time", "end_time")).select(
+        start_year("start_time").alias("year"), age_seconds().alias("d")
     )
+    q = exact_percentiles(timed, "d", ["year"], QUARTILES)
     return q.select(
         F.col("year").cast("int").alias("year"),
         F.col("q")[0].alias("q1"),
@@ -125,9 +124,7 @@ def merge_with_lengths(trips: DataFrame, years: list[int]) -> DataFrame:
 
 def fences_from_lengths(merged: DataFrame, k: float = TUKEY_K) -> DataFrame:
     """:func:`duration_fences` over a :func:`merge_with_lengths` table."""
-    q = merged.groupBy(start_year("start_time").alias("year")).agg(
-        F.percentile("ride_seconds", F.array(*[F.lit(p) for p in QUARTILES])).alias("q")
-    )
+    q = exact_percentiles(merged, "ride_seconds", [start_year("start_time").alias("year")], QUARTILES)
     q1, q2, q3 = F.col("q")[0], F.col("q")[1], F.col("q")[2]
     return q.select(
         F.col("year").cast("int").alias("year"),

@@ -15,6 +15,7 @@ from pyspark.sql import Window
 
 from spokes.functions.numeric import percent_of
 from spokes.functions.temporal import age_seconds, season_of, start_year, with_ride_age
+from spokes.operators.quantiles import exact_percentiles
 from spokes.plans.segmentation import (
     CLEANED_TRIPS_SQL,
     MERGED_TRIPS_SQL,
@@ -67,12 +68,10 @@ def seasons_by_user_type(merged: DataFrame) -> DataFrame:
 
 def duration_percentiles(clean: DataFrame, ps: tuple[float, ...] = DURATION_PERCENTILES) -> DataFrame:
     """Exact, interpolated percentiles of ride length per start year and user type."""
-    g = (
-        with_ride_age(clean.select("start_time", "end_time", "user_type"))
-        .select(start_year("start_time").cast("int").alias("year"), "user_type", age_seconds().alias("d"))
-        .groupBy("year", "user_type")
-        .agg(F.count("d").alias("rides"), F.percentile("d", F.array(*[F.lit(p) for p in ps])).alias("q"))
+    timed = with_ride_age(clean.select("start_time", "end_time", "user_type")).select(
+        start_year("start_time").cast("int").alias("year"), "user_type", age_seconds().alias("d")
     )
+    g = exact_percentiles(timed, "d", ["year", "user_type"], ps, count="rides")
     return g.select("year", "user_type", "rides", *[F.col("q")[i].alias(f"p{int(p * 100)}") for i, p in enumerate(ps)])
 
 
