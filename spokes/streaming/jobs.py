@@ -37,6 +37,7 @@ def trip_stream_hourly_counts(spark: SparkSession, root: str) -> DataFrame:
         F.window("start_time", "1 hour"),
         ["user_type"],
         "trips",
+        f"{work}/trips",
         f"{work}/updates",
         f"{work}/checkpoint",
     )
@@ -46,14 +47,15 @@ def trip_stream_hourly_counts(spark: SparkSession, root: str) -> DataFrame:
 
 def station_departures_sliding(spark: SparkSession, root: str) -> DataFrame:
     work = run_folder(spark, "sliding-departures")
-    stream = trip_stream(spark, root, TRIP_FILE).where(F.col("start_station_id").isNotNull())
     query = stream_window_counts(
-        stream,
+        trip_stream(spark, root, TRIP_FILE),
         F.window("start_time", "1 hour", "15 minutes"),
         ["start_station_id"],
         "departures",
+        f"{work}/trips",
         f"{work}/updates",
         f"{work}/checkpoint",
+        where=F.col("start_station_id").isNotNull(),
     )
     query.awaitTermination()
     return current_counts(spark, f"{work}/updates", ["start_station_id"], "departures", SLIDING_SCHEMA)

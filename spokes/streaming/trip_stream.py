@@ -6,10 +6,11 @@
   months the batch touches. Progress lives in the query checkpoint; a batch replayed after a
   crash finds its rows already present and adds nothing, so the target never loses or
   doubles a row however the input is cut into batches or the query is restarted.
-- ``stream_window_counts``: windowed counts kept in Spark's state store (in the
-  checkpoint) with no watermark, so late rows of any age still count. Changed windows
-  are written per micro-batch into ``batch_id=<n>`` folders; rewriting a batch folder
-  on replay is idempotent, and the current counts are the latest value per key.
+- ``stream_window_counts``: windowed counts of distinct trips. De-duplication is done
+  against the ingested trip table, exactly as the ingest does, not in the state store:
+  each micro-batch counts only the rows it adds to that table and writes those counts
+  as a delta ``batch_id=<n>``. Late rows of any age still count, and no streaming state
+  grows with the data; the current counts are the sum of the deltas.
 """
 
 from __future__ import annotations
@@ -51,19 +52,29 @@ def _same_row(a: DataFrame, b: DataFrame) -> Column:
     return reduce(lambda x, y: x & y, [a[c].eqNullSafe(b[c]) for c in TRIP_COLUMNS])
 
 
-def append_new_rows(batch: DataFrame, target: str) -> int:
-    """Appends the distinct rows of ``batch`` that the target does not hold yet."""
+def new_rows(batch: DataFrame, target: str) -> DataFrame:
+    """The distinct rows of ``batch`` that the target does not hold yet, with the storage
+    partition column. The anti-join reads only the target months the batch touches."""
     spark = batch.sparkSession
     rows = batch.select(*TRIP_COLUMNS).distinct().withColumn(PARTITION, F.trunc("start_time", "month"))
     if path_exists(spark, target):
         held = spark.read.parquet(target)
         rows = rows.join(held, _same_row(rows, held) & rows[PARTITION].eqNullSafe(held[PARTITION]), "left_anti")
-    rows = rows.persist()
+    return rows
+
+
+def _append(rows: DataFrame, target: str) -> None:
+    # Cluster by month first so each month folder gets a few files, not one per task.
+    rows.repartition(PARTITION).write.mode("append").partitionBy(PARTITION).parquet(target)
+
+
+def append_new_rows(batch: DataFrame, target: str) -> int:
+    """Appends the distinct rows of ``batch`` that the target does not hold yet."""
+    rows = new_rows(batch, target).persist()
     try:
         added = rows.count()
         if added:
-            # Cluster by month first so each month folder gets a few files, not one per task.
-            rows.repartition(PARTITION).write.mode("append").partitionBy(PARTITION).parquet(target)
+            _append(rows, target)
     finally:
         rows.unpersist()
     return added
@@ -86,41 +97,66 @@ def read_ingested(spark: SparkSession, target: str) -> DataFrame:
     return spark.read.parquet(target).select(*TRIP_COLUMNS)
 
 
+def count_new_rows(
+    batch: DataFrame,
+    batch_id: int,
+    window: Column,
+    keys: list[str],
+    count_name: str,
+    target: str,
+    updates: str,
+    where: Column | None = None,
+) -> None:
+    """One micro-batch of :func:`stream_window_counts`: counts the batch's rows that the
+    trip table at ``target`` does not hold yet per window and keys, writes them to
+    ``updates/batch_id=<n>``, then appends the rows to the table.
+
+    A delta that was completely written is never rewritten, so a batch replayed after a
+    crash between the two writes keeps its counts while its rows are appended again
+    (the append skips rows already present); a batch replayed after both writes adds
+    nothing."""
+    spark = batch.sparkSession
+    rows = new_rows(batch, target).persist()
+    try:
+        delta = f"{updates}/batch_id={batch_id}"
+        if not path_exists(spark, f"{delta}/_SUCCESS"):
+            counted = rows if where is None else rows.where(where)
+            counted = counted.groupBy(window.alias("window"), *keys).agg(F.count(F.lit(1)).alias(count_name))
+            counted.select(
+                F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), *keys, count_name
+            ).write.mode("overwrite").parquet(delta)
+        if rows.limit(1).count():
+            _append(rows, target)
+    finally:
+        rows.unpersist()
+
+
 def stream_window_counts(
     stream: DataFrame,
     window: Column,
     keys: list[str],
     count_name: str,
+    target: str,
     updates: str,
     checkpoint: str,
+    where: Column | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Counts distinct trips (whole row, NULLs equal) per time window and keys.
-
-    No watermark is set: every window stays open, so rows arriving late by any amount
-    are still counted. Changed rows of each micro-batch go to ``updates/batch_id=<n>``.
-    """
-    counted = (
-        stream.dropDuplicates(TRIP_COLUMNS)
-        .groupBy(window.alias("window"), *keys)
-        .agg(F.count(F.lit(1)).alias(count_name))
-    )
-
-    def write_changes(df: DataFrame, batch_id: int) -> None:
-        df.select(
-            F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), *keys, count_name
-        ).write.mode("overwrite").parquet(f"{updates}/batch_id={batch_id}")
-
-    writer = counted.writeStream.outputMode("update").foreachBatch(write_changes).option("checkpointLocation", checkpoint)
+    """Counts distinct trips (whole row, NULLs equal) per time window and keys, over rows
+    meeting ``where``, as trips stream in; the distinct trips themselves accumulate in the
+    table at ``target``. Rows arriving late by any amount are counted."""
+    writer = stream.writeStream.foreachBatch(
+        lambda df, batch_id: count_new_rows(df, batch_id, window, keys, count_name, target, updates, where)
+    ).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     return writer.start()
 
 
 def current_counts(spark: SparkSession, updates: str, keys: list[str], count_name: str, schema: str) -> DataFrame:
-    """The latest count of every window and key across all written micro-batches."""
+    """The current count of every window and key: the sum of all written deltas."""
     if not path_exists(spark, updates):
         return spark.createDataFrame([], schema)
     changes = spark.read.parquet(updates)
     key_cols = ["window_start", "window_end", *keys]
-    latest = changes.groupBy(*key_cols).agg(F.max_by(count_name, "batch_id").alias(count_name))
-    return latest.select(*key_cols, count_name)
+    total = changes.groupBy(*key_cols).agg(F.sum(count_name).cast("long").alias(count_name))
+    return total.select(*key_cols, count_name)

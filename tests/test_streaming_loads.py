@@ -1,4 +1,5 @@
 import os
+import shutil
 import tempfile
 
 import pytest
@@ -9,6 +10,7 @@ from spokes.sources.merge_load import merge_yearly_batches, yearly_batches
 from spokes.sources.tables import TRIP_COLUMNS, SchemaMismatch, read_trips, read_yearly_trips
 from spokes.streaming.trip_stream import (
     append_new_rows,
+    count_new_rows,
     current_counts,
     ingest_distinct_trips,
     read_ingested,
@@ -58,16 +60,41 @@ def test_ingest_survives_restart_and_replay(spark, sf001):
     assert_same_rows(read_ingested(spark, target).collect(), want)
 
 
-def test_stream_counts_equal_batch_counts(spark, sf001):
+def test_stream_counts_equal_batch_counts_and_survive_replay(spark, sf001):
     work = tempfile.mkdtemp(prefix="counts-", dir="/tmp")
     split_into_files(spark, sf001, f"{work}/in", 4)
     stream = trip_stream(spark, f"{work}/in", file_glob="part*.parquet", max_files_per_trigger=1)
-    stream_window_counts(stream, F.window("start_time", "1 hour"), ["user_type"], "trips", f"{work}/u", f"{work}/c").awaitTermination()
-    got = current_counts(spark, f"{work}/u", ["user_type"], "trips", "window_start timestamp_ntz, window_end timestamp_ntz, user_type string, trips bigint")
+    hour = F.window("start_time", "1 hour")
+    schema = "window_start timestamp_ntz, window_end timestamp_ntz, user_type string, trips bigint"
+    stream_window_counts(stream, hour, ["user_type"], "trips", f"{work}/t", f"{work}/u", f"{work}/c").awaitTermination()
     merged = merge_trips(read_trips(spark, sf001))
-    want = merged.groupBy(F.window("start_time", "1 hour").alias("w"), "user_type").agg(F.count(F.lit(1)).alias("trips"))
-    want = want.select(F.col("w.start"), F.col("w.end"), "user_type", "trips")
-    assert_same_rows(got.collect(), want.collect())
+    want = merged.groupBy(hour.alias("w"), "user_type").agg(F.count(F.lit(1)).alias("trips"))
+    want = want.select(F.col("w.start"), F.col("w.end"), "user_type", "trips").collect()
+    assert_same_rows(current_counts(spark, f"{work}/u", ["user_type"], "trips", schema).collect(), want)
+    # Replaying a committed batch, or feeding every row again as a new batch, changes nothing.
+    everything = read_trips(spark, sf001)
+    count_new_rows(everything, 0, hour, ["user_type"], "trips", f"{work}/t", f"{work}/u")
+    count_new_rows(everything, 99, hour, ["user_type"], "trips", f"{work}/t", f"{work}/u")
+    assert_same_rows(current_counts(spark, f"{work}/u", ["user_type"], "trips", schema).collect(), want)
+
+
+def test_counts_of_a_batch_interrupted_before_its_append_are_kept(spark, sf001):
+    work = tempfile.mkdtemp(prefix="counts-crash-", dir="/tmp")
+    hour = F.window("start_time", "1 hour")
+    schema = "window_start timestamp_ntz, window_end timestamp_ntz, user_type string, trips bigint"
+    trips = read_trips(spark, sf001)
+    first, second = trips.where(F.col("source_year") <= 2017), trips.where(F.col("source_year") >= 2018)
+    count_new_rows(first, 0, hour, ["user_type"], "trips", f"{work}/t", f"{work}/u")
+    # Batch 1 wrote its counts but stopped before appending its rows: the table is as
+    # after batch 0. Its replay must keep those counts and still append the rows.
+    # The first attempt runs against a copy of the table, whose append is then lost.
+    shutil.copytree(f"{work}/t", f"{work}/t-first-attempt")
+    count_new_rows(second, 1, hour, ["user_type"], "trips", f"{work}/t-first-attempt", f"{work}/u")
+    count_new_rows(second, 1, hour, ["user_type"], "trips", f"{work}/t", f"{work}/u")
+    want = merge_trips(trips).groupBy(hour.alias("w"), "user_type").agg(F.count(F.lit(1)).alias("trips"))
+    want = want.select(F.col("w.start"), F.col("w.end"), "user_type", "trips").collect()
+    assert_same_rows(current_counts(spark, f"{work}/u", ["user_type"], "trips", schema).collect(), want)
+    assert_same_rows(read_ingested(spark, f"{work}/t").collect(), merge_trips(trips).collect())
 
 
 def test_yearly_merge_is_order_free_and_restartable(spark, sf001):
