@@ -117,16 +117,22 @@ def late_rows(trips: DataFrame) -> DataFrame:
         .distinct()
         .withColumn("_copied", F.lit(1))
     )
-    off = keyed.where(F.col("source_year") != F.col("start_year"))
+    # Repeated copies of one row collapse into one row with a count before the join, so
+    # a row stored many times is never a hot join key.
+    off = (
+        keyed.where(F.col("source_year") != F.col("start_year"))
+        .groupBy(*TRIP_COLUMNS, "source_year", "start_year")
+        .agg(F.count(F.lit(1)).alias("_rows"))
+    )
     cond = [off[c].eqNullSafe(in_own_year[c]) for c in TRIP_COLUMNS]
     j = off.join(in_own_year, cond, "left")
     return j.groupBy(off["source_year"], off["start_year"]).agg(
-        F.count(F.lit(1)).alias("rows"), F.count(F.col("_copied")).alias("copies")
+        F.sum("_rows").alias("rows"), F.sum(F.when(F.col("_copied").isNotNull(), F.col("_rows")).otherwise(0)).alias("copies")
     ).select(
         F.col("source_year").cast("int").alias("source_year"),
         F.col("start_year").cast("int").alias("start_year"),
-        "rows",
-        "copies",
+        F.col("rows").cast("long").alias("rows"),
+        F.col("copies").cast("long").alias("copies"),
     )
 
 
