@@ -12,6 +12,7 @@ Both return one row per written table: its name, path and row count.
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,27 +20,41 @@ from spokes.plans import demographics as demo
 from spokes.plans import quality, segmentation as seg, spatial_views as views, station_reports as st
 from spokes.plans import trip_reports as tr
 from spokes.sources.merge_load import merge_yearly_batches, yearly_batches
-from spokes.sources.tables import read_table, read_trips
-from spokes.workspace import run_folder, write_table
+from spokes.sources.tables import TRIP_COLUMNS, read_table, read_trips
+from spokes.workspace import cut_lineage, run_folder, write_table
 
 SUMMARY_SCHEMA = "table_name string, path string, rows bigint"
 
 
-def _write_all(spark: SparkSession, folder: str, jobs: dict[str, Callable[[], DataFrame]]) -> list[tuple]:
-    written = []
-    for name, build in jobs.items():
+# Reports written at the same time. Each report is a separate Spark job; submitting a few
+# together lets small reports share the executors instead of leaving them idle.
+CONCURRENT_WRITES = 4
+
+
+def _write_all(
+    spark: SparkSession, folder: str, jobs: dict[str, Callable[[], DataFrame]], workers: int = CONCURRENT_WRITES
+) -> list[tuple]:
+    """Writes every job's result below ``folder`` and returns ``(name, path, rows)`` in
+    the order of ``jobs``. The jobs must not depend on each other."""
+
+    def write(name: str, build: Callable[[], DataFrame]) -> tuple:
         path = f"{folder}/{name}"
-        table = write_table(build(), path)
-        written.append((name, path, table.count()))
-    return written
+        return (name, path, write_table(build(), path).count())
+
+    with ThreadPoolExecutor(max_workers=max(1, workers)) as pool:
+        futures = [pool.submit(write, name, build) for name, build in jobs.items()]
+        return [f.result() for f in futures]
 
 
 def run_segmentation(spark: SparkSession, root: str, folder: str) -> DataFrame:
     trips = read_trips(spark, root)
     stations = read_table(spark, root, "stations")
-    merged = write_table(seg.merge_trips(trips), f"{folder}/trips_all_years")
-    fences = write_table(seg.duration_fences(merged), f"{folder}/ride_duration_iqr")
-    clean = write_table(seg.drop_outliers(trips, fences), f"{folder}/trips_without_outliers")
+    # One pass over the raw trips: distinct rows with their table years and ride lengths.
+    years = seg.table_years(trips)
+    timed = cut_lineage(seg.merge_with_lengths(trips, years))
+    merged = write_table(timed.select(*TRIP_COLUMNS), f"{folder}/trips_all_years")
+    fences = write_table(seg.fences_from_lengths(timed), f"{folder}/ride_duration_iqr")
+    clean = write_table(seg.keep_within_fences(timed, years, seg.fence_values(fences)), f"{folder}/trips_without_outliers")
     written = [(n, f"{folder}/{n}", spark.read.parquet(f"{folder}/{n}").count())
                for n in ("trips_all_years", "ride_duration_iqr", "trips_without_outliers")]
     reports = {
