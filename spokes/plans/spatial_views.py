@@ -115,15 +115,32 @@ def zip_community_pairs(zips: DataFrame, communities: DataFrame) -> DataFrame:
     )
 
 
+def _station_positions(stations: DataFrame) -> DataFrame:
+    """Located stations in metres with their position as one key column ``_pos``."""
+    proj = project_points(stations).where(F.col("easting").isNotNull() & F.col("northing").isNotNull())
+    return proj.withColumn("_pos", F.struct("easting", "northing"))
+
+
+def _lanes_near_positions(located: DataFrame, lanes: DataFrame, radius: float) -> DataFrame:
+    """``_pos, lane_id, distance_m`` over the distinct station positions: stations that
+    share a position are measured once, so a crowded position is one probe row."""
+    positions = located.select("_pos", "easting", "northing").distinct()
+    return within_distance_join(positions, line_segments(lanes), radius, point_id="_pos")
+
+
 def lanes_near_stations(stations: DataFrame, lanes: DataFrame, radius: float = LANE_RADIUS_M) -> DataFrame:
     """``id, lane_id, distance_m``: every station and lane within ``radius`` metres."""
-    return within_distance_join(project_points(stations), line_segments(lanes), radius)
+    located = _station_positions(stations)
+    pairs = _lanes_near_positions(located, lanes, radius)
+    return located.select("id", "_pos").join(pairs, "_pos").select("id", "lane_id", "distance_m")
 
 
 def nearest_lanes(stations: DataFrame, lanes: DataFrame, radius: float = LANE_RADIUS_M) -> DataFrame:
     """``id, lane_id, distance_m``: the nearest lane of each station within the radius,
-    ties to the lowest lane id."""
-    return nearest_per_point(lanes_near_stations(stations, lanes, radius), "id", "lane_id", "distance_m")
+    ties to the lowest lane id. The nearest lane is found once per position."""
+    located = _station_positions(stations)
+    best = nearest_per_point(_lanes_near_positions(located, lanes, radius), "_pos", "lane_id", "distance_m")
+    return located.select("id", "_pos").join(best, "_pos").select("id", "lane_id", "distance_m")
 
 
 def band_distance(d):
