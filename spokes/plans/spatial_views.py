@@ -8,6 +8,8 @@ UTM zone 16 north. All joins between layers are grid equi-joins (see
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -75,16 +77,28 @@ def zip_layer(zips: DataFrame) -> DataFrame:
 # Views over stations and layers
 
 
+def _at_positions(stations: DataFrame, test: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Runs a spatial ``test`` once per distinct station position (``px, py``) and hands
+    its rows to every station at that position: ``id`` plus the test's columns. A
+    position shared by many stations is tested once instead of once per station."""
+    pts = station_points(stations)
+    positions = pts.select("px", "py").where(F.col("px").isNotNull() & F.col("py").isNotNull()).distinct()
+    return pts.join(test(positions), ["px", "py"]).drop("px", "py")
+
+
 def locate_in_zips(stations: DataFrame, zips: DataFrame) -> DataFrame:
     """``id, zip_id, zip`` for every zip polygon row whose interior holds the station."""
-    return contains_join(station_points(stations), zip_layer(zips)).select("id", "zip_id", "zip")
+    return _at_positions(
+        stations, lambda pos: contains_join(pos, zip_layer(zips)).select("px", "py", "zip_id", "zip")
+    ).select("id", "zip_id", "zip")
 
 
 def locate_in_communities(stations: DataFrame, communities: DataFrame) -> DataFrame:
     """``id, community`` (as stored) for every community whose interior holds the station."""
-    return contains_join(station_points(stations), communities.select("community", "geom")).select(
-        "id", "community"
-    )
+    return _at_positions(
+        stations,
+        lambda pos: contains_join(pos, communities.select("community", "geom")).select("px", "py", "community"),
+    ).select("id", "community")
 
 
 def unlocated_stations(stations: DataFrame, zips: DataFrame) -> DataFrame:
@@ -92,7 +106,12 @@ def unlocated_stations(stations: DataFrame, zips: DataFrame) -> DataFrame:
     ``on_boundary`` (on an edge or vertex of some zip ring) or ``outside``."""
     pts = station_points(stations)
     inside = locate_in_zips(stations, zips).select("id").distinct()
-    on_edge = boundary_join(pts, zip_layer(zips)).select("id").distinct().withColumn("_edge", F.lit(True))
+    on_edge = (
+        _at_positions(stations, lambda pos: boundary_join(pos, zip_layer(zips)).select("px", "py"))
+        .select("id")
+        .distinct()
+        .withColumn("_edge", F.lit(True))
+    )
     rest = pts.join(inside, "id", "left_anti").join(on_edge, "id", "left")
     reason = (
         F.when(F.col("px").isNull() | F.col("py").isNull(), F.lit("no_location"))
