@@ -210,22 +210,28 @@ def net_flow(clean: DataFrame) -> DataFrame:
 
 def od_distances(merged: DataFrame, stations: DataFrame) -> DataFrame:
     """Straight-line distance and compass direction from start to end station for every
-    merged trip whose two stations have a position. The station side is one row per
-    station; adaptive execution broadcasts it when small and splits hot start stations
-    otherwise."""
+    merged trip whose two stations have a position.
+
+    Each distinct (start, end) station pair is measured once: the pairs aggregate
+    map-side from the trips and meet the station positions as a small table. The trips
+    then make one join on the pair, a composite key that spreads a busy start station
+    over all its destinations, instead of two joins keyed on single stations."""
     proj = project_points(stations).where(F.col("easting").isNotNull() & F.col("northing").isNotNull())
     s = proj.select(F.col("id").alias("start_station_id"), F.col("easting").alias("ax"), F.col("northing").alias("ay"))
     e = proj.select(F.col("id").alias("end_station_id"), F.col("easting").alias("bx"), F.col("northing").alias("by"))
-    t = merged.select("trip_id", "start_time", "start_station_id", "end_station_id")
-    j = t.join(s, "start_station_id").join(e, "end_station_id")
-    return j.select(
-        "trip_id",
-        "start_time",
+    routes = merged.select("start_station_id", "end_station_id").where(
+        F.col("start_station_id").isNotNull() & F.col("end_station_id").isNotNull()
+    ).distinct()
+    measured = routes.join(s, "start_station_id").join(e, "end_station_id").select(
         "start_station_id",
         "end_station_id",
         planar_distance(F.col("ax"), F.col("ay"), F.col("bx"), F.col("by")).alias("distance_m"),
         compass_direction(bearing_degrees(F.col("ax"), F.col("ay"), F.col("bx"), F.col("by"))).alias("direction"),
     )
+    t = merged.select("trip_id", "start_time", "start_station_id", "end_station_id")
+    return t.join(measured, ["start_station_id", "end_station_id"]).select(
+        "trip_id", "start_time", "start_station_id", "end_station_id", "distance_m", "direction"
+    )
 
 
 # ---------------------------------------------------------------------------------------

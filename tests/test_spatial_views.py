@@ -87,3 +87,30 @@ def test_station_pairs_do_not_depend_on_slicing(spark, sf001):
     whole = views.station_pairs(stations, zips, slice_size=1_000_000).collect()
     sliced = views.station_pairs(stations, zips, slice_size=2).collect()
     assert_same_rows(sliced, whole)
+
+
+def test_trip_distances_match_station_positions(spark, sf001):
+    import math
+
+    from spokes.plans.segmentation import merge_trips
+    from spokes.plans.station_reports import od_distances
+    from spokes.sources.tables import read_trips
+
+    stations = read_table(spark, sf001, "stations")
+    pos = {r.id: (r.easting, r.northing) for r in project_points(stations).collect() if r.easting is not None}
+    merged = merge_trips(read_trips(spark, sf001))
+    labels = ((45, 135, "East"), (135, 225, "South"), (225, 315, "West"))
+    want = []
+    for r in merged.collect():
+        a, b = pos.get(r.start_station_id), pos.get(r.end_station_id)
+        if a is None or b is None:
+            continue
+        dx, dy = b[0] - a[0], b[1] - a[1]
+        bearing = None if dx == 0 and dy == 0 else math.degrees(math.atan2(dx, dy)) % 360
+        direction = None
+        if bearing is not None:
+            direction = "North" if bearing > 315 or bearing < 45 else next(
+                (name for lo, hi, name in labels if lo < bearing < hi), None
+            )
+        want.append((r.trip_id, r.start_time, r.start_station_id, r.end_station_id, math.hypot(dx, dy), direction))
+    assert_same_rows(od_distances(merged, stations).collect(), want, digits=3)
