@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokes.llm import decontaminate, language_id, piece_encoding, secret_scan, set_join
+from spokes.llm import decontaminate, language_id, license_scan, line_rules, piece_encoding, secret_scan, set_join
 from spokes.sources.tables import read_table
 
 
@@ -69,3 +69,25 @@ def document_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
     both = piece_encoding.decode(piece_encoding.encode(read_table(spark, sf_dir, "documents"), pieces), pieces)
     text = F.coalesce(F.replace("text", F.lit("▁"), F.lit(" ")), F.lit(""))
     return both.select("doc_id", F.size("piece_ids").cast("long").alias("n_pieces"), "piece_ids", (F.col("decoded") == text).alias("restored"))
+
+
+def document_licenses(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Licence notices in each document: exact places, and labels also of mistyped ones."""
+    found = license_scan.find_notices(read_table(spark, sf_dir, "documents"))
+    return found.select(
+        "doc_id",
+        "n_words",
+        F.col("n_places").alias("n_base"),
+        "first_word",
+        "last_word",
+        F.array_join("exact_labels", ",").alias("base_labels"),
+        F.array_join("labels", ",").alias("labels"),
+        "score",
+    )
+
+
+def document_line_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Word, symbol and repetition counts of each document, and whether its lines pass."""
+    judged = line_rules.judge_lines(read_table(spark, sf_dir, "documents").select("doc_id", "text"))
+    counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    return judged.select("doc_id", *counts, "base_failed", "kept", "n_lost_words")

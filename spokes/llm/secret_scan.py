@@ -16,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spokes.llm.columns import let
+
 KINDS = ("assign", "access", "hex", "random")
 ASSIGN = r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 ASSIGNED_CHARACTERS = 6
@@ -55,27 +57,40 @@ def _above(z: Column) -> Column:
     return 1 / (1 + F.exp(F.least(F.lit(700.0), 1.5976 * z + 0.070566 * z * z * z)))
 
 
+def _serial(codes: Column) -> Column:
+    """Correlation of neighbouring numbers, scaled to a standard normal for random ones."""
+    total = lambda x: F.aggregate(x, F.lit(0.0), lambda a, c: a + F.coalesce(c, F.lit(0.0)))
+    centred = let(total(codes) / F.size(codes), lambda mean: F.transform(codes, lambda c: c - mean))
+    return let(
+        centred,
+        lambda c: total(F.zip_with(c, F.slice(c, 2, F.size(c)), lambda a, b: a * b))
+        / F.greatest(total(F.transform(c, lambda a: a * a)), F.lit(1.0))
+        * F.sqrt(F.size(c).cast("double")),
+    )
+
+
 def _evidence(run: Column) -> Column:
     """``p`` that writing looks as random as the run, or 1 if it fails as a random string."""
     n = F.length(run).cast("double")
     size = F.when(run.rlike("^[0-9a-fA-F]+$"), 16.0).when(run.rlike("^[A-Z2-7]+$"), 32.0).otherwise(64.0)
-    symbols = F.array_distinct(F.split(run, "(?!^)"))
     count = lambda c: (F.length(run) - F.length(F.replace(run, c))).cast("double")
-    squares = F.aggregate(symbols, F.lit(0.0), lambda a, c: a + count(c) * count(c))
-    chi = size * squares / n - n
-    uneven = (chi - (size - 1)) / F.sqrt(2 * (size - 1))
-    repeats = (squares - n) / (n * (n - 1))
-    varied = (WRITTEN_REPEATS - repeats) * F.sqrt(n * (n - 1) / 2 / WRITTEN_REPEATS)
     kinds = F.regexp_replace(F.regexp_replace(F.regexp_replace(run, "[a-z]+", "a"), "[A-Z]+", "b"), "[0-9]+", "c")
     changes = F.length(kinds) - 1 - (n - 1) * WRITTEN_CHANGES
     mixed = changes / F.sqrt((n - 1) * WRITTEN_CHANGES * (1 - WRITTEN_CHANGES))
-    codes = F.transform(F.split(run, "(?!^)"), lambda c: F.ascii(c).cast("double"))
-    mean = F.aggregate(codes, F.lit(0.0), lambda a, c: a + c) / n
-    spread = F.aggregate(codes, F.lit(0.0), lambda a, c: a + (c - mean) * (c - mean))
-    pairs = F.zip_with(codes, F.slice(codes, 2, F.length(run)), lambda a, b: (a - mean) * (b - mean))
-    serial = F.aggregate(pairs, F.lit(0.0), lambda a, c: a + F.coalesce(c, F.lit(0.0))) / F.greatest(spread, F.lit(1.0)) * F.sqrt(n)
-    even = (uneven < 4) & (F.abs(serial) < 4) & run.rlike("[0-9]") & run.rlike("[A-Za-z]")
-    return F.when(even, _above((varied + mixed) / F.sqrt(F.lit(2.0)))).otherwise(1.0)
+
+    def judge(characters: Column) -> Column:
+        squares = F.aggregate(F.array_distinct(characters), F.lit(0.0), lambda a, c: a + count(c) * count(c))
+        serial = let(F.transform(characters, lambda c: F.ascii(c).cast("double")), _serial)
+        return let(F.struct(squares.alias("squares"), serial.alias("serial")), weigh)
+
+    def weigh(found: Column) -> Column:
+        uneven = (size * found["squares"] / n - n - (size - 1)) / F.sqrt(2 * (size - 1))
+        repeats = (found["squares"] - n) / (n * (n - 1))
+        varied = (WRITTEN_REPEATS - repeats) * F.sqrt(n * (n - 1) / 2 / WRITTEN_REPEATS)
+        even = (uneven < 4) & (F.abs(found["serial"]) < 4)
+        return F.when(even, _above((varied + mixed) / F.sqrt(F.lit(2.0)))).otherwise(1.0)
+
+    return F.when(run.rlike("[0-9]") & run.rlike("[A-Za-z]"), let(F.split(run, "(?!^)"), judge)).otherwise(1.0)
 
 
 def _random_runs(text: Column) -> Column:
@@ -84,12 +99,13 @@ def _random_runs(text: Column) -> Column:
     scored = F.transform(runs, lambda s: F.struct(_evidence(s["value"]).alias("p"), s.alias("span")))
     weight = lambda s: (s["span"]["end"] - s["span"]["start"]) / F.lit(32.0)
     weighed = F.array_sort(F.transform(scored, lambda s: F.struct((s["p"] / weight(s)).alias("p"), s["span"].alias("span"))))
-    limit = F.aggregate(
-        F.transform(weighed, lambda s, i: F.when(s["p"] <= (i + 1) * FALSE_DISCOVERIES / F.size(weighed), s["p"])),
-        F.lit(-1.0),
-        lambda a, p: F.greatest(a, p),
-    )
-    return F.transform(F.filter(weighed, lambda s: s["p"] <= limit), lambda s: s["span"])
+
+    def discover(ranked: Column) -> Column:
+        fair = F.transform(ranked, lambda s, i: F.when(s["p"] <= (i + 1) * FALSE_DISCOVERIES / F.size(ranked), s["p"]))
+        limit = F.coalesce(F.array_max(fair), F.lit(-1.0))
+        return let(limit, lambda most: F.transform(F.filter(ranked, lambda s: s["p"] <= most), lambda s: s["span"]))
+
+    return let(weighed, discover)
 
 
 def _secret_spans(text: Column) -> tuple[Column, Column]:
@@ -120,13 +136,14 @@ def redact_secrets(docs: DataFrame) -> DataFrame:
     """``docs`` with every secret in ``text`` replaced by a fixed mark; other texts stay as they
     are, nulls included."""
     found = find_secrets(docs.withColumn("text", F.col("text").cast("string")))
-    spans, text = F.col("secrets"), F.col("text")
-    furthest = lambda i: F.coalesce(F.array_max(F.transform(F.slice(spans, 1, i), lambda s: s["end"])), F.lit(0))
-    pieces = F.transform(
-        spans,
-        lambda s, i: F.when(
-            s["start"] >= furthest(i), F.concat(F.substring(text, furthest(i) + 1, s["start"] - furthest(i)), F.lit(REDACTED))
-        ).otherwise(""),
-    )
-    tail = F.substring(text, furthest(F.size(spans)) + 1, F.length(text))
-    return found.withColumn("text", F.when(F.size(spans) > 0, F.concat(F.array_join(pieces, ""), tail)).otherwise(text)).drop("secrets")
+    text = F.col("text")
+    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
+
+    def add(state: Column, span: Column) -> Column:
+        before = F.concat(F.substring(text, state["at"] + 1, span["start"] - state["at"]), F.lit(REDACTED))
+        parts = F.when(span["start"] >= state["at"], F.concat(state["parts"], F.array(before))).otherwise(state["parts"])
+        return F.struct(F.greatest(state["at"], span["end"]).alias("at"), parts.alias("parts"))
+
+    finish = lambda s: F.concat(F.array_join(s["parts"], ""), F.substring(text, s["at"] + 1, F.length(text)))
+    redacted = F.when(F.size("secrets") > 0, F.aggregate("secrets", start, add, finish)).otherwise(text)
+    return found.withColumn("text", redacted).drop("secrets")
