@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokes.llm import decontaminate, language_id, license_scan, line_rules, piece_encoding, secret_scan, set_join
+from spokes.llm import decontaminate, language_id, license_scan, line_rules, piece_encoding, rule_classifier, secret_scan, set_join
 from spokes.sources.tables import read_table
 
 
@@ -91,3 +91,11 @@ def document_line_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
     judged = line_rules.judge_lines(read_table(spark, sf_dir, "documents").select("doc_id", "text"))
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     return judged.select("doc_id", *counts, "base_failed", "kept", "n_lost_words")
+
+
+def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's quality score, learned from the labels outside the held-out quarter."""
+    documents = read_table(spark, sf_dir, "documents").select("doc_id", "text")
+    labels = read_table(spark, sf_dir, "labels").select("doc_id", F.col("quality").alias("label")).where(~_held_out())
+    scored = rule_classifier.predict(documents, rule_classifier.fit(documents, labels))
+    return scored.select("doc_id", _held_out().alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
