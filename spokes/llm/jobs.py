@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokes.llm import decontaminate, language_id, license_scan, line_rules, piece_encoding, rule_classifier, secret_scan, set_join
+from spokes.llm import decontaminate, language_id, license_scan, line_rules, personal_data, piece_encoding, rule_classifier, secret_scan, set_join
 from spokes.sources.tables import read_table
 
 
@@ -99,3 +99,17 @@ def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
     labels = read_table(spark, sf_dir, "labels").select("doc_id", F.col("quality").alias("label")).where(~_held_out())
     scored = rule_classifier.predict(documents, rule_classifier.fit(documents, labels))
     return scored.select("doc_id", _held_out().alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def document_personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Personal data in each document by kind and position, with a digest of the known forms."""
+    documents = read_table(spark, sf_dir, "documents")
+    found = personal_data.find_personal_data(documents, personal_data.fit_shapes(documents))
+    known = F.filter("personal", lambda s: s["known"])
+    number = lambda k: F.size(F.filter(known, lambda s: s["kind"] == k)).cast("long")
+    return found.select(
+        "doc_id",
+        *[number(k).alias(f"n_{kind}") for k, kind in enumerate(personal_data.KINDS)],
+        F.sha2(_joined(known, personal_data.KINDS), 256).alias("base_sha256"),
+        _joined(F.col("personal"), personal_data.KINDS).alias("spans"),
+    )
