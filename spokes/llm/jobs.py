@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokes.llm import decontaminate, language_id, license_scan, line_rules, personal_data, piece_encoding, rule_classifier, secret_scan, set_join
+from spokes.llm import decontaminate, language_id, license_scan, line_rules, personal_data, piece_encoding, rule_classifier, secret_scan, set_join, suffix_dedup
 from spokes.sources.tables import read_table
 
 
@@ -113,3 +113,9 @@ def document_personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
         F.sha2(_joined(known, personal_data.KINDS), 256).alias("base_sha256"),
         _joined(F.col("personal"), personal_data.KINDS).alias("spans"),
     )
+
+
+def documents_without_repeats(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What remains of each document without passages that earlier documents have."""
+    cut = suffix_dedup.remove_repeats(read_table(spark, sf_dir, "documents"))
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256")
