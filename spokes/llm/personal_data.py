@@ -30,7 +30,7 @@ SAMPLE_DOCUMENTS = 20_000
 CERTAIN = 0.9
 ROUNDS = 10
 #: How much likelier two tokens are to share a label than not: same digits, and neighbours.
-SAME_DIGITS, NEIGHBOURS = 50.0, 1.1
+SAME_DIGITS, NEIGHBOURS = 500.0, 1.1
 
 _LOCAL = frozenset("abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789._%+-")
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")

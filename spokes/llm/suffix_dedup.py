@@ -25,7 +25,7 @@ from spokes.llm.batches import PrefixHashes, mix, slices, text_buffer
 LENGTH = 50
 MINIMIZER = 10
 #: Text that one slice of documents, and about what one bucket of stretches, holds.
-SLICE_BYTES, BUCKET_BYTES = 1 << 23, 1 << 22
+SLICE_BYTES, BUCKET_BYTES = 1 << 21, 1 << 23
 #: Bytes of stretches for each byte of text, as neighbouring stretches overlap.
 OVERLAP = 3.4
 
@@ -98,23 +98,32 @@ def equal_classes(data: np.ndarray, hashes: PrefixHashes, starts: np.ndarray, si
     return classes
 
 
-def _repeated(values: np.ndarray) -> np.ndarray:
-    order = np.argsort(values)
-    same = values[order[1:]] == values[order[:-1]]
-    found = np.zeros(len(values), bool)
-    found[order[1:][same]] = found[order[:-1][same]] = True
-    return found
-
-
 def _in_earlier(data: np.ndarray, hashes: PrefixHashes, starts: np.ndarray, sizes: np.ndarray, docs: np.ndarray) -> np.ndarray:
-    """Which of the strings also belong to a smaller document."""
-    repeated = np.flatnonzero(_repeated(hashes.of(starts, starts + sizes) + sizes.astype(np.uint64)))
+    """Which of the strings also belong to a smaller document.
+
+    Only strings whose hash occurs in several documents are sorted, each once per document.
+    """
     late = np.zeros(len(starts), bool)
-    if len(repeated):
-        classes = equal_classes(data, hashes, starts[repeated], sizes[repeated])
+    if not len(starts):
+        return late
+    keys = hashes.of(starts, starts + sizes) + sizes.astype(np.uint64)
+    # Sorting hash heads with the index packed behind them is faster than an index sort. Heads
+    # that collide only bring a few strings more to the exact comparison.
+    bits = np.uint64(int(len(keys)).bit_length())
+    packed = np.sort(keys >> bits << bits | np.arange(len(keys), dtype=np.uint64))
+    order = (packed & ((np.uint64(1) << bits) - np.uint64(1))).astype(np.int64)
+    groups = np.flatnonzero(np.append(True, np.diff(packed >> bits) != 0))
+    owners = docs[order]
+    several = np.minimum.reduceat(owners, groups) < np.maximum.reduceat(owners, groups)
+    shared = order[np.repeat(several, np.diff(np.append(groups, len(order))))]
+    if len(shared):
+        shared = shared[np.lexsort((docs[shared], keys[shared]))]
+        fresh = np.append(True, (np.diff(keys[shared]) != 0) | (np.diff(docs[shared]) != 0))
+        once = shared[fresh]
+        classes = equal_classes(data, hashes, starts[once], sizes[once])
         least = np.full(classes.max() + 1, np.iinfo(np.int64).max)
-        np.minimum.at(least, classes, docs[repeated])
-        late[repeated] = docs[repeated] > least[classes]
+        np.minimum.at(least, classes, docs[once])
+        late[shared] = (docs[once] > least[classes])[np.cumsum(fresh) - 1]
     return late
 
 
