@@ -111,7 +111,9 @@ def age_fields() -> Column:
 def elapsed_seconds(start: str | Column, end: str | Column) -> Column:
     """Plain elapsed seconds between two wall-clock timestamps, independent of the
     session time zone (no daylight-saving shifts)."""
-    return F.timestamp_diff("SECOND", _col(start), _col(end))
+    of_day = lambda t: F.hour(t) * 3600 + F.minute(t) * 60 + F.second(t)
+    start, end = _col(start), _col(end)
+    return F.datediff(end, start).cast("long") * 86400 + of_day(end) - of_day(start)
 
 
 def start_year(ts: str | Column) -> Column:

@@ -16,8 +16,9 @@ from spokes.workspace import cut_lineage
 
 DAMPING = 0.85
 PAGERANK_TOL = 1e-10
-PAGERANK_MAX_ITER = 200
-LPA_MAX_ITER = 10
+#: Rounds after which an iteration counts as stuck and fails instead of returning a
+#: half-finished result.
+STUCK_AFTER = 1000
 
 
 def _undirected(edges: DataFrame) -> DataFrame:
@@ -43,7 +44,7 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return out.where(F.col("a") != F.col("b")).distinct()
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """``id, component_id``: the least node id of each undirected connected component.
 
     Alternates large-star and small-star rounds (Kiveris et al., "Connected Components
@@ -56,7 +57,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
         .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
         .distinct()
     )
-    for _ in range(max_rounds):
+    for _ in range(STUCK_AFTER):
         nxt = cut_lineage(_small_star(_large_star(current)))
         changed = nxt.join(current, ["a", "b"], "left_anti").limit(1).count() + current.join(
             nxt, ["a", "b"], "left_anti"
@@ -64,6 +65,8 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
         current = nxt
         if changed == 0:
             break
+    else:
+        raise RuntimeError("connected components did not settle")
     label = current.groupBy(F.col("a").alias("id")).agg(F.min("b").alias("_m"))
     return (
         nodes.select("id")
@@ -77,7 +80,6 @@ def pagerank(
     edges: DataFrame,
     damping: float = DAMPING,
     tol: float = PAGERANK_TOL,
-    max_iter: int = PAGERANK_MAX_ITER,
 ) -> DataFrame:
     """``id, pagerank`` over weighted directed edges ``a, b, w`` (self loops kept).
 
@@ -101,7 +103,7 @@ def pagerank(
         return spark.createDataFrame([], "id bigint, pagerank double")
     ranks = cut_lineage(nodes.select("id", "dangling", F.lit(1.0 / n).alias("r")))
     dangling_mass = ranks.where("dangling").agg(F.sum("r")).first()[0] or 0.0
-    for _ in range(max_iter):
+    for _ in range(STUCK_AFTER):
         contrib = norm.join(ranks.select(F.col("id").alias("a"), "r"), "a").groupBy(F.col("b").alias("id")).agg(
             F.sum(F.col("r") * F.col("p")).alias("c")
         )
@@ -124,23 +126,26 @@ def pagerank(
         dangling_mass = stats["dm"] or 0.0
         if (stats["delta"] or 0.0) < tol:
             break
+    else:
+        raise RuntimeError("PageRank did not reach its tolerance")
     return ranks.select("id", F.col("r").alias("pagerank"))
 
 
-def label_propagation(edges: DataFrame, max_iter: int = LPA_MAX_ITER) -> DataFrame:
+def label_propagation(edges: DataFrame) -> DataFrame:
     """``id, label`` communities by weighted label propagation (Raghavan et al., 2007).
 
     Edges ``a, b, w`` are taken undirected with summed weights. Every node starts with
-    its own id; each round it adopts the label with the largest total weight among its
-    neighbours, ties to the smallest label, keeping its label when it is among the best.
-    Stops when no label changes or after ``max_iter`` rounds."""
+    its own id and wants the label with the largest total weight among its neighbours, ties
+    to the smallest label, keeping its label when it is among the best. In each round a
+    different half of the nodes, picked by a hash, takes what it wants, so that neighbours
+    don't swap labels for ever. Stops when no node wants another label."""
     und = edges.select("a", "b", "w").where(F.col("a") != F.col("b"))
     und = und.unionByName(und.select(F.col("b").alias("a"), F.col("a").alias("b"), "w"))
     adj = cut_lineage(und.groupBy("a", "b").agg(F.sum("w").alias("w")))
     labels = cut_lineage(
         adj.select(F.col("a").alias("id")).distinct().select("id", F.col("id").alias("label"))
     )
-    for _ in range(max_iter):
+    for turn in range(STUCK_AFTER):
         votes = (
             adj.join(labels.select(F.col("id").alias("b"), F.col("label").alias("nl")), "b")
             .groupBy("a", "nl")
@@ -152,15 +157,19 @@ def label_propagation(edges: DataFrame, max_iter: int = LPA_MAX_ITER) -> DataFra
         choice = best.join(mine, "a").groupBy("a", "own").agg(
             F.max((F.col("nl") == F.col("own")).cast("int")).alias("keep"), F.min("nl").alias("low")
         )
+        may_move = F.pmod(F.xxhash64("a", F.lit(turn)), F.lit(2)) == 0
+        wants = F.col("keep") == 0
         new = cut_lineage(
             choice.select(
                 F.col("a").alias("id"),
-                F.when(F.col("keep") == 1, F.col("own")).otherwise(F.col("low")).alias("label"),
-                (F.col("keep") == 0).alias("_moved"),
+                F.when(wants & may_move, F.col("low")).otherwise(F.col("own")).alias("label"),
+                wants.alias("_wants"),
             )
         )
-        moved = new.where("_moved").limit(1).count()
-        labels = new.drop("_moved")
-        if moved == 0:
+        settled = new.where("_wants").isEmpty()
+        labels = new.drop("_wants")
+        if settled:
             break
+    else:
+        raise RuntimeError("label propagation did not settle")
     return labels

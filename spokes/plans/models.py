@@ -3,17 +3,22 @@ classifier, a ride-length regression and an hourly demand forecast.
 
 Training and evaluation are distributed (MLlib estimators and evaluators). Trips are
 split into training and held-out rows by a hash of the trip id, so the split is the
-same on every run and on any cluster layout. The classifier and the regression report
-held-out metrics next to a trivial baseline, so a reader can see what the model adds.
+same on every run and on any cluster layout. The classifier and the regression return a
+prediction for every held-out trip, and metrics next to a trivial baseline, so a reader can see
+what the model adds.
 """
 
 from __future__ import annotations
 
+from collections import Counter
+from datetime import timedelta
+
 from pyspark import StorageLevel
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.evaluation import BinaryClassificationEvaluator, RegressionEvaluator
+from pyspark.ml.functions import vector_to_array
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +28,7 @@ from spokes.functions.temporal import age_seconds, is_weekend, season_of, with_r
 from spokes.operators.spatial import project_points
 from spokes.plans.segmentation import cleaned_trips
 from spokes.sources.tables import read_table
+from spokes.workspace import run_folder, write_table
 
 DEFAULT_CLUSTERS = 8
 HOLDOUT_SHARE = 0.2
@@ -87,10 +93,12 @@ def _encoders(cats: list[str]) -> list:
     return stages
 
 
-def user_type_model(clean: DataFrame) -> DataFrame:
+def user_type_model(clean: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
     """Logistic regression telling customers (label 1) from subscribers, on time of day,
     day type, month, season, ride length, round trip, start station, gender and age.
-    Returns held-out accuracy and area under ROC beside the majority-class accuracy."""
+    Returns each held-out trip with its predicted type and the chance of a customer, and
+    accuracy and area under ROC beside the majority-class accuracy. Both are written below
+    ``folder``."""
     labelled = _trip_features(clean.where(F.col("user_type").isin("Customer", "Subscriber"))).withColumn(
         "label", (F.col("user_type") == "Customer").cast("double")
     )
@@ -123,13 +131,24 @@ def user_type_model(clean: DataFrame) -> DataFrame:
         ("user_type_logistic", "holdout", stats["n"], "area_under_roc", float(auc)),
         ("majority_class", "holdout", stats["n"], "accuracy", float(max(pos, 1.0 - pos))),
     ]
+    chance = vector_to_array("probability")[1]
+    predictions = write_table(
+        scored.select(
+            "trip_id",
+            "user_type",
+            F.when(F.col("prediction") == 1, "Customer").otherwise("Subscriber").alias("predicted_type"),
+            chance.alias("customer_probability"),
+        ),
+        f"{folder}/predictions",
+    )
     labelled.unpersist()
-    return clean.sparkSession.createDataFrame(rows, METRICS_SCHEMA)
+    return predictions, write_table(clean.sparkSession.createDataFrame(rows, METRICS_SCHEMA), f"{folder}/metrics")
 
 
-def duration_model(clean: DataFrame) -> DataFrame:
+def duration_model(clean: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
     """Linear regression of log ride length on station, time, user type and rider fields;
-    returns held-out RMSE and R^2 (in log seconds) beside predicting the training mean."""
+    returns each held-out trip with its ride length and the predicted one, and RMSE and R^2
+    (in log seconds) beside predicting the training mean. Both are written below ``folder``."""
     feats = _trip_features(clean).where(F.col("log_seconds") > 0).withColumn(
         "user_key", F.coalesce(F.col("user_type"), F.lit("unknown"))
     )
@@ -157,49 +176,55 @@ def duration_model(clean: DataFrame) -> DataFrame:
         ("duration_linear", "holdout", base["n"], "r2", float(r2)),
         ("training_mean", "holdout", base["n"], "rmse_log_seconds", float(base["rmse"] or 0.0)),
     ]
+    predictions = write_table(
+        scored.select(
+            "trip_id",
+            F.round(F.expm1("log_seconds")).cast("long").alias("ride_seconds"),
+            F.greatest(F.expm1("prediction"), F.lit(0.0)).alias("predicted_seconds"),
+        ),
+        f"{folder}/predictions",
+    )
     feats.unpersist()
-    return clean.sparkSession.createDataFrame(rows, METRICS_SCHEMA)
+    return predictions, write_table(clean.sparkSession.createDataFrame(rows, METRICS_SCHEMA), f"{folder}/metrics")
 
 
 def demand_forecast(clean: DataFrame, hours: int = FORECAST_HOURS) -> DataFrame:
     """Expected departures per station for each hour of the week after the last trip.
 
-    The rate of a station for a (day type, hour, month) slot is its departures in that
-    slot over the history divided by the number of calendar days of that day type and
-    month in the history. The forecast hours are generated from the last start time and
-    joined to the rates on the slot keys, so the output is stations x hours by design.
+    A station's rate for an hour of a weekday or weekend day is its departures in that hour
+    of such days of the month, over the number of these days in the history. Where the history
+    has no such day in that month, all its months count. Every station that had a departure
+    gets every hour; one without departures in a slot gets 0.
     """
     starts = clean.where(F.col("start_station_id").isNotNull())
-    slot = [
-        is_weekend("start_time").alias("weekend"),
-        F.hour("start_time").alias("hour"),
-        F.month("start_time").alias("month"),
-    ]
-    counts = starts.groupBy("start_station_id", *slot).agg(F.count(F.lit(1)).alias("departures"))
-    span = starts.agg(F.min(F.to_date("start_time")).alias("first"), F.max("start_time").alias("last"))
-    days = span.select(F.explode(F.sequence("first", F.to_date("last"))).alias("day")).select(
-        F.dayofweek("day").isin(1, 7).alias("weekend"), F.month("day").alias("month")
-    ).groupBy("weekend", "month").agg(F.count(F.lit(1)).alias("days"))
-    rates = counts.join(days, ["weekend", "month"]).select(
-        "start_station_id", "weekend", "hour", "month", (F.col("departures") / F.col("days")).alias("rate")
+    first, last = starts.agg(F.min("start_time"), F.max("start_time")).first()
+    if last is None:
+        return starts.select("start_station_id", F.col("start_time").alias("forecast_hour"), F.lit(0.0).alias("expected_departures"))
+    # The calendar of the history and of the forecast: a few thousand days at most, as plain
+    # dates, so no time zone shifts an hour.
+    history = [first.date() + timedelta(days=d) for d in range((last.date() - first.date()).days + 1)]
+    known = Counter((d.weekday() >= 5, d.month) for d in history)
+    after = last.replace(minute=0, second=0, microsecond=0) + timedelta(hours=1)
+    future = []
+    for hour in (after + timedelta(hours=h) for h in range(hours)):
+        weekend = hour.weekday() >= 5
+        months = [hour.month] if known[weekend, hour.month] else range(1, 13)
+        days = sum(known[weekend, m] for m in months)
+        future += [(hour, weekend, hour.hour, m, max(days, 1)) for m in months]
+    slots = starts.sparkSession.createDataFrame(
+        future, "forecast_hour timestamp_ntz, weekend boolean, hour int, month int, days int"
     )
-    future = span.select(
-        F.explode(
-            F.sequence(
-                F.date_trunc("hour", F.col("last")) + F.expr("INTERVAL 1 HOUR"),
-                F.date_trunc("hour", F.col("last")) + F.expr(f"INTERVAL {int(hours)} HOURS"),
-                F.expr("INTERVAL 1 HOUR"),
-            )
-        ).alias("forecast_hour")
-    ).select(
-        F.to_timestamp_ntz(F.col("forecast_hour")).alias("forecast_hour"),
-        is_weekend("forecast_hour").alias("weekend"),
-        F.hour("forecast_hour").alias("hour"),
-        F.month("forecast_hour").alias("month"),
+    counts = starts.groupBy(
+        "start_station_id", is_weekend("start_time").alias("weekend"), F.hour("start_time").alias("hour"), F.month("start_time").alias("month")
+    ).agg(F.count(F.lit(1)).alias("departures"))
+    found = counts.join(F.broadcast(slots), ["weekend", "hour", "month"]).select(
+        "start_station_id", "forecast_hour", (F.col("departures") / F.col("days")).alias("rate")
     )
-    return rates.join(future, ["weekend", "hour", "month"]).select(
-        "start_station_id", "forecast_hour", F.col("rate").alias("expected_departures")
+    every_hour = F.array(*[F.lit(str(after + timedelta(hours=h))).cast("timestamp_ntz") for h in range(hours)])
+    grid = counts.select("start_station_id").distinct().select(
+        "start_station_id", F.explode(every_hour).alias("forecast_hour"), F.lit(0.0).alias("rate")
     )
+    return found.unionByName(grid).groupBy("start_station_id", "forecast_hour").agg(F.sum("rate").alias("expected_departures"))
 
 
 def station_clusters_kmeans(spark: SparkSession, root: str) -> DataFrame:
@@ -207,11 +232,11 @@ def station_clusters_kmeans(spark: SparkSession, root: str) -> DataFrame:
 
 
 def user_type_classifier(spark: SparkSession, root: str) -> DataFrame:
-    return user_type_model(cleaned_trips(spark, root))
+    return user_type_model(cleaned_trips(spark, root), run_folder(spark, "user-type-model"))[0]
 
 
 def trip_duration_regression(spark: SparkSession, root: str) -> DataFrame:
-    return duration_model(cleaned_trips(spark, root))
+    return duration_model(cleaned_trips(spark, root), run_folder(spark, "duration-model"))[0]
 
 
 def station_demand_forecast(spark: SparkSession, root: str) -> DataFrame:

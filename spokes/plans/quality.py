@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokes.functions.numeric import percent_of
-from spokes.plans.segmentation import MERGED_TRIPS_SQL, merge_trips, merged_trips, table_years
+from spokes.plans.segmentation import MERGED_TRIPS_SQL, merge_trips, merged_trips, table_years, year_bit
 from spokes.sources.tables import TRIP_COLUMNS, read_table, read_trips
 from spokes.workspace import run_folder, write_table
 
@@ -89,9 +89,8 @@ def repeated_trip_ids(trips: DataFrame) -> DataFrame:
     years = table_years(trips)
     if len(years) > 63:
         raise ValueError("at most 63 yearly tables can be checked in one pass")
-    bit = F.create_map(*[v for i, y in enumerate(years) for v in (F.lit(y), F.lit(1 << i))])
     versions = trips.groupBy(*TRIP_COLUMNS).agg(
-        F.count(F.lit(1)).alias("_rows"), F.bit_or(bit[F.col("source_year")].cast("long")).alias("_m")
+        F.count(F.lit(1)).alias("_rows"), F.bit_or(year_bit(years)).alias("_m")
     )
     per_id = versions.groupBy("trip_id").agg(
         F.sum("_rows").alias("stored_rows"), F.count(F.lit(1)).alias("distinct_rows"), F.bit_or("_m").alias("_m")

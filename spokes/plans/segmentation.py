@@ -38,7 +38,7 @@ from spokes.functions.temporal import (
 )
 from spokes.operators.quantiles import exact_percentiles
 from spokes.sources.tables import TRIP_COLUMNS, read_table, read_trips
-from spokes.workspace import cut_lineage, run_folder, write_table
+from spokes.workspace import run_folder, write_table
 
 QUARTILES = (0.25, 0.5, 0.75)
 TUKEY_K = 1.5
@@ -108,6 +108,14 @@ def table_years(trips: DataFrame) -> list[int]:
     return sorted(int(r[0]) for r in trips.select("source_year").distinct().collect() if r[0] is not None)
 
 
+def year_bit(years: list[int]) -> Column:
+    """Bit i where ``source_year`` is ``years[i]``; 0 for any other year, or none."""
+    bit = F.lit(0)
+    for i, year in enumerate(years):
+        bit = F.when(F.col("source_year") == year, F.lit(1 << i)).otherwise(bit)
+    return bit.cast("long")
+
+
 def merge_with_lengths(trips: DataFrame, years: list[int]) -> DataFrame:
     """The merged trips with, per distinct row, a bit mask of the table years that held
     it (bit i for ``years[i]``) and its ride length in seconds (``ride_seconds``).
@@ -117,8 +125,7 @@ def merge_with_lengths(trips: DataFrame, years: list[int]) -> DataFrame:
     collected set of years would force the slower object aggregation."""
     if len(years) > 63:
         raise ValueError("at most 63 yearly tables can be merged in one pass")
-    bit = F.create_map(*[v for i, y in enumerate(years) for v in (F.lit(y), F.lit(1 << i))])
-    m = trips.groupBy(*TRIP_COLUMNS).agg(F.bit_or(bit[F.col("source_year")].cast("long")).alias("source_mask"))
+    m = trips.groupBy(*TRIP_COLUMNS).agg(F.bit_or(year_bit(years)).alias("source_mask"))
     return with_ride_age(m).withColumn("ride_seconds", age_seconds()).drop(*AGE_PARTS)
 
 
@@ -382,11 +389,11 @@ def merged_trips(spark: SparkSession, root: str) -> DataFrame:
 
 def cleaned_trips(spark: SparkSession, root: str) -> DataFrame:
     """Cleaned trips of a data folder. The merged rows with their table years and ride
-    lengths are checkpointed once; fences and the outlier test then read those files,
+    lengths are written once as Parquet, of which each report reads the columns it needs; fences and the outlier test then read those files,
     so the raw trips are scanned and shuffled once instead of twice."""
     trips = read_trips(spark, root)
     years = table_years(trips)
-    merged = cut_lineage(merge_with_lengths(trips, years))
+    merged = write_table(merge_with_lengths(trips, years), f"{run_folder(spark, 'merged-trips')}/merged")
     return keep_within_fences(merged, years, fence_values(fences_from_lengths(merged)))
 
 
@@ -404,7 +411,7 @@ def trips_without_outliers(spark: SparkSession, root: str) -> DataFrame:
     folder = run_folder(spark, "trips-without-outliers")
     trips = read_trips(spark, root)
     years = table_years(trips)
-    merged = cut_lineage(merge_with_lengths(trips, years))
+    merged = write_table(merge_with_lengths(trips, years), f"{folder}/merged")
     fences = write_table(fences_from_lengths(merged), f"{folder}/ride_duration_iqr")
     return write_table(keep_within_fences(merged, years, fence_values(fences)), f"{folder}/trips_without_outliers")
 

@@ -2,9 +2,8 @@
 bands, and approximate summaries for very large trip tables.
 
 The approximate reports trade exactness for one pass with bounded per-group memory:
-quantile sketches (``percentile_approx``) and HyperLogLog sketches (``hll_sketch_agg``)
-merge partial states map-side, so a hot group costs one small sketch per task instead
-of its rows.
+HyperLogLog sketches (``hll_sketch_agg``) merge partial states map-side, so a hot group costs
+one small sketch per task instead of its rows.
 """
 
 from __future__ import annotations
@@ -39,8 +38,6 @@ RIDER_AGE_BANDS = (
 )
 
 DURATION_PERCENTILES = (0.1, 0.5, 0.9)
-# Rank accuracy of the quantile sketch: 1 / QUANTILE_ACCURACY of the group size.
-QUANTILE_ACCURACY = 10000
 # HyperLogLog sketch size, log2 of the register count (relative error about 1.04/2^(k/2)).
 HLL_LG_K = 14
 HEAVY_HITTER_SHARE = 0.01
@@ -96,20 +93,16 @@ def age_band_mix(clean: DataFrame) -> DataFrame:
     return g.select("year", "age_band", "trips", percent_of(F.col("trips"), year_total).alias("pct"))
 
 
-def approx_fences(merged: DataFrame, accuracy: int = QUANTILE_ACCURACY, k: float = TUKEY_K) -> DataFrame:
-    """Approximate quartiles and upper fence of ride length per start year, from a
-    mergeable quantile sketch with rank error about ``1/accuracy``."""
-    g = (
-        with_ride_age(
-            merged.where(F.col("start_time").isNotNull() & F.col("end_time").isNotNull()).select(
-                "start_time", "end_time"
-            )
-        ).select(start_year("start_time").cast("int").alias("year"), age_seconds().alias("d"))
-        .groupBy("year")
-        .agg(F.percentile_approx(F.col("d").cast("double"), list(QUARTILES), accuracy).alias("q"))
-    )
+def approx_fences(merged: DataFrame, k: float = TUKEY_K) -> DataFrame:
+    """Quartiles and upper fence of ride length per start year. They come from counts per
+    distinct length, which stays distributed and is as exact for small years as for large."""
+    timed = with_ride_age(
+        merged.where(F.col("start_time").isNotNull() & F.col("end_time").isNotNull()).select("start_time", "end_time")
+    ).select(start_year("start_time").cast("int").alias("year"), age_seconds().alias("d"))
     q1, q2, q3 = F.col("q")[0], F.col("q")[1], F.col("q")[2]
-    return g.select("year", q1.alias("q1"), q2.alias("q2"), q3.alias("q3"), (q3 + F.lit(k) * (q3 - q1)).alias("upper_bound"))
+    return exact_percentiles(timed, "d", ["year"], QUARTILES).select(
+        "year", q1.alias("q1"), q2.alias("q2"), q3.alias("q3"), (q3 + F.lit(k) * (q3 - q1)).alias("upper_bound")
+    )
 
 
 def approx_distinct_bikes(merged: DataFrame, lg_k: int = HLL_LG_K) -> DataFrame:

@@ -78,7 +78,13 @@ def _compatible(declared: T.DataType, stored: T.DataType) -> bool:
 
 
 def check_trip_file(spark: SparkSession, path: str, required: T.StructType = TRIP_SCHEMA) -> None:
-    """Validates a trip file's footer schema against the declared one (metadata only)."""
+    """Validates the footer schema of a trip file, or of every file of a folder, against the
+    declared one (metadata only)."""
+    files = spark.read.parquet(path).inputFiles()
+    if len(files) > 1:
+        for file in files:
+            check_trip_file(spark, file, required)
+        return
     stored = {f.name: f.dataType for f in spark.read.parquet(path).schema.fields}
     missing = [f.name for f in required.fields if f.name not in stored]
     if missing:

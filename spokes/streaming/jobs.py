@@ -1,4 +1,4 @@
-"""Streaming jobs over a data folder's trip file: each runs its query until all files
+"""Streaming jobs over a data folder's trip table (a file or a folder of files): each runs its query until all files
 present have been processed (``availableNow``) and returns the resulting table."""
 
 from __future__ import annotations
@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokes.plans.segmentation import MERGED_TRIPS_SQL
+from spokes.sources.tables import table_path
 from spokes.streaming.trip_stream import (
     current_counts,
     ingest_distinct_trips,
@@ -16,7 +17,6 @@ from spokes.streaming.trip_stream import (
 )
 from spokes.workspace import run_folder
 
-TRIP_FILE = "trips.parquet"
 HOURLY_SCHEMA = "window_start timestamp_ntz, window_end timestamp_ntz, user_type string, trips bigint"
 SLIDING_SCHEMA = (
     "window_start timestamp_ntz, window_end timestamp_ntz, start_station_id bigint, departures bigint"
@@ -25,7 +25,7 @@ SLIDING_SCHEMA = (
 
 def streaming_trip_ingest(spark: SparkSession, root: str) -> DataFrame:
     work = run_folder(spark, "trip-ingest")
-    query = ingest_distinct_trips(trip_stream(spark, root, TRIP_FILE), f"{work}/trips", f"{work}/checkpoint")
+    query = ingest_distinct_trips(trip_stream(spark, table_path(root, "trips")), f"{work}/trips", f"{work}/checkpoint")
     query.awaitTermination()
     return read_ingested(spark, f"{work}/trips")
 
@@ -33,7 +33,7 @@ def streaming_trip_ingest(spark: SparkSession, root: str) -> DataFrame:
 def trip_stream_hourly_counts(spark: SparkSession, root: str) -> DataFrame:
     work = run_folder(spark, "hourly-counts")
     query = stream_window_counts(
-        trip_stream(spark, root, TRIP_FILE),
+        trip_stream(spark, table_path(root, "trips")),
         F.window("start_time", "1 hour"),
         ["user_type"],
         "trips",
@@ -48,7 +48,7 @@ def trip_stream_hourly_counts(spark: SparkSession, root: str) -> DataFrame:
 def station_departures_sliding(spark: SparkSession, root: str) -> DataFrame:
     work = run_folder(spark, "sliding-departures")
     query = stream_window_counts(
-        trip_stream(spark, root, TRIP_FILE),
+        trip_stream(spark, table_path(root, "trips")),
         F.window("start_time", "1 hour", "15 minutes"),
         ["start_station_id"],
         "departures",

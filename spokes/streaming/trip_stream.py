@@ -39,7 +39,8 @@ def trip_stream(
     file_glob: str | None = None,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Trip files arriving in ``folder`` as a stream, under the declared trip schema."""
+    """Trip files arriving in ``folder`` as a stream, under the declared trip schema.
+    ``folder`` may also be a table that is a single file."""
     reader = spark.readStream.schema(STACKED_TRIP_SCHEMA)
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
@@ -58,14 +59,17 @@ def new_rows(batch: DataFrame, target: str) -> DataFrame:
     spark = batch.sparkSession
     rows = batch.select(*TRIP_COLUMNS).distinct().withColumn(PARTITION, F.trunc("start_time", "month"))
     if path_exists(spark, target):
-        held = spark.read.parquet(target)
+        # The batch's months are few, and as literals they prune the table's folders.
+        months = [r[0] for r in rows.select(PARTITION).distinct().collect()]
+        touched = F.col(PARTITION).isin([m for m in months if m])
+        held = spark.read.parquet(target).where(touched | F.col(PARTITION).isNull() if None in months else touched)
         rows = rows.join(held, _same_row(rows, held) & rows[PARTITION].eqNullSafe(held[PARTITION]), "left_anti")
     return rows
 
 
 def _append(rows: DataFrame, target: str) -> None:
-    # Cluster by month first so each month folder gets a few files, not one per task.
-    rows.repartition(PARTITION).write.mode("append").partitionBy(PARTITION).parquet(target)
+    # Each month folder gets a few files, not one per task; a large month is split over tasks.
+    rows.hint("rebalance", PARTITION).write.mode("append").partitionBy(PARTITION).parquet(target)
 
 
 def append_new_rows(batch: DataFrame, target: str) -> int:
