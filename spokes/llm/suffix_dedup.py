@@ -1,6 +1,6 @@
 """Removes passages of 50 bytes or more that also stand in an earlier document.
 
-Every 50-byte window belongs to its minimizer, the 10-byte string in it with the least hash, so
+Every 50-byte window belongs to its minimizer, the 8-byte string in it with the least hash, so
 equal windows anywhere in the corpus have equal minimizers. Neighbouring windows mostly share
 theirs and travel together as one stretch of text to the bucket of that minimizer. There the
 stretches are concatenated and their suffixes sorted: two suffixes are compared by finding their
@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from spokes.llm.batches import PrefixHashes, mix, slices, text_buffer
 
 LENGTH = 50
-MINIMIZER = 10
+MINIMIZER = 8
 #: Text that one slice of documents, and about what one bucket of stretches, holds.
 SLICE_BYTES, BUCKET_BYTES = 1 << 21, 1 << 23
 #: Bytes of stretches for each byte of text, as neighbouring stretches overlap.
@@ -155,8 +155,11 @@ def stretches(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nda
     return first, last, keys[chosen[first]]
 
 
+_CODEC = pa.Codec("zstd", compression_level=3)
+
+
 def _pack(values: np.ndarray) -> bytes:
-    return pa.compress(values.tobytes(), codec="zstd", asbytes=True) if len(values) else b""
+    return _CODEC.compress(values.tobytes(), asbytes=True) if len(values) else b""
 
 
 def _unpack(data: list[bytes], count: list[int], kind: type) -> np.ndarray:
@@ -188,7 +191,7 @@ def _dealer(buckets: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Re
                 shown = own[~late[own]]
                 ends = np.cumsum(sizes[shown])
                 where = np.arange(ends[-1] if len(ends) else 0) + np.repeat(first[shown] - ends + sizes[shown], sizes[shown])
-                starts = (first - offsets[text])[own]
+                starts = (first - offsets[text])[own].astype(np.int32)
                 # A size of 0 more than 127 marks stretches without text.
                 marks = (sizes[own] + 128 * late[own]).astype(np.uint8)
                 rows.append((int(bucket[own[0]]), len(own), len(where), _pack(docs[own]), _pack(starts), _pack(marks), _pack(data[where])))
@@ -206,7 +209,7 @@ def _late_windows(bucket: pa.Table) -> pa.Table:
     """The stretches of text in a bucket that earlier documents have, as doc_id, start, end."""
     column = lambda name: bucket.column(name).to_pylist()
     counts = column("n")
-    docs, starts = _unpack(column("docs"), counts, np.int64), _unpack(column("starts"), counts, np.int64)
+    docs, starts = _unpack(column("docs"), counts, np.int64), _unpack(column("starts"), counts, np.int32).astype(np.int64)
     marks = _unpack(column("marks"), counts, np.uint8).astype(np.int64)
     data = _unpack(column("texts"), column("n_bytes"), np.uint8)
     sizes, gone = marks % 128, marks >= 128
