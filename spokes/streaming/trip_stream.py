@@ -41,6 +41,10 @@ def trip_stream(
 ) -> DataFrame:
     """Trip files arriving in ``folder`` as a stream, under the declared trip schema.
     ``folder`` may also be a table that is a single file."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    if path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).isFile(path):
+        # Streams read folders only: take the one file from its folder.
+        folder, file_glob = path.getParent().toString(), path.getName()
     reader = spark.readStream.schema(STACKED_TRIP_SCHEMA)
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
