@@ -10,7 +10,8 @@ partition of the shingle universe:
   and matched with up to one shingle deleted, which counts double in the pigeonhole;
   ``allocate`` picks the cheaper of the two for each band.
 - A segment shared by very many sets (a passage quoted all over the corpus) is skipped for
-  every set whose other segments still outnumber ``H``. Only sets that can't spare it keep it.
+  every set whose other segments still outnumber ``H``. Sets that can't spare it are matched by
+  their rarest shingles instead, of which similar sets always share one.
 - Members of a segment group are compared with the group's first set, then, where that has
   not connected them, with each member outside their own component. Groups of thousands of
   copies therefore cost about one comparison a member instead of one a pair.
@@ -25,7 +26,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spokes.llm.batches import LOWER, SPACED, PrefixHashes, Words, mix, slices, text_buffer
@@ -178,13 +179,12 @@ def _links(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return pairs.join(one, "a").join(two, "b").where(near & (100 * shared >= 75 * (both - shared))).select("a", "b")
 
 
-def _with_need(members: DataFrame) -> DataFrame:
-    """Adds ``need``: how many signatures, frequent ones aside, a set has in common with
-    any similar set. At 0 or less the set can't do without its frequent signatures."""
-    lost = members.where(F.col("n") > FREQUENT).groupBy("doc_id", "band").agg(F.count("*").alias("lost"))
+def _needs(members: DataFrame) -> DataFrame:
+    """``doc_id, band, need``: how many signatures, frequent ones aside, a set has in common
+    with any similar set. At 0 or less the set can't do without its frequent signatures."""
     weight = F.when(F.col("band") + 1 >= _first_exact_band(), 1).otherwise(2)
-    spare = F.col("spare") - weight * F.coalesce("lost", F.lit(0)) + 1
-    return members.join(lost, ["doc_id", "band"], "left").withColumn("need", F.ceil(spare / weight)).drop("lost", "spare")
+    lost = members.groupBy("doc_id", "band").agg(F.first("spare").alias("spare"), F.count_if(F.col("n") > FREQUENT).alias("lost"))
+    return lost.select("doc_id", "band", F.ceil((F.col("spare") - weight * F.col("lost") + 1) / weight).alias("need"))
 
 
 def _first_exact_band() -> int:
@@ -192,24 +192,46 @@ def _first_exact_band() -> int:
     return next(b + 1 for b in range(len(BANDS) - 1) if allocate(int(BANDS[b + 1]) - 1)[1] == 1)
 
 
-def _pairs_across(members: DataFrame, components: DataFrame, checked: DataFrame) -> DataFrame:
-    """Pairs of sets with a signature in common that no chain of links connects yet."""
+def _rarest_shingles(sets: DataFrame) -> DataFrame:
+    """``key, doc_id, size, rest``: the shingles of each set from its rarest on, as many as
+    are sure to hold one of any similar set, and how many the set has from each one on."""
+    each = sets.select("doc_id", F.size("shingles").alias("size"), F.explode("shingles").alias("key"))
+    shared = each.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
+    from_last = Window.partitionBy("doc_id").orderBy(F.desc("n"), F.desc("key"))
+    ranked = each.join(shared, "key").withColumn("rest", F.row_number().over(from_last))
+    return ranked.where("4 * rest >= 3 * size").drop("n")
+
+
+def _apart(rows: DataFrame, components: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Rows whose ``key`` stands in several components, as ``x`` and ``y`` sides of a join.
+    The least component is a key's home; only sets outside it look for partners."""
+    placed = rows.join(components, "doc_id")
+    homes = placed.groupBy("key").agg(F.min("component_id").alias("home"), F.max("component_id").alias("last")).where("home < last")
+    placed = placed.join(homes.drop("last"), "key")
+    side = lambda name: placed.select("key", *[F.col(c).alias(f"{c}_{name}") for c in placed.columns if c != "key"])
+    return side("x").where("component_id_x <> home_x"), side("y")
+
+
+#: Each pair of components meets once: at home, or from the greater document.
+_MEET = "component_id_x <> component_id_y and (component_id_y = home_y or doc_id_x > doc_id_y)"
+
+
+def _pairs_across(members: DataFrame, rarest: DataFrame, components: DataFrame, needs: DataFrame) -> DataFrame:
+    """Pairs of sets that may be similar and that no chain of links connects yet.
+
+    They share enough of their rare signatures or, where both depend on frequent ones, one of
+    their rarest shingles, early enough in both that the rest can still reach the threshold.
+    """
+    pair = [F.greatest("doc_id_x", "doc_id_y").alias("a"), F.least("doc_id_x", "doc_id_y").alias("b")]
     # A group of two has been compared in full.
-    placed = members.where("n > 2").join(components, "doc_id")
-    home = placed.where("doc_id = head").select("signature", F.col("component_id").alias("home"))
-    placed = placed.join(home, "signature")
-    strays = placed.where("component_id <> home").select(
-        "signature", F.col("doc_id").alias("x"), F.col("component_id").alias("of_x"), F.col("need").alias("need_x")
-    )
-    met = strays.join(placed, "signature").where(
-        (F.col("component_id") != F.col("of_x"))
-        & ((F.col("component_id") == F.col("home")) | (F.col("x") < F.col("doc_id")))
-        & ((F.col("n") <= FREQUENT) | ((F.col("need") <= 0) & (F.col("need_x") <= 0)))
-    )
-    pairs = met.groupBy(F.greatest("x", "doc_id").alias("a"), F.least("x", "doc_id").alias("b"), "band").agg(
-        F.count("*").alias("shared"), F.max(F.greatest("need", "need_x")).alias("need")
+    rare = members.where((F.col("n") > 2) & (F.col("n") <= FREQUENT)).join(needs, ["doc_id", "band"])
+    x, y = _apart(rare.select(F.col("signature").alias("key"), "doc_id", "band", "need"), components)
+    met = x.join(y, "key").where(_MEET).groupBy(*pair, F.col("band_x")).agg(
+        F.count("*").alias("shared"), F.max(F.greatest("need_x", "need_y")).alias("need")
     )
-    return pairs.where("shared >= need").select("a", "b").distinct().join(checked, ["a", "b"], "left_anti")
+    x, y = _apart(rarest, components)
+    reach = "7 * least(rest_x, rest_y) >= 3 * (size_x + size_y)"
+    return met.where("need > 0 and shared >= need").select("a", "b").union(x.join(y, "key").where(f"{_MEET} and {reach}").select(*pair)).distinct()
 
 
 def similar_groups(docs: DataFrame) -> DataFrame:
@@ -250,7 +272,10 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     links = write_table(_links(first, sets), f"{folder}/links")
     nodes = members.select(F.col("doc_id").alias("id")).distinct()
     components = write_table(connected_components(nodes, links).withColumnRenamed("id", "doc_id"), f"{folder}/components")
-    across = _pairs_across(_with_need(members), components, first)
+    needs = write_table(_needs(members), f"{folder}/needs")
+    tied = sets.join(needs.where("need <= 0").select("doc_id").distinct(), "doc_id", "left_semi")
+    rarest = write_table(_rarest_shingles(tied), f"{folder}/rarest")
+    across = _pairs_across(members, rarest, components, needs).join(first, ["a", "b"], "left_anti")
     more = write_table(_links(across, sets), f"{folder}/more")
     if not more.isEmpty():
         components = connected_components(nodes, links.union(more)).withColumnRenamed("id", "doc_id")
