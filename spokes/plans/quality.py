@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokes.functions.numeric import percent_of
-from spokes.plans.segmentation import MERGED_TRIPS_SQL, merge_trips, merged_trips, table_years, year_bit
+from spokes.plans.segmentation import MERGED_TRIPS_SQL, held_in_year, merge_trips, merged_trips, table_years, year_masks
 from spokes.sources.tables import TRIP_COLUMNS, read_table, read_trips
 from spokes.workspace import run_folder, write_table
 
@@ -83,19 +83,20 @@ def repeated_trip_ids(trips: DataFrame) -> DataFrame:
     """Trip ids stored more than once: stored rows, distinct rows (ignoring the table
     year), the table years holding them, and whether the rows conflict.
 
-    Rows are first collapsed per whole row with a bit mask of their table years, so the
+    Rows are first collapsed per whole row with bit masks of their table years, so the
     per-id step sees one row per distinct version of the trip. Both steps are plain hash
-    aggregations (counts, sums and ``bit_or``); the year list is decoded from the mask."""
+    aggregations (counts, sums and ``bit_or``); the year list is decoded from the masks."""
     years = table_years(trips)
-    if len(years) > 63:
-        raise ValueError("at most 63 yearly tables can be checked in one pass")
+    masks = year_masks(years)
     versions = trips.groupBy(*TRIP_COLUMNS).agg(
-        F.count(F.lit(1)).alias("_rows"), F.bit_or(year_bit(years)).alias("_m")
+        F.count(F.lit(1)).alias("_rows"), *[F.bit_or(mask).alias(name) for name, mask in masks.items()]
     )
     per_id = versions.groupBy("trip_id").agg(
-        F.sum("_rows").alias("stored_rows"), F.count(F.lit(1)).alias("distinct_rows"), F.bit_or("_m").alias("_m")
+        F.sum("_rows").alias("stored_rows"),
+        F.count(F.lit(1)).alias("distinct_rows"),
+        *[F.bit_or(name).alias(name) for name in masks],
     )
-    held = [F.when(F.col("_m").bitwiseAND(F.lit(1 << i)) != 0, F.lit(y)) for i, y in enumerate(years)]
+    held = [F.when(held_in_year(i), F.lit(y)) for i, y in enumerate(years)]
     decoded = F.array_compact(F.array(*held)) if held else F.array().cast("array<int>")
     return per_id.where(F.col("stored_rows") >= 2).select(
         "trip_id",

@@ -108,24 +108,36 @@ def table_years(trips: DataFrame) -> list[int]:
     return sorted(int(r[0]) for r in trips.select("source_year").distinct().collect() if r[0] is not None)
 
 
-def year_bit(years: list[int]) -> Column:
-    """Bit i where ``source_year`` is ``years[i]``; 0 for any other year, or none."""
-    bit = F.lit(0)
-    for i, year in enumerate(years):
-        bit = F.when(F.col("source_year") == year, F.lit(1 << i)).otherwise(bit)
-    return bit.cast("long")
+# Table years that fit into one long as bits.
+YEARS_PER_MASK = 63
+
+
+def year_masks(years: list[int]) -> dict[str, Column]:
+    """Bit masks that mark a row's ``source_year``, by column name: one mask for every 63
+    years. A year outside ``years``, or none, sets no bit."""
+    masks = {}
+    for start in range(0, max(len(years), 1), YEARS_PER_MASK):
+        bit = F.lit(0)
+        for i, year in enumerate(years[start : start + YEARS_PER_MASK]):
+            bit = F.when(F.col("source_year") == year, F.lit(1 << i)).otherwise(bit)
+        masks[f"source_mask_{start // YEARS_PER_MASK}"] = bit.cast("long")
+    return masks
+
+
+def held_in_year(number: int) -> Column:
+    """Whether the masks of :func:`year_masks` mark the year of this place in the list."""
+    mask = F.col(f"source_mask_{number // YEARS_PER_MASK}")
+    return mask.bitwiseAND(F.lit(1 << number % YEARS_PER_MASK)) != 0
 
 
 def merge_with_lengths(trips: DataFrame, years: list[int]) -> DataFrame:
-    """The merged trips with, per distinct row, a bit mask of the table years that held
-    it (bit i for ``years[i]``) and its ride length in seconds (``ride_seconds``).
+    """The merged trips with, per distinct row, bit masks of the table years that held
+    it (see :func:`year_masks`) and its ride length in seconds (``ride_seconds``).
 
     One hash aggregation yields everything the fences and the outlier test need. The
-    mask is a ``bit_or``, which aggregates in generated code like a count, where a
+    masks are a ``bit_or``, which aggregates in generated code like a count, where a
     collected set of years would force the slower object aggregation."""
-    if len(years) > 63:
-        raise ValueError("at most 63 yearly tables can be merged in one pass")
-    m = trips.groupBy(*TRIP_COLUMNS).agg(F.bit_or(year_bit(years)).alias("source_mask"))
+    m = trips.groupBy(*TRIP_COLUMNS).agg(*[F.bit_or(mask).alias(name) for name, mask in year_masks(years).items()])
     return with_ride_age(m).withColumn("ride_seconds", age_seconds()).drop(*AGE_PARTS)
 
 
@@ -156,8 +168,7 @@ def keep_within_fences(merged: DataFrame, years: list[int], fences: dict[int, fl
     fits = F.lit(False)
     for i, y in enumerate(years):
         if y in fences:
-            held = (F.col("source_mask").bitwiseAND(F.lit(1 << i))) != 0
-            fits = fits | (held & F.coalesce(F.col("ride_seconds") <= F.lit(fences[y]), F.lit(False)))
+            fits = fits | (held_in_year(i) & F.coalesce(F.col("ride_seconds") <= F.lit(fences[y]), F.lit(False)))
     return merged.where(fits).select(*TRIP_COLUMNS)
 
 
@@ -389,8 +400,9 @@ def merged_trips(spark: SparkSession, root: str) -> DataFrame:
 
 def cleaned_trips(spark: SparkSession, root: str) -> DataFrame:
     """Cleaned trips of a data folder. The merged rows with their table years and ride
-    lengths are written once as Parquet, of which each report reads the columns it needs; fences and the outlier test then read those files,
-    so the raw trips are scanned and shuffled once instead of twice."""
+    lengths are written once as Parquet, of which each report reads the columns it needs.
+    Fences and the outlier test then read those files, so the raw trips are scanned and
+    shuffled once instead of twice."""
     trips = read_trips(spark, root)
     years = table_years(trips)
     merged = write_table(merge_with_lengths(trips, years), f"{run_folder(spark, 'merged-trips')}/merged")

@@ -149,6 +149,18 @@ def test_checkpointed_cleaning_equals_the_plain_plan(spark, data_root, folder):
     assert_same_rows(seg.cleaned_trips(spark, root).collect(), plain)
 
 
+def test_any_number_of_yearly_tables(spark):
+    from spokes.plans.quality import repeated_trip_ids
+
+    years = list(range(1950, 2020))
+    rows = [trip(y, D(y, 5, 1, 8), 60) for y in years] + [trip(1, D(2019, 5, 1, 8), 9000), trip(1950, D(1950, 5, 1, 8), 60, 2019)]
+    merged = seg.merge_with_lengths(frame(spark, rows), years)
+    kept = seg.keep_within_fences(merged, years, dict.fromkeys(years[1:], 100.0))
+    assert {r.trip_id for r in kept.collect()} == set(years)
+    repeated = repeated_trip_ids(frame(spark, rows)).collect()
+    assert [(r.trip_id, r.source_years) for r in repeated] == [(1950, [1950, 2019])]
+
+
 def test_duplicate_report_matches_pandas(spark, data_root):
     from spokes.plans.quality import repeated_trip_ids
 
