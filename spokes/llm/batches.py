@@ -38,7 +38,7 @@ _powers = {"up": np.ones(1, np.uint64), "down": np.ones(1, np.uint64)}
 def _power(kind: str, n: int) -> np.ndarray:
     """The first n powers of the multiplier, or of its inverse, modulo 2**64."""
     if len(_powers[kind]) < n:
-        steps = np.full(max(n, SLICE_BYTES + 1), _MULTIPLIER if kind == "up" else _INVERSE, np.uint64)
+        steps = np.full(max(n + n // 4, SLICE_BYTES + 1), _MULTIPLIER if kind == "up" else _INVERSE, np.uint64)
         steps[0] = 1
         _powers[kind] = np.cumprod(steps)
     return _powers[kind][:n]

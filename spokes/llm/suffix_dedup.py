@@ -111,6 +111,10 @@ def _in_earlier(data: np.ndarray, hashes: PrefixHashes, starts: np.ndarray, size
     # that collide only bring a few strings more to the exact comparison.
     bits = np.uint64(int(len(keys)).bit_length())
     packed = np.sort(keys >> bits << bits | np.arange(len(keys), dtype=np.uint64))
+    again = np.diff(packed >> bits) == 0
+    packed = packed[np.append(again, False) | np.append(False, again)]
+    if not len(packed):
+        return late
     order = (packed & ((np.uint64(1) << bits) - np.uint64(1))).astype(np.int64)
     groups = np.flatnonzero(np.append(True, np.diff(packed >> bits) != 0))
     owners = docs[order]
@@ -159,13 +163,15 @@ _CODEC = pa.Codec("zstd", compression_level=3)
 
 
 def _pack(values: np.ndarray) -> bytes:
-    return _CODEC.compress(values.tobytes(), asbytes=True) if len(values) else b""
+    """Numbers compress better with their first bytes together, then their second ones."""
+    parts = np.ascontiguousarray(values).view(np.uint8).reshape(len(values), -1).T if len(values) else values
+    return _CODEC.compress(parts.tobytes(), asbytes=True) if len(values) else b""
 
 
 def _unpack(data: list[bytes], count: list[int], kind: type) -> np.ndarray:
     size = np.dtype(kind).itemsize
-    parts = [pa.decompress(d, n * size, codec="zstd", asbytes=True) for d, n in zip(data, count) if n]
-    return np.frombuffer(b"".join(parts), kind)
+    parts = [np.frombuffer(pa.decompress(d, n * size, codec="zstd"), np.uint8).reshape(size, n).T for d, n in zip(data, count) if n]
+    return np.concatenate([np.zeros((0, size), np.uint8), *parts]).reshape(-1).view(kind)
 
 
 def _dealer(buckets: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
@@ -233,25 +239,40 @@ def _late_windows(bucket: pa.Table) -> pa.Table:
     return pa.table({name: np.concatenate(parts) for name, parts in zip(("doc_id", "start", "end"), zip(*found))})
 
 
-def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _packed_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``doc_id``, the size of the text and the text compressed, which halves its shuffle."""
     for part in slices(batches, "text"):
         data, offsets = text_buffer(part.column("text"))
-        rows = []
-        for i, spans in enumerate(part.column("late").to_pylist()):
-            own = data[offsets[i] : offsets[i + 1]]
-            covered = np.zeros(len(own) + 1, np.int32)
-            if spans:
-                edges = np.array([(s["start"], s["end"]) for s in spans])
-                np.add.at(covered, edges[:, 0], 1)
-                np.add.at(covered, edges[:, 1], -1)
-            gone = np.cumsum(covered)[:-1] > 0
-            runs = np.flatnonzero(np.diff(gone, prepend=False, append=False)).reshape(-1, 2)
-            rows.append((len(own), int(gone.sum()), len(runs), own[~gone].tobytes(), [{"start": a, "end": b} for a, b in runs.tolist()]))
-        span = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
-        types = [pa.int64(), pa.int64(), pa.int64(), pa.binary(), span]
-        columns = [pa.array(c, t) for c, t in zip(zip(*rows), types)]
-        digests = pa.array([hashlib.sha256(r[3]).hexdigest() for r in rows])
-        yield pa.RecordBatch.from_arrays([part.column("doc_id"), *columns, digests], _CUT_NAMES)
+        packed = [_pack(data[a:b]) for a, b in zip(offsets[:-1], offsets[1:])]
+        yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(np.diff(offsets)), pa.array(packed, pa.binary())], ["doc_id", "n_bytes", "packed"])
+
+
+def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        sizes = np.cumsum(batch.column("n_bytes").to_numpy())
+        # About a slice of text at a time, measured as it is once unpacked.
+        edges = np.flatnonzero(np.diff(sizes // SLICE_BYTES, prepend=-1))
+        for a, b in zip(edges, np.append(edges[1:], batch.num_rows)):
+            yield _cut_rows(batch.slice(a, b - a))
+
+
+def _cut_rows(part: pa.RecordBatch) -> pa.RecordBatch:
+    rows = []
+    for n, packed, spans in zip(*[part.column(c).to_pylist() for c in ("n_bytes", "packed", "late")]):
+        own = _unpack([packed], [n], np.uint8)
+        covered = np.zeros(n + 1, np.int32)
+        if spans:
+            edges = np.array([(s["start"], s["end"]) for s in spans])
+            np.add.at(covered, edges[:, 0], 1)
+            np.add.at(covered, edges[:, 1], -1)
+        gone = np.cumsum(covered)[:-1] > 0
+        runs = np.flatnonzero(np.diff(gone, prepend=False, append=False)).reshape(-1, 2)
+        rows.append((n, int(gone.sum()), len(runs), own[~gone].tobytes(), [{"start": a, "end": b} for a, b in runs.tolist()]))
+    span = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
+    types = [pa.int64(), pa.int64(), pa.int64(), pa.binary(), span]
+    columns = [pa.array(c, t) for c, t in zip(zip(*rows), types)]
+    digests = pa.array([hashlib.sha256(r[3]).hexdigest() for r in rows])
+    return pa.RecordBatch.from_arrays([part.column("doc_id"), *columns, digests], _CUT_NAMES)
 
 
 _CUT = "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary, removed array<struct<start:long,end:long>>, kept_sha256 string"
@@ -274,4 +295,5 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     dealt = rows.dropna().mapInArrow(_dealer(buckets), _DEALT)
     late = dealt.groupBy("bucket").applyInArrow(_late_windows, "doc_id long, start long, end long")
     spans = late.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("late"))
-    return rows.join(spans, "doc_id", "left").mapInArrow(_cut, _CUT)
+    packed = rows.mapInArrow(_packed_texts, "doc_id long, n_bytes long, packed binary")
+    return packed.join(spans, "doc_id", "left").mapInArrow(_cut, _CUT)
