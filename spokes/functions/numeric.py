@@ -20,7 +20,7 @@ def rounded_percent(part: str | Column, total: str | Column) -> Column:
     computed exactly as ``(200*part + total) div (2*total)``. NULL when total is 0."""
     p, t = _col(part).cast("long"), _col(total).cast("long")
     return F.when(t == 0, F.lit(None).cast("long")).otherwise(
-        F.floor((p * 200 + t) / (t * 2)).cast("long")
+        F.call_function("div", p * 200 + t, t * 2)
     )
 
 

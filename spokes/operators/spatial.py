@@ -18,7 +18,10 @@ the broadcast threshold.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import math
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from spokes.functions.geometry import (
@@ -32,10 +35,8 @@ from spokes.functions.geometry import (
 )
 from spokes.workspace import cut_lineage
 
-# Default grid cells: in degrees for containment tests on stored coordinates, in metres
-# for distance searches on projected ones.
+# Default grid cell in degrees for containment tests on stored coordinates.
 DEGREE_CELL = 1.0 / 64
-NEAREST_START_CELL = 250.0
 
 
 def _cell(c: Column, size: float) -> Column:
@@ -320,6 +321,45 @@ def within_distance_join(
     )
 
 
+def _spacing(extent: Row) -> float:
+    """The side of a square that holds one of ``n`` things spread evenly over ``w`` by ``h``
+    metres, 1 at least: searches that start there meet a few candidates at any density."""
+    return max(math.sqrt((extent["w"] or 0.0) * (extent["h"] or 0.0) / max(extent["n"], 1)), 1.0)
+
+
+def nearest_line_join(
+    points: DataFrame,
+    segments: DataFrame,
+    radius: float,
+    point_id: str = "id",
+    line_id: str = "lane_id",
+    growth: float = 4.0,
+) -> DataFrame:
+    """The nearest line within ``radius`` of each point, ties to the lowest line id:
+    ``point_id, line_id, distance_m``. Takes the tables of ``within_distance_join``.
+
+    The search starts at the segments' typical spacing or size and grows up to ``radius``. A
+    point that finds a line is settled, as every line at that distance or less is in reach,
+    so only points far from all lines meet the segments of the whole radius.
+    """
+    segments = cut_lineage(segments.select(line_id, "x1", "y1", "x2", "y2"))
+    extent = segments.agg(
+        (F.max("x1") - F.min("x1")).alias("w"),
+        (F.max("y1") - F.min("y1")).alias("h"),
+        F.count(F.lit(1)).alias("n"),
+        F.avg(segment_length()).alias("length"),
+    ).first()
+    reach = max(_spacing(extent), extent["length"] or 0.0)
+    pending, settled = points, []
+    while reach < radius:
+        near = within_distance_join(pending, segments, reach, point_id, line_id)
+        settled.append(cut_lineage(nearest_per_point(near, point_id, line_id, "distance_m")))
+        pending = pending.join(settled[-1].select(point_id), point_id, "left_anti")
+        reach *= growth
+    last = within_distance_join(pending, segments, radius, point_id, line_id)
+    return reduce(DataFrame.unionByName, settled, nearest_per_point(last, point_id, line_id, "distance_m"))
+
+
 def nearest_per_point(pairs: DataFrame, point_id: str, other_id: str, dist: str) -> DataFrame:
     """Least distance per point, ties to the lowest other id. A hash aggregate on the
     point id with a struct minimum: no sort of the candidate pairs is needed."""
@@ -336,21 +376,6 @@ def _neighbor_cells(points: DataFrame, size: float) -> DataFrame:
     )
 
 
-def pairs_within(points: DataFrame, radius: float, id_col: str = "id") -> DataFrame:
-    """Ordered pairs of different points at planar distance <= ``radius``:
-    ``id, other_id, distance_m``. ``points`` has ``id, easting, northing``."""
-    pts = points.where(F.col("easting").isNotNull() & F.col("northing").isNotNull()).select(
-        F.col(id_col).alias("id"), F.col("easting").alias("x"), F.col("northing").alias("y")
-    )
-    probe = pts.withColumns({"cx": _cell(F.col("x"), radius), "cy": _cell(F.col("y"), radius)})
-    build = _neighbor_cells(pts, radius).select(
-        F.col("id").alias("other_id"), F.col("x").alias("ox"), F.col("y").alias("oy"), "cx", "cy"
-    )
-    pairs = probe.join(build, ["cx", "cy"], "inner").where(F.col("id") != F.col("other_id"))
-    d = planar_distance(F.col("x"), F.col("y"), F.col("ox"), F.col("oy"))
-    return pairs.select("id", "other_id", d.alias("distance_m")).where(F.col("distance_m") <= radius)
-
-
 def point_positions(points: DataFrame, id_col: str = "id") -> DataFrame:
     """Distinct positions of a projected point layer: ``x, y, points, first_id``, with
     how many points share the position and the lowest id among them.
@@ -392,7 +417,7 @@ def neighbors_within(points: DataFrame, radius: float, id_col: str = "id") -> Da
 
 
 def nearest_other_point(
-    points: DataFrame, id_col: str = "id", start_cell: float = NEAREST_START_CELL, growth: float = 4.0
+    points: DataFrame, id_col: str = "id", start_cell: float | None = None, growth: float = 4.0
 ) -> DataFrame:
     """The closest other point of every point (ties to the lowest id):
     ``id, neighbor_id, distance_m``.
@@ -400,7 +425,8 @@ def nearest_other_point(
     Points sharing a position are each other's neighbours at distance 0: the lowest id
     of the position, or the second lowest for the lowest itself. The remaining points
     are alone at their position and search the distinct positions in 3 x 3 cell blocks
-    of growing size, the candidate of a position being its lowest id. A nearest
+    of growing size, the candidate of a position being its lowest id. Cells start at the
+    positions' average spacing unless ``start_cell`` is given. A nearest
     candidate at distance no more than the cell size is final, because any closer
     position must lie in the block. Unsettled points go to the next round with cells
     ``growth`` times larger; once one cell spans the whole extent every remaining point
@@ -415,9 +441,10 @@ def nearest_other_point(
     ext = pos.agg(
         (F.max("x") - F.min("x")).alias("w"),
         (F.max("y") - F.min("y")).alias("h"),
-        F.sum("points").alias("n"),
+        F.count(F.lit(1)).alias("n"),
+        F.sum("points").alias("points"),
     ).first()
-    if ext is None or not ext["n"] or ext["n"] < 2:
+    if (ext["points"] or 0) < 2:
         return empty
 
     shared = pos.where(F.col("points") >= 2).select("x", "y", "first_id")
@@ -437,7 +464,7 @@ def nearest_other_point(
     )
 
     span = max(float(ext["w"] or 0.0), float(ext["h"] or 0.0), 1.0)
-    size = start_cell
+    size = start_cell or _spacing(ext)
     pending = pos.where(F.col("points") == 1).select(F.col("first_id").alias("id"), "x", "y")
     settled = [coincident]
     while pending.limit(1).count() > 0:

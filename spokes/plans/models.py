@@ -19,7 +19,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.evaluation import BinaryClassificationEvaluator, RegressionEvaluator
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import FeatureHasher, OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,6 +34,8 @@ DEFAULT_CLUSTERS = 8
 HOLDOUT_SHARE = 0.2
 SEED = 17
 FORECAST_HOURS = 7 * 24
+#: Few enough, with the other features, for the regression to be solved exactly.
+STATION_FEATURES = 1 << 11
 
 METRICS_SCHEMA = "model string, split string, rows bigint, metric string, value double"
 
@@ -86,7 +88,9 @@ def _trip_features(clean: DataFrame) -> DataFrame:
 
 
 def _encoders(cats: list[str]) -> list:
-    stages = []
+    """Stages that encode the start station and the categories ``cats``. Stations are hashed,
+    as a list of them would grow with the data; the categories have a few values each."""
+    stages = [FeatureHasher(inputCols=["station"], outputCol="station_vec", numFeatures=STATION_FEATURES)]
     for c in cats:
         stages.append(StringIndexer(inputCol=c, outputCol=f"{c}_idx", handleInvalid="keep"))
         stages.append(OneHotEncoder(inputCol=f"{c}_idx", outputCol=f"{c}_vec", handleInvalid="keep"))
@@ -106,12 +110,12 @@ def user_type_model(clean: DataFrame, folder: str) -> tuple[DataFrame, DataFrame
     # (spilling to disk) instead of re-deriving the cleaned trips on every pass.
     labelled = labelled.persist(StorageLevel.MEMORY_AND_DISK)
     train, test = _holdout(labelled)
-    cats = ["station", "gender_key", "season"]
+    cats = ["gender_key", "season"]
     numeric = ["hour", "weekend", "month", "log_seconds", "round_trip", "age", "age_missing"]
     pipeline = Pipeline(
         stages=_encoders(cats)
         + [
-            VectorAssembler(inputCols=numeric + [f"{c}_vec" for c in cats], outputCol="features"),
+            VectorAssembler(inputCols=numeric + [f"{c}_vec" for c in ["station", *cats]], outputCol="features"),
             LogisticRegression(maxIter=25, regParam=0.01, elasticNetParam=0.0, featuresCol="features", labelCol="label"),
         ]
     )
@@ -154,12 +158,12 @@ def duration_model(clean: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]
     )
     feats = feats.persist(StorageLevel.MEMORY_AND_DISK)
     train, test = _holdout(feats)
-    cats = ["station", "gender_key", "season", "user_key"]
+    cats = ["gender_key", "season", "user_key"]
     numeric = ["hour", "weekend", "month", "round_trip", "age", "age_missing"]
     pipeline = Pipeline(
         stages=_encoders(cats)
         + [
-            VectorAssembler(inputCols=numeric + [f"{c}_vec" for c in cats], outputCol="features"),
+            VectorAssembler(inputCols=numeric + [f"{c}_vec" for c in ["station", *cats]], outputCol="features"),
             LinearRegression(maxIter=25, regParam=0.01, featuresCol="features", labelCol="log_seconds"),
         ]
     )

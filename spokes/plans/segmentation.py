@@ -315,7 +315,7 @@ def busiest_start_stations(clean: DataFrame, stations: DataFrame, k: int = 10) -
     per_station = clean.groupBy(
         start_year("start_time").alias("year"), F.col("start_station_id").alias("id")
     ).agg(
-        F.count("trip_id").alias("total_trips"),
+        F.count(F.lit(1)).alias("total_trips"),
         F.count_if(F.col("user_type") == "Subscriber").alias("subscribers"),
         F.count_if(F.col("user_type") == "Customer").alias("customers"),
     )

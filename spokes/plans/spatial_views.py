@@ -22,7 +22,7 @@ from spokes.operators.spatial import (
     intersects_join,
     line_segments,
     nearest_other_point,
-    nearest_per_point,
+    nearest_line_join,
     neighbors_within,
     segment_length,
     project_line_vertices,
@@ -140,17 +140,15 @@ def _station_positions(stations: DataFrame) -> DataFrame:
     return proj.withColumn("_pos", F.struct("easting", "northing"))
 
 
-def _lanes_near_positions(located: DataFrame, lanes: DataFrame, radius: float) -> DataFrame:
-    """``_pos, lane_id, distance_m`` over the distinct station positions: stations that
-    share a position are measured once, so a crowded position is one probe row."""
-    positions = located.select("_pos", "easting", "northing").distinct()
-    return within_distance_join(positions, line_segments(lanes), radius, point_id="_pos")
+def _distinct_positions(located: DataFrame) -> DataFrame:
+    """Stations that share a position are measured once: a crowded position is one probe row."""
+    return located.select("_pos", "easting", "northing").distinct()
 
 
 def lanes_near_stations(stations: DataFrame, lanes: DataFrame, radius: float = LANE_RADIUS_M) -> DataFrame:
     """``id, lane_id, distance_m``: every station and lane within ``radius`` metres."""
     located = _station_positions(stations)
-    pairs = _lanes_near_positions(located, lanes, radius)
+    pairs = within_distance_join(_distinct_positions(located), line_segments(lanes), radius, point_id="_pos")
     return located.select("id", "_pos").join(pairs, "_pos").select("id", "lane_id", "distance_m")
 
 
@@ -158,7 +156,7 @@ def nearest_lanes(stations: DataFrame, lanes: DataFrame, radius: float = LANE_RA
     """``id, lane_id, distance_m``: the nearest lane of each station within the radius,
     ties to the lowest lane id. The nearest lane is found once per position."""
     located = _station_positions(stations)
-    best = nearest_per_point(_lanes_near_positions(located, lanes, radius), "_pos", "lane_id", "distance_m")
+    best = nearest_line_join(_distinct_positions(located), line_segments(lanes), radius, point_id="_pos")
     return located.select("id", "_pos").join(best, "_pos").select("id", "lane_id", "distance_m")
 
 
@@ -279,9 +277,8 @@ def station_pairs(stations: DataFrame, zips: DataFrame, slice_size: int = PAIR_S
     label = (
         F.when(d == F.col("max_meters_per_zip"), F.lit("Maximum"))
         .when(d == F.col("min_meters_per_zip"), F.lit("Minimum"))
-        .when(d >= F.col("avg_meters_per_zip"), F.lit("Greater Than Average"))
-        .when(d <= F.col("avg_meters_per_zip"), F.lit("Less Than Average"))
-        .otherwise(F.lit("n/a"))
+        .when(d < F.col("avg_meters_per_zip"), F.lit("Less Than Average"))
+        .otherwise(F.lit("Greater Than Average"))
     )
     # One statistics row per zip value: bounded by the zip layer, broadcast to the pairs.
     joined = pairs.withColumn("rank", rank.cast("int")).join(F.broadcast(stats), "zip")

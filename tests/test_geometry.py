@@ -11,7 +11,7 @@ from spokes.functions.geometry import (
     polygon_contains,
     with_utm,
 )
-from spokes.operators.spatial import contains_join, intersects_join, pairs_within, nearest_other_point
+from spokes.operators.spatial import contains_join, intersects_join, nearest_line_join, nearest_other_point, neighbors_within
 
 
 def test_utm_reference_points(spark):
@@ -95,16 +95,15 @@ def _projected(spark, root):
     return project_points(spark.read.parquet(f"{root}/stations.parquet"))
 
 
-def test_pairs_within_match_brute_force(spark, sf001):
+def test_neighbours_within_match_brute_force(spark, sf001):
     proj = _projected(spark, sf001).where(F.col("easting").isNotNull())
     pts = proj.collect()
     xy = np.array([[r.easting, r.northing] for r in pts])
     ids = np.array([r.id for r in pts])
     d = np.hypot(xy[:, None, 0] - xy[None, :, 0], xy[:, None, 1] - xy[None, :, 1])
     for radius in (500.0, 2500.0):
-        want = {(int(ids[i]), int(ids[j])) for i, j in zip(*np.nonzero(d <= radius)) if ids[i] != ids[j]}
-        got = {(r.id, r.other_id) for r in pairs_within(proj, radius).collect()}
-        assert got == want
+        want = {int(i): int(n) - 1 for i, n in zip(ids, (d <= radius).sum(axis=1))}
+        assert {r.id: r.neighbors for r in neighbors_within(proj, radius).collect()} == want
 
 
 def test_nearest_neighbour_matches_brute_force(spark, sf001):
@@ -123,8 +122,6 @@ def test_nearest_neighbour_matches_brute_force(spark, sf001):
 
 
 def test_searches_with_a_crowded_position_match_brute_force(spark):
-    from spokes.operators.spatial import neighbors_within
-
     # Made-up points in metres: a third of them share one position, a few others share
     # another, the rest are spread out (some within reach of the crowd).
     rng = np.random.default_rng(7)
@@ -145,3 +142,17 @@ def test_searches_with_a_crowded_position_match_brute_force(spark):
         assert got[int(pid)] == (min(int(ids[j]) for j in np.nonzero(d[i] == best)[0]), pytest.approx(best, abs=1e-9))
     counts = {r.id: r.neighbors for r in neighbors_within(proj, 500.0).collect()}
     assert counts == {int(pid): int((d[i] <= 500.0).sum()) for i, pid in enumerate(ids)}
+
+
+def test_nearest_line_matches_brute_force_in_a_dense_cluster(spark):
+    # Made-up lines of no length: most in a small cluster, some far apart, two at one place.
+    rng = np.random.default_rng(3)
+    at = np.concatenate([rng.uniform(0, 40, (300, 2)), rng.uniform(-4000, 4000, (40, 2)), [[5000.0, 0.0], [5000.0, 0.0]]])
+    lines = spark.createDataFrame([(i, x, y, x, y) for i, (x, y) in enumerate(at.tolist())], "lane_id int, x1 double, y1 double, x2 double, y2 double")
+    xy = np.concatenate([rng.uniform(-20, 60, (60, 2)), rng.uniform(-5000, 5000, (60, 2)), [[5100.0, 0.0]]])
+    points = spark.createDataFrame([(i, x, y) for i, (x, y) in enumerate(xy.tolist())], "id int, easting double, northing double")
+    d = np.hypot(xy[:, None, 0] - at[None, :, 0], xy[:, None, 1] - at[None, :, 1])
+    want = {i: int(row.argmin()) for i, row in enumerate(d) if row.min() <= 1000.0}
+    assert 60 < len(want) < len(xy)
+    assert {r.id: r.lane_id for r in nearest_line_join(points, lines, 1000.0).collect()} == want
+    assert nearest_line_join(points, lines.limit(0), 1000.0).isEmpty()
