@@ -104,7 +104,7 @@ def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
 def document_personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Personal data in each document by kind and position, with a digest of the known forms."""
     documents = read_table(spark, sf_dir, "documents")
-    found = personal_data.find_personal_data(documents, personal_data.fit_shapes(documents))
+    found = personal_data.find_personal_data(documents, *personal_data.fit_shapes(documents))
     known = F.filter("personal", lambda s: s["known"])
     number = lambda k: F.size(F.filter(known, lambda s: s["kind"] == k)).cast("long")
     return found.select(

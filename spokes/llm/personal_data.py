@@ -3,9 +3,10 @@
 E-mail addresses, IP addresses, payment cards and phone numbers in their usual form are found by
 pattern. The same number often stands elsewhere in the document in another form, without its
 plus sign or spaced differently. All number-like tokens of a document therefore form a
-conditional random field: each has a potential from its shape, learned from a sample of the
-corpus, neighbours in the text are weakly tied, and tokens with the same digits, however far
-apart, are strongly tied ("skip" edges). Loopy message passing carries the known labels along.
+conditional random field: each has a potential from its shape, learned from the whole corpus,
+neighbours in the text are weakly tied, and tokens with the same digits, however far apart, are
+strongly tied ("skip" edges), the more so the rarer the label is for the token's shape. Loopy
+message passing carries the known labels along.
 """
 
 from __future__ import annotations
@@ -24,12 +25,11 @@ from spokes.llm.batches import slices, text_buffer
 KINDS = ("email", "ip", "card", "phone")
 #: Labels of the field: none, then the kinds of numbers.
 LABELS = ("none", "ip", "card", "phone")
-#: About so many documents are read to learn the shapes of personal numbers.
-SAMPLE_DOCUMENTS = 20_000
 #: Chance of a label that adds a span.
 CERTAIN = 0.9
 ROUNDS = 10
-#: How much likelier two tokens are to share a label than not: same digits, and neighbours.
+#: How much likelier two tokens are to share a label than not: same digits (before any are
+#: counted), and neighbours.
 SAME_DIGITS, NEIGHBOURS = 500.0, 1.1
 
 _LOCAL = frozenset("abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789._%+-")
@@ -95,26 +95,46 @@ def _shape(token: str) -> int:
     return digits * 8 + ("." in token) * 4 + ("-" in token) * 2 + (" " in token)
 
 
+def _partners(text: str, tokens: list[tuple[int, int, int]]) -> list[int]:
+    """For each token the first known one with the same digits, or else the first with them."""
+    # The last digits tell a number with and without its country code alike.
+    digits = [text[a:b].translate(_DIGITS)[-9:] for a, b, _ in tokens]
+    first: dict[str, int] = {}
+    for i in sorted(range(len(tokens)), key=lambda i: tokens[i][2] < 0):
+        first.setdefault(digits[i], i)
+    return [first[d] for d in digits]
+
+
 def _counted_shapes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Tokens by shape and label, and how many known ones agree or not with a known partner.
+    An open number has the label of its partner."""
+    counts: dict[tuple[int, int], list[int]] = {}
     for batch in batches:
-        shapes, labels = [], []
         for text in batch.column("text").to_pylist():
-            for a, b, label in _tokens(text, known_spans(text)):
-                shapes.append(_shape(text[a:b]))
-                labels.append(max(label, 0))
-        yield pa.RecordBatch.from_arrays([pa.array(shapes, pa.int32()), pa.array(labels, pa.int32())], ["shape", "label"])
-
-
-def fit_shapes(docs: DataFrame, sample: int = SAMPLE_DOCUMENTS) -> np.ndarray:
-    """How likely each label is for each shape of number, from about ``sample`` documents
-    that a hash of their id picks. Unseen shapes are most likely no personal data."""
-    n = docs.count()
-    picked = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < min(1.0, sample / max(n, 1)) * (1 << 20))
-    texts = picked.select(F.col("text").cast("string").alias("text")).where(F.col("text").rlike("[0-9]"))
+            tokens = _tokens(text, known_spans(text))
+            for i, ((a, b, label), partner) in enumerate(zip(tokens, _partners(text, tokens))):
+                other = tokens[partner][2]
+                count = counts.setdefault((_shape(text[a:b]), max(label if label > 0 else other, 0)), [0, 0, 0])
+                count[0] += 1
+                if label > 0 and partner != i:
+                    count[1 if label == other else 2] += 1
+    rows = [(*key, *count) for key, count in counts.items()]
+    names = ["shape", "label", "n", "alike", "unlike"]
+    yield pa.RecordBatch.from_pydict({name: pa.array([r[k] for r in rows], pa.int64()) for k, name in enumerate(names)})
+
+
+def fit_shapes(docs: DataFrame) -> tuple[np.ndarray, float]:
+    """How likely each label is for each shape of number, and how much likelier numbers with
+    the same digits are to share a label than not, from all documents. Unseen shapes are most
+    likely no personal data."""
+    texts = docs.select(F.col("text").cast("string").alias("text")).where(F.col("text").rlike("[0-9]"))
+    found = texts.mapInArrow(_counted_shapes, "shape long, label long, n long, alike long, unlike long")
     counts = np.tile([8.0, 0.5, 0.5, 0.5], (20 * 8, 1))
-    for row in texts.mapInArrow(_counted_shapes, "shape int, label int").groupBy("shape", "label").count().collect():
-        counts[row["shape"], row["label"]] += row["count"]
-    return counts / counts.sum(axis=1, keepdims=True)
+    alike, unlike = SAME_DIGITS, 1.0
+    for row in found.groupBy("shape", "label").agg(*[F.sum(c).alias(c) for c in ("n", "alike", "unlike")]).collect():
+        counts[row["shape"], row["label"]] += row["n"]
+        alike, unlike = alike + row["alike"], unlike + row["unlike"]
+    return counts / counts.sum(axis=1, keepdims=True), alike / unlike
 
 
 def label_tokens(local: np.ndarray, edges: np.ndarray, ties: np.ndarray) -> np.ndarray:
@@ -144,28 +164,26 @@ def label_tokens(local: np.ndarray, edges: np.ndarray, ties: np.ndarray) -> np.n
     return beliefs
 
 
-def further_spans(text: str, known: list[Span], shapes: np.ndarray) -> list[Span]:
+def further_spans(text: str, known: list[Span], shapes: np.ndarray, same_digits: float = SAME_DIGITS) -> list[Span]:
     """Tokens that the document's other tokens show to be personal data."""
     tokens = _tokens(text, known)
     if not any(label < 0 for _, _, label in tokens) or not any(label > 0 for _, _, label in tokens):
         return []
     local = np.array([np.eye(len(LABELS))[label] if label > 0 else shapes[_shape(text[a:b])] for a, b, label in tokens])
     edges, ties = [*pairwise(range(len(tokens)))], [NEIGHBOURS] * (len(tokens) - 1)
-    last: dict[str, int] = {}
-    for i, (a, b, _) in enumerate(tokens):
-        # The last digits tell a number with and without its country code alike.
-        digits = text[a:b].translate(_DIGITS)[-9:]
-        if digits in last:
-            edges.append((last[digits], i))
-            ties.append(SAME_DIGITS)
-        last[digits] = i
+    for i, partner in enumerate(_partners(text, tokens)):
+        if partner != i:
+            edges.append((partner, i))
+            # Most numbers of a shape may be harmless; the same digits as a known one outweigh that.
+            chance = local[i, tokens[partner][2]] if tokens[i][2] < 0 < tokens[partner][2] else 0.5
+            ties.append(same_digits * max(1.0, (1 - chance) / chance))
     chances = label_tokens(local, np.array(edges).reshape(-1, 2), np.array(ties))
     return [
         (int(own[1:].argmax()) + 1, a, b) for (a, b, label), own in zip(tokens, chances) if label < 0 and own[1:].max() >= CERTAIN
     ]
 
 
-def _finder(shapes: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _finder(shapes: np.ndarray, same_digits: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     span = pa.struct([("kind", pa.int32()), ("start", pa.int32()), ("end", pa.int32()), ("known", pa.bool_())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -177,7 +195,7 @@ def _finder(shapes: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator
             for i in np.flatnonzero(marks[offsets[1:]] > marks[offsets[:-1]]).tolist():
                 text = texts[i].as_py()
                 known = known_spans(text)
-                new = further_spans(text, known, shapes)
+                new = further_spans(text, known, shapes, same_digits)
                 found = sorted([(*s, True) for s in known] + [(*s, False) for s in new])
                 rows[i] = [dict(zip(("kind", "start", "end", "known"), s)) for s in found]
             yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(rows, pa.list_(span))], ["doc_id", "personal"])
@@ -185,7 +203,7 @@ def _finder(shapes: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator
     return run
 
 
-def find_personal_data(docs: DataFrame, shapes: np.ndarray) -> DataFrame:
+def find_personal_data(docs: DataFrame, shapes: np.ndarray, same_digits: float = SAME_DIGITS) -> DataFrame:
     """``doc_id, personal`` for each row of ``doc_id, text``; other columns are ignored.
 
     ``personal`` lists the spans by kind (a place in KINDS) and start, in characters, end
@@ -193,4 +211,4 @@ def find_personal_data(docs: DataFrame, shapes: np.ndarray) -> DataFrame:
     Null and empty texts have none.
     """
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    return rows.mapInArrow(_finder(shapes), "doc_id long, personal array<struct<kind:int,start:int,end:int,known:boolean>>")
+    return rows.mapInArrow(_finder(shapes, same_digits), "doc_id long, personal array<struct<kind:int,start:int,end:int,known:boolean>>")
