@@ -2,10 +2,11 @@
 
 Assignments to password-like names, access key ids and long hexadecimal strings are found by
 pattern. Every other long run of letters and digits is put through a battery of tests for the
-encoding its characters suggest (hexadecimal, base 32 or base 64): a chi-squared test that its
-characters are spread evenly over the alphabet, a test of its runs of character kinds, and one
-of the serial correlation of neighbouring characters. Written words fail them. The combined
-test gives each run a p-value under "this is writing"; those of one text are then judged
+encoding its characters suggest (hexadecimal, base 32, base 36 or base 64): a chi-squared test
+that its characters are spread evenly over the alphabet, a test of its runs of character kinds,
+and one of the serial correlation of neighbouring characters. Where letters have one case only,
+which leaves fewer kinds, the share of frequent letters counts too. Written words fail them. The
+combined test gives each run a p-value under "this is writing"; those of one text are then judged
 together by a Benjamini-Hochberg rule that weighs longer runs more, as they carry more evidence.
 
 Everything is a Column expression over one scan, without shuffles.
@@ -26,10 +27,17 @@ HEX = r"[0-9a-f]{24,}"
 #: Runs that the randomness tests look at.
 RUN = r"[A-Za-z0-9+/_-]{20,}"
 FALSE_DISCOVERIES = 0.001
-#: How often neighbouring characters of writing differ in kind (small, capital, digit).
-WRITTEN_CHANGES = 0.15
-#: Chance that two characters of written text are equal.
-WRITTEN_REPEATS = 0.065
+#: Encodings by the first pattern that fits: size of the alphabet, how often neighbouring
+#: characters of writing in it differ in kind (small, capital, digit), and the chance that two
+#: characters of such writing are equal.
+ENCODINGS = (
+    (r"^[0-9a-fA-F]+$", 16, 0.16, 0.18),
+    (r"^([A-Z2-7]+|[a-z2-7]+)$", 32, 0.08, 0.067),
+    (r"^([A-Z0-9]+|[a-z0-9]+)$", 36, 0.1, 0.067),
+    (r"", 64, 0.15, 0.065),
+)
+#: Letters that are frequent in European languages, and their share of the letters of writing.
+FREQUENT, WRITTEN_FREQUENT = "aeinorstAEINORST", 0.63
 REDACTED = "[secret]"
 
 _SPAN = "array<struct<start:int,kind:int,end:int,value:string>>"
@@ -69,26 +77,40 @@ def _serial(codes: Column) -> Column:
     )
 
 
+def _encoding(run: Column) -> Column:
+    """The encoding that a run's characters suggest, with the rates of writing in it."""
+    found = F.lit(None)
+    for pattern, *rates in reversed(ENCODINGS):
+        names = ("size", "changes", "repeats")
+        rate = F.struct(*[F.lit(float(x)).alias(name) for x, name in zip(rates, names)])
+        found = F.when(run.rlike(pattern), rate).otherwise(found) if pattern else rate
+    return found
+
+
 def _evidence(run: Column) -> Column:
     """``p`` that writing looks as random as the run, or 1 if it fails as a random string."""
     n = F.length(run).cast("double")
-    size = F.when(run.rlike("^[0-9a-fA-F]+$"), 16.0).when(run.rlike("^[A-Z2-7]+$"), 32.0).otherwise(64.0)
     count = lambda c: (F.length(run) - F.length(F.replace(run, c))).cast("double")
     kinds = F.regexp_replace(F.regexp_replace(F.regexp_replace(run, "[a-z]+", "a"), "[A-Z]+", "b"), "[0-9]+", "c")
-    changes = F.length(kinds) - 1 - (n - 1) * WRITTEN_CHANGES
-    mixed = changes / F.sqrt((n - 1) * WRITTEN_CHANGES * (1 - WRITTEN_CHANGES))
+    letters = F.length(F.translate(run, "0123456789", "")).cast("double")
+    rare = F.length(F.translate(run, "0123456789" + FREQUENT, ""))
+    unusual = (rare - letters * (1 - WRITTEN_FREQUENT)) / F.sqrt(letters * WRITTEN_FREQUENT * (1 - WRITTEN_FREQUENT))
 
     def judge(characters: Column) -> Column:
         squares = F.aggregate(F.array_distinct(characters), F.lit(0.0), lambda a, c: a + count(c) * count(c))
         serial = let(F.transform(characters, lambda c: F.ascii(c).cast("double")), _serial)
-        return let(F.struct(squares.alias("squares"), serial.alias("serial")), weigh)
+        return let(F.struct(squares.alias("squares"), serial.alias("serial"), _encoding(run).alias("written")), weigh)
 
     def weigh(found: Column) -> Column:
+        size, often, equal = (found["written"][name] for name in ("size", "changes", "repeats"))
+        mixed = (F.length(kinds) - 1 - (n - 1) * often) / F.sqrt((n - 1) * often * (1 - often))
         uneven = (size * found["squares"] / n - n - (size - 1)) / F.sqrt(2 * (size - 1))
         repeats = (found["squares"] - n) / (n * (n - 1))
-        varied = (WRITTEN_REPEATS - repeats) * F.sqrt(n * (n - 1) / 2 / WRITTEN_REPEATS)
+        varied = (equal - repeats) * F.sqrt(n * (n - 1) / 2 / equal)
         even = (uneven < 4) & (F.abs(found["serial"]) < 4)
-        return F.when(even, _above((varied + mixed) / F.sqrt(F.lit(2.0)))).otherwise(1.0)
+        one_case = size.isin(32.0, 36.0)
+        z = F.when(one_case, (varied + mixed + unusual) / F.sqrt(F.lit(3.0))).otherwise((varied + mixed) / F.sqrt(F.lit(2.0)))
+        return F.when(even, _above(z)).otherwise(1.0)
 
     return F.when(run.rlike("[0-9]") & run.rlike("[A-Za-z]"), let(F.split(run, "(?!^)"), judge)).otherwise(1.0)
 
