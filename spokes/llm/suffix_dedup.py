@@ -137,7 +137,15 @@ def stretches(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nda
     if n <= LENGTH - MINIMIZER:
         return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint64)
     at = np.arange(n)
-    keys = mix(PrefixHashes(data).of(at, at + MINIMIZER))
+    keys = mix(PrefixHashes(data).of(at, at + MINIMIZER)) >> np.uint64(1)
+    # Strings that repeat within themselves, as in rulers and padding, come last: only windows
+    # made of nothing else belong to them, so those with other text around don't all meet there.
+    half = MINIMIZER // 2
+    same = data[half:] == data[:-half]
+    monotone = same[:n].copy()
+    for k in range(1, half):
+        monotone &= same[k : k + n]
+    keys[monotone] |= np.uint64(1 << 63)
     bits = np.uint64(max(int(n).bit_length(), 1))
     least = keys >> bits << bits | at.astype(np.uint64)
     span, reach = LENGTH - MINIMIZER + 1, 1
@@ -156,7 +164,15 @@ def stretches(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nda
     cut = (np.diff(chosen[windows]) != 0) | (np.diff(text) != 0)
     first = windows[np.append(True, cut)] if len(windows) else windows
     last = windows[np.append(cut, True)] if len(windows) else windows
-    return first, last, keys[chosen[first]]
+    # A minimizer that follows itself keeps its windows together, up to a whole span of them.
+    owner, text = keys[chosen[first]], np.searchsorted(offsets, first, "right")
+    fresh = (np.diff(owner) != 0) | (np.diff(text) != 0)
+    head, tail = (np.append(True, fresh), np.append(fresh, True)) if len(first) else (first > 0, first > 0)
+    first, last, owner = first[head], last[tail], owner[head]
+    parts = (last - first) // span + 1
+    inside = np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts)
+    first, last, owner = np.repeat(first, parts) + inside * span, np.repeat(last, parts), np.repeat(owner, parts)
+    return first, np.minimum(last, first + span - 1), owner
 
 
 _CODEC = pa.Codec("zstd", compression_level=3)
@@ -176,7 +192,8 @@ def _unpack(data: list[bytes], count: list[int], kind: type) -> np.ndarray:
 
 def _dealer(buckets: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Deals the stretches of documents to buckets. Of stretches that several documents of a
-    slice share, only the smallest document's has its text; the others are known to go."""
+    slice share, only the smallest document's goes to their bucket; the others are known to go
+    and travel to any one bucket, so a string that most documents have doesn't fill its own."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "text", SLICE_BYTES):
@@ -189,6 +206,7 @@ def _dealer(buckets: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Re
             docs, sizes = part.column("doc_id").to_numpy()[text], last - first + LENGTH
             late = _in_earlier(data, PrefixHashes(data), first, sizes, docs)
             bucket = (mix(keys) % np.uint64(buckets)).astype(np.int64)
+            bucket[late] = int(mix(docs[:1])[0] % np.uint64(buckets))
             order = np.argsort(bucket, kind="stable")
             edges = np.flatnonzero(np.append(True, np.diff(bucket[order]) != 0))
             rows = []
