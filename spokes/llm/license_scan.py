@@ -2,7 +2,8 @@
 
 A notice with up to k edits still has one of its k + 1 parts as it is. Plain searches for the
 parts therefore find every candidate place, and only there does a bounded-error regular
-expression check the whole notice and count its edits.
+expression check the whole notice and count its edits. The words that tell licences apart, their
+names and versions, must stand there without any.
 """
 
 from __future__ import annotations
@@ -27,6 +28,8 @@ FURTHER = {
     "redistribution and use in source and binary forms": "bsd",
     "permission is hereby granted free of charge": "mit",
 }
+#: Words of the notices that tell licences apart.
+DECIDING = frozenset(b"mit apache 2 cc by nc gnu general lesser mozilla".split())
 #: One edit is allowed for so many characters of a notice.
 CHARACTERS_PER_EDIT = 10
 
@@ -54,6 +57,12 @@ class Notice:
         pattern = regex.compile(rb"(?b)(?<= )(?:" + regex.escape(words, literal_spaces=True) + rb"){e<=%d}(?= )" % edits)
         return Notice(words, label, edits, parts, pattern)
 
+    def decided(self, found: bytes) -> bool:
+        """Whether a match has the notice's deciding words, and no other version."""
+        own = [w for w in self.words.split() if w in DECIDING]
+        version = any(w.isdigit() for w in own)
+        return [w for w in found.split() if w in own or (version and w[:1].isdigit())] == own
+
 
 NOTICES = tuple(Notice.of(p, label) for p, label in [*EXACT.items(), *FURTHER.items()])
 
@@ -72,7 +81,8 @@ def find_notice(text: bytes, notice: Notice) -> list[tuple[int, int]]:
     done = 0
     for near in sorted({at - offset for offset, part in notice.parts for at in _everywhere(text, part)}):
         low, high = max(near - notice.edits - 1, done), near + len(notice.words) + notice.edits + 1
-        if (m := notice.pattern.search(text, max(low, 0), min(high, len(text)))) is not None:
+        m = notice.pattern.search(text, max(low, 0), min(high, len(text)))
+        if m is not None and notice.decided(m[0]):
             found[m.start()] = sum(m.fuzzy_counts)
             done = m.end() - 1
     return sorted(found.items())
