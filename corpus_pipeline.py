@@ -21,9 +21,10 @@ def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops documents without text, letters or any n-gram of a known language."""
+    """Drops documents without text or letters, and those whose n-grams no known language has.
+    Texts too short to have n-grams stay."""
     found = language_id.predict(docs, jobs.fit_language_filters(docs))
-    return _without(docs, found.where((F.col("lang_pred") == "und") | (F.col("score") == 0)))
+    return _without(docs, found.where((F.col("lang_pred") == "und") | ((F.col("score") == 0) & (F.col("n_grams") > 0))))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

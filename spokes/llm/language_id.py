@@ -137,20 +137,22 @@ def _predictor(model: LanguageFilters) -> Callable[[Iterator[pa.RecordBatch]], I
                     part.column("doc_id"),
                     pa.array(names[np.where(known, best, len(model.languages))].tolist(), pa.string()),
                     pa.array(np.where(known, rates[np.arange(n), best], 0.0)),
+                    pa.array(total.astype(np.int64)),
                 ],
-                ["doc_id", "lang_pred", "score"],
+                ["doc_id", "lang_pred", "score", "n_grams"],
             )
 
     return run
 
 
 def predict(docs: DataFrame, model: LanguageFilters) -> DataFrame:
-    """``doc_id, lang_pred, score`` for each row of ``doc_id, text``; other columns are ignored.
+    """``doc_id, lang_pred, score, n_grams`` for each row of ``doc_id, text``; other columns are ignored.
 
     ``score`` is the part of the text's n-grams that the language is known to use, less what
     its filter reports by chance. A text that is null, empty or without letters is ``und``
     with score 0. Where no language has an n-gram of the text (it is very short, say) the most
-    frequent language stands, with score 0; ties go to the more frequent language.
+    frequent language stands, with score 0; ties go to the more frequent language. ``n_grams``
+    counts the n-grams that were looked up: without any, the text is too short to judge.
     """
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    return rows.mapInArrow(_predictor(model), "doc_id long, lang_pred string, score double")
+    return rows.mapInArrow(_predictor(model), "doc_id long, lang_pred string, score double, n_grams long")
