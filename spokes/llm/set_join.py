@@ -8,7 +8,7 @@ partition of the shingle universe:
   band differ in at most ``H`` shingles, so when the universe is hashed into more than ``H``
   segments, both sets agree on some segment. Where sets are small, fewer segments are taken
   and matched with up to one shingle deleted, which counts double in the pigeonhole;
-  ``allocate`` picks the cheaper of the two for each band.
+  ``allocate`` picks one of the two for each band by the size of its sets.
 - A segment shared by very many sets (a passage quoted all over the corpus) is skipped for
   every set whose other segments still outnumber ``H``. Sets that can't spare it are matched by
   their rarest shingles instead, of which similar sets always share one.
@@ -114,9 +114,9 @@ def allocate(largest: int) -> tuple[int, int, int]:
 
     Such a pair differs in at most ``needed - 1`` shingles. ``weight`` is 1 where a segment
     must agree as it is, 2 where one shingle may be missing on either side; the weights of
-    the segments that a set fills have to reach ``needed``. The cheaper plan wins: one
-    signature for each segment against one more for each shingle, at segments large enough
-    that few are empty.
+    the segments that a set fills have to reach ``needed``. Bands of sets of 64
+    shingles or more match exact segments, with one signature each; smaller ones take larger
+    segments, so that few are empty, at one more signature for each shingle.
     """
     needed = 2 * largest // 7 + 1
     exact = needed + needed // 4 + 1
