@@ -214,6 +214,30 @@ def segments_intersect(ax, ay, bx, by, cx, cy, dx, dy) -> Column:
     )
 
 
+def ring_area(ring: Column) -> Column:
+    """Signed planar area of a closed ring, positive when it runs anticlockwise. Measured
+    from the ring's first vertex, so that far-off coordinates cost no precision."""
+    x0, y0 = ring[0]["x"], ring[0]["y"]
+    twice = F.aggregate(
+        _ring_edges(ring),
+        F.lit(0.0),
+        lambda acc, i: acc
+        + (ring[i]["x"] - x0) * (ring[i + 1]["y"] - y0)
+        - (ring[i + 1]["x"] - x0) * (ring[i]["y"] - y0),
+    )
+    return F.when(F.size(ring) > 3, twice / 2).otherwise(F.lit(0.0))
+
+
+def polygon_area(polygon: Column) -> Column:
+    """Planar area of a polygon: its shells less their holes, whichever way the rings run."""
+
+    def part_area(part: Column) -> Column:
+        rings = F.aggregate(part, F.lit(0.0), lambda acc, ring: acc + F.abs(ring_area(ring)))
+        return 2 * F.abs(ring_area(part[0])) - rings
+
+    return F.aggregate(polygon, F.lit(0.0), lambda acc, part: acc + part_area(part))
+
+
 def _coords(geom: Column, field: str, depth: int) -> Column:
     flat = geom
     for _ in range(depth - 1):
