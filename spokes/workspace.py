@@ -3,7 +3,8 @@
 Jobs that materialize results (merged trip tables, report outputs, stream targets and
 checkpoints) write below the shared folder that the cluster names in
 ``spark.checkpoint.dir``. Each run takes a fresh sub-folder so that concurrent or repeated
-runs never see each other's files.
+runs never see each other's files. Results stay; tables that only lead to them are kept in a
+:class:`Scratch` and go once nothing reads them.
 """
 
 from __future__ import annotations
@@ -31,6 +32,37 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return f"{shared_root(spark)}/spokes/{job}-{uuid.uuid4().hex[:12]}"
 
 
+class Scratch:
+    """Intermediate tables of one run, in a fresh folder of their own.
+
+    A table goes when ``release`` names it, and all go at the end of a ``with`` block, also
+    after a failure. Tables that a returned DataFrame still has to read are left; Hadoop's file
+    system deletes them when the session's process ends. Only the folder made here is ever
+    deleted."""
+
+    def __init__(self, spark: SparkSession, job: str):
+        self.folder = run_folder(spark, job)
+        self._path = spark._jvm.org.apache.hadoop.fs.Path
+        self._files = self._path(self.folder).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._files.mkdirs(self._path(self.folder))
+        self._files.deleteOnExit(self._path(self.folder))
+
+    def write(self, df: DataFrame, name: str) -> DataFrame:
+        """``df`` written as the table ``name`` and read back."""
+        return write_table(df, f"{self.folder}/{name}")
+
+    def release(self, *names: str) -> None:
+        """Deletes tables that nothing reads any more."""
+        for name in names:
+            self._files.delete(self._path(f"{self.folder}/{name}"), True)
+
+    def __enter__(self) -> Scratch:
+        return self
+
+    def __exit__(self, *failure) -> None:
+        self._files.delete(self._path(self.folder), True)
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Reliable checkpoint: writes ``df`` to the shared folder and returns a DataFrame
     whose plan starts from those files, so lost executors never force a recompute of
