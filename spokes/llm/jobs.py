@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokes.llm import decontaminate, language_id, license_scan, line_rules, personal_data, piece_encoding, rule_classifier, secret_scan, set_join, suffix_dedup
+from spokes.llm import decontaminate, language_id, license_scan, line_rules, personal_data, piece_encoding, rule_classifier, secret_scan, set_join, suffix_dedup, vector_codes
 from spokes.sources.tables import read_table
 
 
@@ -119,3 +119,15 @@ def documents_without_repeats(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What remains of each document without passages that earlier documents have."""
     cut = suffix_dedup.remove_repeats(read_table(spark, sf_dir, "documents"))
     return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256")
+
+
+def vector_code_table(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each vector as eight one-byte codes in hexadecimal, with its own squared error, that of
+    all vectors of its label, and a fingerprint of the codebooks."""
+    coded, books = vector_codes.compress(read_table(spark, sf_dir, "embeddings"))
+    # Errors are summed by label before they meet the vectors again.
+    by_label = coded.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error"))
+    code = F.lower(F.array_join(F.transform("codes", lambda c: F.lpad(F.hex(c), 2, "0")), ""))
+    return coded.join(by_label, F.col("label").eqNullSafe(F.col("of"))).select(
+        "vec_id", code.alias("code"), "error", "label_error", F.lit(books.digest() if books else None).alias("codebooks_sha256")
+    )
