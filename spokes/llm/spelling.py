@@ -68,7 +68,9 @@ def _counts(letters: np.ndarray) -> np.ndarray:
 
 def _packed(bytes_: np.ndarray) -> np.ndarray:
     """Rows of bytes as 64-bit integers, filled up with zeros."""
-    return np.pad(bytes_, ((0, 0), (0, -bytes_.shape[1] % 8))).view(np.uint64)
+    filled = np.zeros((len(bytes_), -(-bytes_.shape[1] // 8) * 8), np.uint8)
+    filled[:, : bytes_.shape[1]] = bytes_
+    return filled.view(np.uint64)
 
 
 def _thresholds(counts: np.ndarray) -> np.ndarray:

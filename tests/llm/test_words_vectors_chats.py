@@ -50,6 +50,11 @@ def test_spelling_variants_equal_all_pairs(spark, monkeypatch, cell_words, leaf_
     assert got == want and any(w[1] != w[0] for w in want.values())
 
 
+def test_bytes_pack_in_any_memory_order():
+    rows = np.arange(30, dtype=np.uint8).reshape(3, 10)
+    assert (spelling._packed(rows) == spelling._packed(np.asfortranarray(rows))).all()
+
+
 def test_cells_lose_no_neighbour_when_the_sample_is_tiny(spark, monkeypatch):
     monkeypatch.setattr(spelling, "SAMPLE_WORDS", 40)
     monkeypatch.setattr(spelling, "CELL_WORDS", 10)
