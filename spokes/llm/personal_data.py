@@ -12,8 +12,9 @@ message passing carries the known labels along.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Callable, Iterator
-from itertools import pairwise
+from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -63,7 +64,7 @@ def _emails(text: str) -> Iterator[tuple[int, int]]:
 def known_spans(text: str) -> list[Span]:
     """Personal data of usual form as kind (a place in KINDS), start and end, in that order."""
     found = [(0, a, b) for a, b in _emails(text)]
-    found += [(1, *m.span()) for m in _IP.finditer(text) if all(len(p.lstrip("0")) < 4 and int(p) < 256 for p in m[0].split("."))]
+    found += [(1, *m.span()) for m in _IP.finditer(text) if all(len(d := p.lstrip("0")) < 4 and int(d or 0) < 256 for p in m[0].split("."))]
     for m in _CARD.finditer(text):
         digits = m[0].translate(_DIGITS)
         if 13 <= len(digits) <= 19 and _luhn(digits):
@@ -81,10 +82,10 @@ def _tokens(text: str, known: list[Span]) -> list[tuple[int, int, int]]:
         if kind and a >= taken:
             tokens.append((a, b, kind))
         taken = max(taken, b)
-    blocked = np.array([(a, b) for a, b, _ in fixed]).reshape(-1, 2)
+    starts, reach = [a for a, _, _ in fixed], [0, *accumulate((b for _, b, _ in fixed), max)]
     for m in _NUMBER.finditer(text):
         a, b = m.span()
-        if b - a >= 7 and len(m[0].translate(_DIGITS)) >= 7 and not ((blocked[:, 0] < b) & (blocked[:, 1] > a)).any():
+        if b - a >= 7 and len(m[0].translate(_DIGITS)) >= 7 and reach[bisect_left(starts, b)] <= a:
             tokens.append((a, b, -1))
     return sorted(tokens)
 

@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 
 from spokes.llm.batches import LOWER, SPACED, PrefixHashes, Words, mix, slices, text_buffer
 from spokes.operators.graph import connected_components
-from spokes.workspace import run_folder, write_table
+from spokes.workspace import Scratch
 
 SHINGLE_WORDS = 5
 #: Part of the shingle universe (in 64ths) in which shingles of a single set are counted.
@@ -113,8 +113,9 @@ def allocate(largest: int) -> tuple[int, int, int]:
     """``segments, weight, needed`` for pairs of sets of up to ``largest`` shingles.
 
     Such a pair differs in at most ``needed - 1`` shingles. ``weight`` is 1 where a segment
-    must agree as it is, 2 where one shingle may be missing on either side; the weights of
-    the segments that a set fills have to reach ``needed``. Bands of sets of 64
+    must agree as it is, 2 where one shingle may be missing on either side (but 1 for a segment
+    that holds one shingle only); the weights of the segments that a set fills have to reach
+    ``needed``. Bands of sets of 64
     shingles or more match exact segments, with one signature each; smaller ones take larger
     segments, so that few are empty, at one more signature for each shingle.
     """
@@ -137,9 +138,10 @@ def signatures(shingles: np.ndarray, band: int) -> tuple[np.ndarray, int]:
     starts = np.flatnonzero(np.diff(at, prepend=np.uint64(segments)))
     sums = np.add.reduceat(values, starts)
     found = sums + mix(at[starts] + salt)
-    spare = weight * len(starts) - needed
+    sizes = np.diff(starts, append=len(at))
+    # A segment of one shingle is lost with it, also where one may be missing.
+    spare = int(np.minimum(sizes, weight).sum()) - needed
     if weight == 2:
-        sizes = np.diff(starts, append=len(at))
         found = np.concatenate([found, np.repeat(found, sizes) - values])
     if spare < 0:
         # Too many empty segments: the sets' least shingles, one of which similar sets share.
@@ -244,9 +246,9 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     empty table gives an empty result. Intermediate tables go below the session's
     checkpoint folder, so that a lost executor repeats its own tasks only.
     """
-    folder = run_folder(docs.sparkSession, "set-join")
+    tables = Scratch(docs.sparkSession, "set-join")
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    summaries = write_table(docs.mapInArrow(_summaries, "doc_id long, n_shingles long, set_key long"), f"{folder}/summaries")
+    summaries = tables.write(docs.mapInArrow(_summaries, "doc_id long, n_shingles long, set_key long"), "summaries")
     distinct = summaries.where("n_shingles > 0").groupBy("set_key").agg(
         F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles")
     )
@@ -259,24 +261,25 @@ def similar_groups(docs: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("lonely"))
     )
     hopeful = distinct.join(lonely, "set_key", "left").where("4 * coalesce(lonely, 0) <= n_shingles").select("doc_id")
-    sets = write_table(
-        docs.join(write_table(hopeful, f"{folder}/hopeful"), "doc_id", "left_semi").mapInArrow(_whole_sets, "doc_id long, shingles array<long>"),
-        f"{folder}/sets",
+    sets = tables.write(
+        docs.join(tables.write(hopeful, "hopeful"), "doc_id", "left_semi").mapInArrow(_whole_sets, "doc_id long, shingles array<long>"),
+        "sets",
     )
-    rows = write_table(sets.mapInArrow(_signature_rows, "signature long, doc_id long, band int, spare int"), f"{folder}/rows")
+    rows = tables.write(sets.mapInArrow(_signature_rows, "signature long, doc_id long, band int, spare int"), "rows")
     heads = rows.groupBy("signature").agg(F.count("*").alias("n"), F.min("doc_id").alias("head")).where("n > 1")
-    members = write_table(rows.join(heads, "signature"), f"{folder}/members")
-    first = write_table(
-        members.where("doc_id <> head").select(F.col("doc_id").alias("a"), F.col("head").alias("b")).distinct(), f"{folder}/first"
+    members = tables.write(rows.join(heads, "signature"), "members")
+    tables.release("rows", "hopeful")
+    first = tables.write(
+        members.where("doc_id <> head").select(F.col("doc_id").alias("a"), F.col("head").alias("b")).distinct(), "first"
     )
-    links = write_table(_links(first, sets), f"{folder}/links")
+    links = tables.write(_links(first, sets), "links")
     nodes = members.select(F.col("doc_id").alias("id")).distinct()
-    components = write_table(connected_components(nodes, links).withColumnRenamed("id", "doc_id"), f"{folder}/components")
-    needs = write_table(_needs(members), f"{folder}/needs")
+    components = tables.write(connected_components(nodes, links).withColumnRenamed("id", "doc_id"), "components")
+    needs = tables.write(_needs(members), "needs")
     tied = sets.join(needs.where("need <= 0").select("doc_id").distinct(), "doc_id", "left_semi")
-    rarest = write_table(_rarest_shingles(tied), f"{folder}/rarest")
+    rarest = tables.write(_rarest_shingles(tied), "rarest")
     across = _pairs_across(members, rarest, components, needs).join(first, ["a", "b"], "left_anti")
-    more = write_table(_links(across, sets), f"{folder}/more")
+    more = tables.write(_links(across, sets), "more")
     if not more.isEmpty():
         components = connected_components(nodes, links.union(more)).withColumnRenamed("id", "doc_id")
     groups = distinct.select("set_key", "doc_id").join(components, "doc_id", "left")
