@@ -11,7 +11,7 @@ scan; it gives exactly the result of one sequential pass per entity.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_GAP_SECONDS = 30 * 60
@@ -90,3 +90,25 @@ def previous_row_changes(
     return out.withColumn("_prev", F.coalesce("_prev_local", "_prev_chunk_last")).drop(
         "_prev_local", "_prev_chunk_last", "_day", "_row"
     )
+
+
+def ranked(rows: DataFrame, key: str, value: str, chunk: Column, out: str = "rank") -> DataFrame:
+    """Adds ``out``, the rank of each row among those of its ``key`` by ``value``, lowest first;
+    equal values share a rank and leave a gap after it.
+
+    ``chunk`` cuts the rows of a key: it must never fall as ``value`` rises. Each chunk is
+    ranked by a task of its own, and the number of rows in earlier chunks is carried by a
+    second window over one row a chunk, so a key with a large share of all rows spreads over
+    as many tasks as it has chunks. NULL keys form a group, as in a plain window."""
+    base = rows.withColumn("_chunk", chunk)
+    inside = F.rank().over(Window.partitionBy(key, "_chunk").orderBy(value))
+    earlier = Window.partitionBy("_key").orderBy("_at").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = (
+        base.groupBy(F.col(key).alias("_key"), F.col("_chunk").alias("_at"))
+        .agg(F.count(F.lit(1)).alias("_rows"))
+        .withColumn("_before", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)))
+    )
+    same = F.col(key).eqNullSafe(F.col("_key")) & F.col("_chunk").eqNullSafe(F.col("_at"))
+    return base.withColumn("_inside", inside).join(sizes, same).withColumn(out, (F.col("_inside") + F.col("_before")).cast("int")).drop(
+        "_chunk", "_inside", "_key", "_at", "_rows", "_before"
+    )

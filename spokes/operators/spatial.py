@@ -7,8 +7,8 @@ on the cell, filter by bounding box, and only then run the exact test:
 
 - a point gets exactly one cell, so a (point, other) pair is tested at most once and no
   de-duplication is needed;
-- a polygon gets every cell of its bounding box; a segment every cell of its bounding box
-  padded by the search radius.
+- a polygon gets every cell of its bounding box; a segment the cells along it within the
+  search radius, as many as its length calls for.
 
 The join key is the cell, so the work spreads over as many tasks as there are occupied
 cells. A cell holding a large share of all points is split by adaptive execution's
@@ -278,6 +278,28 @@ def intersects_join(
 # Distance searches on projected points (metres)
 
 
+def segment_cells(segments: DataFrame, radius: float, size: float) -> DataFrame:
+    """Replicates each segment ``x1, y1, x2, y2`` into the cells ``cx, cy`` that hold any point
+    within ``radius`` of it.
+
+    For each column of cells, only the stretch of the segment within the radius of that column
+    counts, so a long slanting segment fills a band along itself, not its bounding box."""
+    # A hair more than the radius, so that rounding loses no point at exactly that distance.
+    r = radius * (1 + 1e-9) + 1e-6
+    across = F.col("x2") - F.col("x1")
+
+    def height(x: Column) -> Column:
+        share = F.greatest(F.lit(0.0), F.least(F.lit(1.0), (x - F.col("x1")) / across))
+        return F.col("y1") + share * (F.col("y2") - F.col("y1"))
+
+    columns = segments.withColumn("cx", F.explode(_cell_range(F.least("x1", "x2") - r, F.greatest("x1", "x2") + r, size)))
+    left, right = F.col("cx") * size - r, (F.col("cx") + 1) * size + r
+    ends = columns.withColumn("_a", F.when(across == 0, F.col("y1")).otherwise(height(left))).withColumn(
+        "_b", F.when(across == 0, F.col("y2")).otherwise(height(right))
+    )
+    return ends.withColumn("cy", F.explode(_cell_range(F.least("_a", "_b") - r, F.greatest("_a", "_b") + r, size))).drop("_a", "_b")
+
+
 def within_distance_join(
     points: DataFrame,
     segments: DataFrame,
@@ -290,9 +312,9 @@ def within_distance_join(
     ``radius``: ``point_id, line_id, distance_m``.
 
     ``points`` has ``point_id, easting, northing``; ``segments`` has
-    ``line_id, x1, y1, x2, y2``. Each segment is replicated into the cells of its box
-    padded by the radius; each point sits in one cell, so every candidate pair meets in
-    exactly one task.
+    ``line_id, x1, y1, x2, y2``. Each segment is replicated into the cells that
+    :func:`segment_cells` gives; each point sits in one cell, so every candidate pair meets
+    in exactly one task.
     """
     size = cell or radius
     pts = points.where(F.col("easting").isNotNull() & F.col("northing").isNotNull()).select(
@@ -303,10 +325,7 @@ def within_distance_join(
         _cell(F.col("northing"), size).alias("cy"),
     )
     r = F.lit(radius)
-    segs = segments.select(line_id, "x1", "y1", "x2", "y2")
-    segs = segs.withColumn(
-        "cx", F.explode(_cell_range(F.least("x1", "x2") - r, F.greatest("x1", "x2") + r, size))
-    ).withColumn("cy", F.explode(_cell_range(F.least("y1", "y2") - r, F.greatest("y1", "y2") + r, size)))
+    segs = segment_cells(segments.select(line_id, "x1", "y1", "x2", "y2"), radius, size)
     pairs = pts.join(segs, ["cx", "cy"], "inner").select(
         point_id,
         line_id,
@@ -334,13 +353,15 @@ def nearest_line_join(
     point_id: str = "id",
     line_id: str = "lane_id",
     growth: float = 4.0,
+    candidates: int = 64,
 ) -> DataFrame:
     """The nearest line within ``radius`` of each point, ties to the lowest line id:
     ``point_id, line_id, distance_m``. Takes the tables of ``within_distance_join``.
 
-    The search starts at the segments' typical spacing or size and grows up to ``radius``. A
-    point that finds a line is settled, as every line at that distance or less is in reach,
-    so only points far from all lines meet the segments of the whole radius.
+    The search starts at a reach in which a point meets about as many segments as
+    ``candidates``, and grows up to ``radius``. Sparse lines are searched in a single pass. A
+    point that finds a line is settled, as every line at that distance or less is in reach, so
+    only points far from all lines meet the segments of the whole radius.
     """
     segments = cut_lineage(segments.select(line_id, "x1", "y1", "x2", "y2"))
     extent = segments.agg(
@@ -349,9 +370,10 @@ def nearest_line_join(
         F.count(F.lit(1)).alias("n"),
         F.avg(segment_length()).alias("length"),
     ).first()
-    reach = max(_spacing(extent), extent["length"] or 0.0)
+    # A point meets the segments of its own cell and those beside it.
+    reach = max(_spacing(extent) * math.sqrt(candidates) / 3, extent["length"] or 0.0)
     pending, settled = points, []
-    while reach < radius:
+    while reach < radius and (not settled or not pending.isEmpty()):
         near = within_distance_join(pending, segments, reach, point_id, line_id)
         settled.append(cut_lineage(nearest_per_point(near, point_id, line_id, "distance_m")))
         pending = pending.join(settled[-1].select(point_id), point_id, "left_anti")

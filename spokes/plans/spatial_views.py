@@ -10,12 +10,13 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokes.functions.geometry import bearing_degrees, compass_direction, planar_distance
 from spokes.functions.numeric import percent_label
 from spokes.functions.text import title_case
+from spokes.operators.sequences import ranked
 from spokes.operators.spatial import (
     boundary_join,
     contains_join,
@@ -35,6 +36,8 @@ LANE_RADIUS_M = 1000.0
 DENSITY_RADIUS_M = 500.0
 # First stations per task when pairing the stations of one zip row.
 PAIR_SLICE_SIZE = 512
+# Width of the rings of distance in which a station name's pairs are ranked.
+RANK_RING_M = 250.0
 
 # Distance bands of a station to its nearest lane: inclusive upper edges in metres and
 # their labels; anything beyond the last edge is the final label.
@@ -235,11 +238,10 @@ def station_pairs(stations: DataFrame, zips: DataFrame, slice_size: int = PAIR_S
     located = locate_in_zips(stations, zips)
     proj = project_points(stations).join(stations.select("id", "name"), "id")
     pts = located.join(proj, "id")
-    # One row per zip polygon row: bounded by the zip layer, not by the stations.
     slices = pts.groupBy("zip_id").agg(
         F.ceil(F.count(F.lit(1)) / F.lit(slice_size)).cast("int").alias("_slices")
     )
-    pts = pts.join(F.broadcast(slices), "zip_id")
+    pts = pts.join(slices, "zip_id")
     a = pts.select(
         F.col("id").alias("station_1"),
         F.col("name").alias("station_1_name"),
@@ -272,7 +274,6 @@ def station_pairs(stations: DataFrame, zips: DataFrame, slice_size: int = PAIR_S
         F.min("distance_meters").alias("min_meters_per_zip"),
         F.max("distance_meters").alias("max_meters_per_zip"),
     )
-    rank = F.rank().over(Window.partitionBy("station_1_name").orderBy("distance_meters"))
     d = F.col("distance_meters")
     label = (
         F.when(d == F.col("max_meters_per_zip"), F.lit("Maximum"))
@@ -280,8 +281,9 @@ def station_pairs(stations: DataFrame, zips: DataFrame, slice_size: int = PAIR_S
         .when(d < F.col("avg_meters_per_zip"), F.lit("Less Than Average"))
         .otherwise(F.lit("Greater Than Average"))
     )
-    # One statistics row per zip value: bounded by the zip layer, broadcast to the pairs.
-    joined = pairs.withColumn("rank", rank.cast("int")).join(F.broadcast(stats), "zip")
+    # Pairs of one first name are ranked in rings, so a common name is no single task.
+    ring = F.floor(F.col("distance_meters") / RANK_RING_M)
+    joined = ranked(pairs, "station_1_name", "distance_meters", ring).join(stats, "zip")
     return joined.select(
         "rank",
         "station_1",
