@@ -36,18 +36,15 @@ def flag_trips(merged: DataFrame, stations: DataFrame) -> DataFrame:
     )
 
 
-def write_quality_split(flagged: DataFrame, folder: str) -> dict[str, str]:
-    """Writes flagged trips to ``folder/quarantine`` and flawless ones to
-    ``folder/clean``, each with the original trip columns and the flags."""
+def write_quality_split(flagged: DataFrame, path: str) -> DataFrame:
+    """Writes trips with the original columns and the flags in one pass, flagged ones apart
+    from flawless ones: the table at ``path`` is partitioned by ``quarantine``."""
     rename = {f"_{c}": c for c in TRIP_COLUMNS if c not in ("trip_id", "start_time")}
     rows = flagged.withColumnsRenamed(rename)
     any_flag = F.lit(False)
     for f in TRIP_FLAGS:
         any_flag = any_flag | F.col(f)
-    paths = {"quarantine": f"{folder}/quarantine", "clean": f"{folder}/clean"}
-    rows.where(any_flag).write.mode("overwrite").parquet(paths["quarantine"])
-    rows.where(~any_flag).write.mode("overwrite").parquet(paths["clean"])
-    return paths
+    return write_table(rows.withColumn("quarantine", any_flag), path, ["quarantine"])
 
 
 def check_stations(stations: DataFrame) -> DataFrame:
@@ -165,11 +162,10 @@ def shared_locations(stations: DataFrame) -> DataFrame:
 
 
 def trip_quality_flags(spark: SparkSession, root: str) -> DataFrame:
-    """Writes flagged trips to a quarantine table apart from the clean ones and returns
-    the flags of both."""
+    """Writes flagged trips to a quarantine apart from the clean ones and returns the flags
+    of both."""
     flagged = flag_trips(merged_trips(spark, root), read_table(spark, root, "stations"))
-    paths = write_quality_split(flagged, run_folder(spark, "trip-quality"))
-    both = spark.read.parquet(paths["quarantine"]).unionByName(spark.read.parquet(paths["clean"]))
+    both = write_quality_split(flagged, f"{run_folder(spark, 'trip-quality')}/trips")
     return both.select("trip_id", "start_time", *TRIP_FLAGS)
 
 

@@ -21,7 +21,7 @@ from spokes.plans import quality, segmentation as seg, spatial_views as views, s
 from spokes.plans import trip_reports as tr
 from spokes.sources.merge_load import merge_yearly_batches, yearly_batches
 from spokes.sources.tables import TRIP_COLUMNS, read_table, read_trips
-from spokes.workspace import cut_lineage, run_folder, write_table
+from spokes.workspace import Scratch, run_folder, write_table
 
 SUMMARY_SCHEMA = "table_name string, path string, rows bigint"
 
@@ -51,61 +51,63 @@ def run_segmentation(spark: SparkSession, root: str, folder: str) -> DataFrame:
     stations = read_table(spark, root, "stations")
     # One pass over the raw trips: distinct rows with their table years and ride lengths.
     years = seg.table_years(trips)
-    timed = cut_lineage(seg.merge_with_lengths(trips, years))
-    merged = write_table(timed.select(*TRIP_COLUMNS), f"{folder}/trips_all_years")
-    fences = write_table(seg.fences_from_lengths(timed), f"{folder}/ride_duration_iqr")
-    clean = write_table(seg.keep_within_fences(timed, years, seg.fence_values(fences)), f"{folder}/trips_without_outliers")
-    written = [(n, f"{folder}/{n}", spark.read.parquet(f"{folder}/{n}").count())
-               for n in ("trips_all_years", "ride_duration_iqr", "trips_without_outliers")]
-    reports = {
-        "trip_duplicate_report": lambda: quality.repeated_trip_ids(trips),
-        "trips_by_gender": lambda: seg.count_by_gender(clean),
-        "weekday_hourly_trips": lambda: seg.hourly_by_user_type(clean, weekend=False),
-        "weekend_hourly_trips": lambda: seg.hourly_by_user_type(clean, weekend=True),
-        "long_ride_counts": lambda: seg.long_ride_field_counts(merged),
-        "long_ride_counts_elapsed": lambda: seg.long_ride_elapsed_counts(merged),
-        "user_type_share": lambda: seg.user_type_shares(clean),
-        "rider_age_trend": lambda: seg.rider_age_means(clean),
-        "seasonal_trips": lambda: seg.trips_per_season(merged),
-        "top_stations_by_year": lambda: seg.busiest_start_stations(clean, stations),
-        "birthyear_null_profile": lambda: seg.null_profile(merged, "birthyear"),
-        "gender_null_profile": lambda: seg.null_profile(merged, "gender"),
-        "gender_breakdown": lambda: seg.gender_shares(merged),
-        "trip_null_profile": lambda: quality.column_null_profile(merged),
-        "monthly_trips_by_user_type": lambda: tr.monthly_series(clean),
-        "daily_trip_counts": lambda: tr.daily_series(merged),
-        "duration_quantiles_by_user_type": lambda: tr.duration_percentiles(clean),
-        "top_stations_by_user_type": lambda: st.top_stations_per_user_type(clean),
-    }
-    written += _write_all(spark, folder, reports)
+    with Scratch(spark, "segmentation-work") as work:
+        timed = work.write(seg.merge_with_lengths(trips, years), "timed")
+        merged = write_table(timed.select(*TRIP_COLUMNS), f"{folder}/trips_all_years")
+        fences = write_table(seg.fences_from_lengths(timed), f"{folder}/ride_duration_iqr")
+        clean = write_table(seg.keep_within_fences(timed, years, seg.fence_values(fences)), f"{folder}/trips_without_outliers")
+        written = [(n, f"{folder}/{n}", spark.read.parquet(f"{folder}/{n}").count())
+                   for n in ("trips_all_years", "ride_duration_iqr", "trips_without_outliers")]
+        reports = {
+            "trip_duplicate_report": lambda: quality.repeated_trip_ids(trips),
+            "trips_by_gender": lambda: seg.count_by_gender(clean),
+            "weekday_hourly_trips": lambda: seg.hourly_by_user_type(clean, weekend=False),
+            "weekend_hourly_trips": lambda: seg.hourly_by_user_type(clean, weekend=True),
+            "long_ride_counts": lambda: seg.long_ride_field_counts(merged),
+            "long_ride_counts_elapsed": lambda: seg.long_ride_elapsed_counts(merged),
+            "user_type_share": lambda: seg.user_type_shares(clean),
+            "rider_age_trend": lambda: seg.rider_age_means(clean),
+            "seasonal_trips": lambda: seg.trips_per_season(merged),
+            "top_stations_by_year": lambda: seg.busiest_start_stations(clean, stations),
+            "birthyear_null_profile": lambda: seg.null_profile(merged, "birthyear"),
+            "gender_null_profile": lambda: seg.null_profile(merged, "gender"),
+            "gender_breakdown": lambda: seg.gender_shares(merged),
+            "trip_null_profile": lambda: quality.column_null_profile(merged),
+            "monthly_trips_by_user_type": lambda: tr.monthly_series(clean),
+            "daily_trip_counts": lambda: tr.daily_series(merged),
+            "duration_quantiles_by_user_type": lambda: tr.duration_percentiles(clean),
+            "top_stations_by_user_type": lambda: st.top_stations_per_user_type(clean),
+        }
+        written += _write_all(spark, folder, reports)
     return spark.createDataFrame(written, SUMMARY_SCHEMA)
 
 
 def run_spatial_views(spark: SparkSession, root: str, folder: str) -> DataFrame:
     t = {n: read_table(spark, root, n) for n in
          ("stations", "bike_lanes", "zip_areas", "community_areas", "population_counts", "income_indicators")}
-    clean = seg.clean_trips(read_trips(spark, root))
-    jobs: dict[str, Callable[[], DataFrame]] = {
-        "project_stations_utm": lambda: views.project_points(t["stations"]),
-        "project_lane_vertices_utm": lambda: views.project_line_vertices(t["bike_lanes"]),
-        "station_lane_proximity": lambda: views.lane_proximity(t["stations"], t["bike_lanes"]),
-        "top_stations_by_user_type": lambda: st.top_stations_per_user_type(clean),
-    }
-    written = _write_all(spark, folder, jobs)
-    proximity = spark.read.parquet(f"{folder}/station_lane_proximity")
-    top_lists = spark.read.parquet(f"{folder}/top_stations_by_user_type")
-    later: dict[str, Callable[[], DataFrame]] = {
-        "station_profile": lambda: views.profile_stations(
-            t["stations"], t["zip_areas"], t["community_areas"], proximity, top_lists
-        ),
-        "station_pair_distances": lambda: views.station_pairs(t["stations"], t["zip_areas"]),
-        "zip_demographics": lambda: views.demographics_by_zip(
-            t["zip_areas"], t["population_counts"], t["community_areas"], t["income_indicators"]
-        ),
-        "clean_bike_lanes": lambda: views.tidy_lanes(t["bike_lanes"]),
-        "population_age_mix": lambda: demo.age_mix(t["population_counts"]),
-    }
-    written += _write_all(spark, folder, later)
+    with Scratch(spark, "spatial-work") as work:
+        clean = seg.cleaned_trips(spark, root, work)
+        jobs: dict[str, Callable[[], DataFrame]] = {
+            "project_stations_utm": lambda: views.project_points(t["stations"]),
+            "project_lane_vertices_utm": lambda: views.project_line_vertices(t["bike_lanes"]),
+            "station_lane_proximity": lambda: views.lane_proximity(t["stations"], t["bike_lanes"]),
+            "top_stations_by_user_type": lambda: st.top_stations_per_user_type(clean),
+        }
+        written = _write_all(spark, folder, jobs)
+        proximity = spark.read.parquet(f"{folder}/station_lane_proximity")
+        top_lists = spark.read.parquet(f"{folder}/top_stations_by_user_type")
+        later: dict[str, Callable[[], DataFrame]] = {
+            "station_profile": lambda: views.profile_stations(
+                t["stations"], t["zip_areas"], t["community_areas"], proximity, top_lists
+            ),
+            "station_pair_distances": lambda: views.station_pairs(t["stations"], t["zip_areas"]),
+            "zip_demographics": lambda: views.demographics_by_zip(
+                t["zip_areas"], t["population_counts"], t["community_areas"], t["income_indicators"]
+            ),
+            "clean_bike_lanes": lambda: views.tidy_lanes(t["bike_lanes"]),
+            "population_age_mix": lambda: demo.age_mix(t["population_counts"]),
+        }
+        written += _write_all(spark, folder, later)
     return spark.createDataFrame(written, SUMMARY_SCHEMA)
 
 
@@ -119,10 +121,9 @@ def spatial_views_run(spark: SparkSession, root: str) -> DataFrame:
 
 def station_profile(spark: SparkSession, root: str) -> DataFrame:
     """Station profile with the top-station lists written as tables first and read back."""
-    folder = run_folder(spark, "station-profile")
-    top_lists = write_table(
-        st.top_stations_per_user_type(seg.clean_trips(read_trips(spark, root))), f"{folder}/top_stations_by_user_type"
-    )
+    top_lists = Scratch(spark, "station-profile")
+    with Scratch(spark, "merged-trips") as work:
+        top_lists = top_lists.write(st.top_stations_per_user_type(seg.cleaned_trips(spark, root, work)), "top_stations_by_user_type")
     stations = read_table(spark, root, "stations")
     return views.profile_stations(
         stations,

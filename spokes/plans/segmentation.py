@@ -38,7 +38,7 @@ from spokes.functions.temporal import (
 )
 from spokes.operators.quantiles import exact_percentiles
 from spokes.sources.tables import TRIP_COLUMNS, read_table, read_trips
-from spokes.workspace import run_folder, write_table
+from spokes.workspace import Scratch, run_folder, write_table
 
 QUARTILES = (0.25, 0.5, 0.75)
 TUKEY_K = 1.5
@@ -398,14 +398,15 @@ def merged_trips(spark: SparkSession, root: str) -> DataFrame:
     return merge_trips(read_trips(spark, root))
 
 
-def cleaned_trips(spark: SparkSession, root: str) -> DataFrame:
+def cleaned_trips(spark: SparkSession, root: str, work: Scratch | None = None) -> DataFrame:
     """Cleaned trips of a data folder. The merged rows with their table years and ride
     lengths are written once as Parquet, of which each report reads the columns it needs.
     Fences and the outlier test then read those files, so the raw trips are scanned and
-    shuffled once instead of twice."""
+    shuffled once instead of twice. They are kept in ``work``, or until the session's process
+    ends."""
     trips = read_trips(spark, root)
     years = table_years(trips)
-    merged = write_table(merge_with_lengths(trips, years), f"{run_folder(spark, 'merged-trips')}/merged")
+    merged = (work or Scratch(spark, "merged-trips")).write(merge_with_lengths(trips, years), "merged")
     return keep_within_fences(merged, years, fence_values(fences_from_lengths(merged)))
 
 
@@ -423,9 +424,10 @@ def trips_without_outliers(spark: SparkSession, root: str) -> DataFrame:
     folder = run_folder(spark, "trips-without-outliers")
     trips = read_trips(spark, root)
     years = table_years(trips)
-    merged = write_table(merge_with_lengths(trips, years), f"{folder}/merged")
-    fences = write_table(fences_from_lengths(merged), f"{folder}/ride_duration_iqr")
-    return write_table(keep_within_fences(merged, years, fence_values(fences)), f"{folder}/trips_without_outliers")
+    with Scratch(spark, "merged-trips") as work:
+        merged = work.write(merge_with_lengths(trips, years), "merged")
+        fences = write_table(fences_from_lengths(merged), f"{folder}/ride_duration_iqr")
+        return write_table(keep_within_fences(merged, years, fence_values(fences)), f"{folder}/trips_without_outliers")
 
 
 def trips_by_gender(spark: SparkSession, root: str) -> DataFrame:

@@ -24,7 +24,7 @@ from spokes.plans.segmentation import (
     cleaned_trips,
     merged_trips,
 )
-from spokes.workspace import run_folder, write_table
+from spokes.workspace import Scratch
 
 # Rider age bands, as in the census table: (label, lowest age, highest age or None).
 RIDER_AGE_BANDS = (
@@ -128,7 +128,7 @@ def heavy_start_stations(merged: DataFrame, share: float = HEAVY_HITTER_SHARE) -
         .groupBy("start_station_id")
         .agg(F.count(F.lit(1)).alias("est_trips"))
     )
-    counts = write_table(counts, f"{run_folder(merged.sparkSession, 'start-counts')}/counts")
+    counts = Scratch(merged.sparkSession, "start-counts").write(counts, "counts")
     total = counts.agg(F.sum("est_trips").alias("n")).first()["n"] or 0
     return counts.where(F.col("est_trips") >= F.lit(share) * F.lit(total))
 

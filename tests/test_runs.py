@@ -1,6 +1,11 @@
+import glob
+import os
 import tempfile
 
+import pytest
+
 from spokes.plans import quality, runs, segmentation as seg, trip_reports as tr
+from spokes.workspace import Scratch, shared_root
 from support import assert_same_rows, duck
 
 
@@ -34,3 +39,29 @@ def test_spatial_run_writes_every_view(spark, data_root):
     assert {"station_profile", "station_pair_distances", "zip_demographics", "clean_bike_lanes"} <= set(names)
     for r in summary:
         assert spark.read.parquet(r.path).count() == r.rows
+
+
+def _folders(spark):
+    root = shared_root(spark).removeprefix("file:")
+    return set(glob.glob(f"{root}/spokes/*"))
+
+
+def test_only_results_are_left_after_a_run(spark, data_root):
+    before = _folders(spark)
+    clean = seg.trips_without_outliers(spark, f"{data_root}/sf0.001")
+    (left,) = _folders(spark) - before
+    assert sorted(os.listdir(left)) == ["ride_duration_iqr", "trips_without_outliers"]
+    assert clean.count() > 0
+
+
+def test_scratch_tables_go_when_released_and_after_a_failure(spark):
+    before = _folders(spark)
+    with pytest.raises(ZeroDivisionError):
+        with Scratch(spark, "test") as work:
+            first = work.write(spark.range(5), "first")
+            second = work.write(first.selectExpr("id + 1 as id"), "second")
+            work.release("first")
+            assert os.listdir(work.folder.removeprefix("file:")) == ["second"]
+            assert second.count() == 5
+            1 / 0
+    assert _folders(spark) == before
