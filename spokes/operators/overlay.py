@@ -32,7 +32,7 @@ def _cells(low: str, high: str, size: float) -> Column:
 
 def box_pairs(left: DataFrame, right: DataFrame, left_ids: list[str], right_ids: list[str], geom: str, cell: float) -> DataFrame:
     """Pairs of polygons whose bounding boxes share ground, each once: a pair is taken in the
-    grid cell that holds the lower left corner of the shared box."""
+    grid cell that holds the lower left corner of the shared ``box``."""
     a = _boxes(left, left_ids, geom, "a")
     b = _boxes(right, right_ids, geom, "b")
     a = a.withColumn("cx", _cells("a_min_x", "a_max_x", cell)).withColumn("cy", _cells("a_min_y", "a_max_y", cell))
@@ -42,7 +42,13 @@ def box_pairs(left: DataFrame, right: DataFrame, left_ids: list[str], right_ids:
     home = (F.floor(corner_x / cell) == F.col("cx")) & (F.floor(corner_y / cell) == F.col("cy"))
     area = lambda s: (F.col(f"{s}_max_x") - F.col(f"{s}_min_x")) * (F.col(f"{s}_max_y") - F.col(f"{s}_min_y"))
     return a.join(b, ["cx", "cy"]).where(shared & home).select(
-        *left_ids, *right_ids, F.least("a_min_y", "b_min_y").alias("floor_y"), F.least(area("a"), area("b")).alias("box_area")
+        *left_ids,
+        *right_ids,
+        F.struct(
+            corner_x.alias("x"), corner_y.alias("y"), F.least("a_max_x", "b_max_x").alias("to_x"), F.least("a_max_y", "b_max_y").alias("to_y")
+        ).alias("box"),
+        F.least("a_min_y", "b_min_y").alias("floor_y"),
+        F.least(area("a"), area("b")).alias("box_area"),
     )
 
 
@@ -107,3 +113,39 @@ def overlap_areas(
         F.sum(F.col("a_sign") * F.col("b_sign") * under).alias("area"), F.first("box_area").alias("box_area")
     )
     return summed.where(F.col("area") > NOISE * F.col("box_area")).drop("box_area")
+
+
+def _heights(polygon: Column, x: Column) -> Column:
+    """Where the polygon's edges, those of holes and further parts included, cross the upright
+    line at ``x``. A point of the line is inside where it has an odd number of them below."""
+
+    def crossings(ring: Column) -> Column:
+        met = F.filter(F.sequence(F.lit(0), F.size(ring) - 2), lambda i: (ring[i]["x"] > x) != (ring[i + 1]["x"] > x))
+        rise = lambda i: (ring[i + 1]["y"] - ring[i]["y"]) * ((x - ring[i]["x"]) / (ring[i + 1]["x"] - ring[i]["x"]))
+        return F.transform(met, lambda i: ring[i]["y"] + rise(i))
+
+    return F.flatten(F.transform(F.filter(F.flatten(polygon), lambda ring: F.size(ring) > 3), crossings))
+
+
+def shared_points(
+    left: DataFrame,
+    right: DataFrame,
+    left_ids: list[str],
+    right_ids: list[str],
+    per_side: int,
+    geom: str = "geom",
+    cell: float = DEGREE_CELL,
+) -> DataFrame:
+    """``left_ids..., right_ids..., px, py``: points spread evenly over the ground that each pair
+    of polygons shares, those of a ``per_side`` by ``per_side`` grid over the box around it.
+    Small pieces get as many points as large ones, so shares of a piece are equally exact."""
+    pairs = box_pairs(left, right, left_ids, right_ids, geom, cell).select(*left_ids, *right_ids, "box")
+    shapes = pairs.join(left.select(*left_ids, F.col(geom).alias("_a")), left_ids).join(right.select(*right_ids, F.col(geom).alias("_b")), right_ids)
+    steps = F.sequence(F.lit(0), F.lit(per_side - 1))
+    columns = shapes.withColumn("_i", F.explode(steps)).withColumn("px", F.expr(f"box.x + (box.to_x - box.x) * (_i + 0.5) / {per_side}"))
+    # Edges are looked at once for each column of points; its points only count what lies below.
+    heights = [_heights(F.col(side), F.col("px")).alias(side) for side in ("_a", "_b")]
+    columns = columns.select(*left_ids, *right_ids, "box", "px", *heights)
+    points = columns.withColumn("_j", F.explode(steps)).withColumn("py", F.expr(f"box.y + (box.to_y - box.y) * (_j + 0.5) / {per_side}"))
+    inside = lambda side: F.size(F.filter(side, lambda y: y < F.col("py"))) % 2 == 1
+    return points.where(inside("_a") & inside("_b")).select(*left_ids, *right_ids, "px", "py")

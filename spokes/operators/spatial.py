@@ -412,6 +412,18 @@ def point_positions(points: DataFrame, id_col: str = "id") -> DataFrame:
     )
 
 
+def points_near(points: DataFrame, others: DataFrame, radius: float) -> DataFrame:
+    """The rows of ``points`` with at least one of ``others`` within ``radius`` metres. Both have
+    ``easting, northing``; positions shared by many others are looked at once."""
+    places = others.where(F.col("easting").isNotNull() & F.col("northing").isNotNull())
+    places = places.select(F.col("easting").alias("x"), F.col("northing").alias("y")).distinct()
+    near = _neighbor_cells(places, radius).withColumnsRenamed({"cx": "_cx", "cy": "_cy"})
+    cells = points.withColumns({"cx": _cell(F.col("easting"), radius), "cy": _cell(F.col("northing"), radius)})
+    reach = planar_distance(F.col("easting"), F.col("northing"), F.col("x"), F.col("y")) <= radius
+    same = (F.col("cx") == F.col("_cx")) & (F.col("cy") == F.col("_cy"))
+    return cells.join(near, same & reach, "left_semi").drop("cx", "cy")
+
+
 def neighbors_within(points: DataFrame, radius: float, id_col: str = "id") -> DataFrame:
     """``id, neighbors``: for every located point, the number of other points at planar
     distance <= ``radius`` (coincident points included), 0 when there are none.

@@ -10,17 +10,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokes.functions.geometry import polygon_area
+from spokes.functions.geometry import polygon_area, with_utm
 from spokes.functions.temporal import start_year
 from spokes.functions.text import title_case
-from spokes.operators.overlay import overlap_areas
+from spokes.operators.overlay import overlap_areas, shared_points
+from spokes.operators.spatial import points_near, project_points
 from spokes.plans.demographics import BAND_LABELS, single_population_rows
 from spokes.plans.segmentation import cleaned_trips
 from spokes.plans.spatial_views import locate_in_communities
 from spokes.sources.tables import read_table
+from spokes.workspace import Scratch
 
 BANDS = tuple(column for column, _ in BAND_LABELS)
 FIGURES = (*BANDS, "female", "male", "total")
+#: Walking distance to a station in metres.
+WALK_M = 500.0
+#: Side of the grid of points on which the ground near stations is measured, for each piece of
+#: ground that a zip row and a community share. An error of 1% takes far fewer.
+PER_SIDE = 40
 
 
 def zip_shares(zips: DataFrame, communities: DataFrame) -> DataFrame:
@@ -59,6 +66,42 @@ def population_by_area(zips: DataFrame, communities: DataFrame, population: Data
     )
 
 
+def residents_near_stations(
+    stations: DataFrame, zips: DataFrame, communities: DataFrame, population: DataFrame, walk: float = WALK_M, per_side: int = PER_SIDE
+) -> DataFrame:
+    """Residents of each community and census year, and how many of them live within ``walk``
+    metres of a station: ``community, year, residents, residents_near, pct_near``.
+
+    Residents are spread evenly over their zip's ground. Its part within reach of any station
+    is measured on a grid of points, the rest is as in :func:`population_by_area`. Stations
+    without a position serve nobody. ``pct_near`` is NULL where nobody lives."""
+    ids = (["id", "zip"], ["community"])
+    ground, areas = zips.select("id", "zip", "geom"), communities.select("community", "geom")
+    points = with_utm(shared_points(ground, areas, *ids, per_side), "px", "py").select("id", "community", "easting", "northing")
+    # Counted twice, so the tests of points in polygons are run once for both.
+    points = Scratch(zips.sparkSession, "ground-points").write(points, "points")
+    count = lambda rows, name: rows.groupBy("id", "community").agg(F.count(F.lit(1)).alias(name))
+    served = count(points, "points").join(count(points_near(points, project_points(stations), walk), "near"), ["id", "community"])
+    whole = zips.groupBy("zip").agg(F.sum(polygon_area(F.col("geom"))).alias("whole"))
+    pieces = overlap_areas(ground, areas, *ids).join(served, ["id", "community"], "left").join(whole, "zip")
+    part = F.col("area") / F.col("whole")
+    shares = pieces.groupBy("zip", "community").agg(
+        F.sum(part).alias("share"), F.sum(part * F.coalesce(F.col("near") / F.col("points"), F.lit(0.0))).alias("share_near")
+    )
+    census = single_population_rows(population).select(F.col("zipcode").alias("zip"), F.col("year").cast("int").alias("year"), "total")
+    summed = shares.join(census, "zip").groupBy("community", "year").agg(
+        F.sum(F.col("total") * F.col("share")).alias("residents"), F.sum(F.col("total") * F.col("share_near")).alias("near")
+    )
+    all_, near = F.coalesce("residents", F.lit(0.0)), F.coalesce("near", F.lit(0.0))
+    return community_years(communities, population).join(summed, ["community", "year"], "left").select(
+        title_case("community").alias("community"),
+        "year",
+        all_.alias("residents"),
+        F.least(near, all_).alias("residents_near"),
+        F.when(all_ > 0, 100 * F.least(near, all_) / all_).alias("pct_near"),
+    )
+
+
 def starts_by_community_year(clean: DataFrame, stations: DataFrame, communities: DataFrame) -> DataFrame:
     """``community`` (title-cased), ``year, trips``: starts at stations inside the community.
     Trips are counted per station before they meet the stations."""
@@ -101,6 +144,11 @@ def community_population_by_area(spark: SparkSession, root: str) -> DataFrame:
     return population_by_area(*[read_table(spark, root, t) for t in ("zip_areas", "community_areas", "population_counts")])
 
 
+def station_access_by_community(spark: SparkSession, root: str) -> DataFrame:
+    tables = ("stations", "zip_areas", "community_areas", "population_counts")
+    return residents_near_stations(*[read_table(spark, root, t) for t in tables])
+
+
 def ridership_factor_correlations(spark: SparkSession, root: str) -> DataFrame:
     clean = cleaned_trips(spark, root)
     communities = read_table(spark, root, "community_areas")

@@ -5,11 +5,14 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from spokes.operators.overlay import overlap_areas
+from spokes.operators.spatial import project_points
 from spokes.plans import communities, spatial_views
-from spokes.plans.demographics import BAND_LABELS
+from spokes.plans.demographics import BAND_LABELS, single_population_rows
 from spokes.plans.segmentation import trips_without_outliers
 from spokes.sources.tables import read_table
 
@@ -174,3 +177,36 @@ def test_correlation_is_null_without_spread_or_partners(spark):
     assert got["age_0_17"] == (2, pytest.approx(-1.0))
     assert got["age_18_29"] == (2, None)
     assert got["per_capita_income"] == (1, None)
+
+
+def test_residents_near_stations_equal_dense_random_points(spark, sf001):
+    """The served part of some communities against independent random points, and the laws
+    that hold for any set of stations."""
+    stations, zips, areas, census = (read_table(spark, sf001, t) for t in ("stations", "zip_areas", "community_areas", "population_counts"))
+    key = lambda r: (r.community, r.year)
+    got = {key(r): r for r in communities.residents_near_stations(stations, zips, areas, census).collect()}
+    assert {k: r.residents for k, r in got.items()} == pytest.approx({key(r): r.total for r in communities.population_by_area(zips, areas, census).collect()})
+    assert all(0 <= r.residents_near <= r.residents for r in got.values())
+    assert all(r.pct_near == (pytest.approx(100 * r.residents_near / r.residents) if r.residents else None) for r in got.values())
+
+    rng = np.random.default_rng(3)
+    share = {(r.zip, r.community): r.share for r in communities.zip_shares(zips, areas).collect()}
+    people = {(r.zipcode, r.year): r.total for r in single_population_rows(census).collect()}
+    place = np.array([(r.easting, r.northing) for r in project_points(stations).collect() if r.easting is not None])
+    for area in areas.orderBy("community").limit(4).collect():
+        a, b, c = (np.array([p.x, p.y]) for p in area.geom[0][0][:3])
+        u, v = np.sort(rng.random((2, 60_000)), 0)
+        points = a * u[:, None] + b * (v - u)[:, None] + c * (1 - v)[:, None]
+        rows = spark.createDataFrame([(i, (float(x), float(y))) for i, (x, y) in enumerate(points)], "id long, geom struct<x:double,y:double>")
+        metres = {r.id: (r.easting, r.northing) for r in project_points(rows).collect()}
+        where = {r.id: r.zip for r in spatial_views.locate_in_zips(rows, zips).collect()}
+        near, total = Counter(), Counter(where.values())
+        for i, z in where.items():
+            near[z] += bool((np.hypot(*(place - metres[i]).T) <= 500).any())
+        name = _title(area.community)
+        want = sum(people.get((z, 2019), 0) * share[z, area.community] * near[z] / total[z] for z in total if (z, area.community) in share)
+        assert abs(got[name, 2019].residents_near - want) <= 0.015 * got[name, 2019].residents
+
+    twice = stations.unionByName(stations.limit(20).withColumn("id", F.col("id") + 10**9))
+    again = communities.residents_near_stations(twice, zips, areas, census).collect()
+    assert {key(r): r.residents_near for r in again} == pytest.approx({k: r.residents_near for k, r in got.items()})
