@@ -265,10 +265,12 @@ def similar_groups(docs: DataFrame) -> DataFrame:
         docs.join(tables.write(hopeful, "hopeful"), "doc_id", "left_semi").mapInArrow(_whole_sets, "doc_id long, shingles array<long>"),
         "sets",
     )
-    rows = tables.write(sets.mapInArrow(_signature_rows, "signature long, doc_id long, band int, spare int"), "rows")
-    heads = rows.groupBy("signature").agg(F.count("*").alias("n"), F.min("doc_id").alias("head")).where("n > 1")
-    members = tables.write(rows.join(heads, "signature"), "members")
-    tables.release("rows", "hopeful")
+    tables.release("hopeful")
+    # A set has many signatures and each only once, so even one that a third of all sets share
+    # is a small part of the rows, and counting it in a window needs a single exchange.
+    rows, group = sets.mapInArrow(_signature_rows, "signature long, doc_id long, band int, spare int"), Window.partitionBy("signature")
+    members = rows.select("*", F.count("*").over(group).alias("n"), F.min("doc_id").over(group).alias("head"))
+    members = tables.write(members.where("n > 1"), "members")
     first = tables.write(
         members.where("doc_id <> head").select(F.col("doc_id").alias("a"), F.col("head").alias("b")).distinct(), "first"
     )
