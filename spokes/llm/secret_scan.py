@@ -156,7 +156,11 @@ def find_secrets(docs: DataFrame) -> DataFrame:
 
 def redact_secrets(docs: DataFrame) -> DataFrame:
     """``docs`` with every secret in ``text`` replaced by a fixed mark; other texts stay as they
-    are, nulls included."""
+    are, nulls included, and so do all other columns."""
+    # A column of the documents that is called like the spans waits under a name that none has.
+    spare = "_" * (max(map(len, docs.columns)) + 1)
+    own = {c: spare for c in docs.columns if c.lower() == "secrets"}
+    docs = docs.withColumnsRenamed(own)
     found = find_secrets(docs.withColumn("text", F.col("text").cast("string")))
     text = F.col("text")
     start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
@@ -168,4 +172,4 @@ def redact_secrets(docs: DataFrame) -> DataFrame:
 
     finish = lambda s: F.concat(F.array_join(s["parts"], ""), F.substring(text, s["at"] + 1, F.length(text)))
     redacted = F.when(F.size("secrets") > 0, F.aggregate("secrets", start, add, finish)).otherwise(text)
-    return found.withColumn("text", redacted).drop("secrets")
+    return found.withColumn("text", redacted).drop("secrets").withColumnsRenamed({spare: name for name in own})
