@@ -10,14 +10,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokes.llm import decontaminate, jobs, language_id, piece_encoding, secret_scan, set_join
+from spokes.llm import decontaminate, id_filter, jobs, language_id, piece_encoding, secret_scan, set_join
 from spokes.sources.tables import read_table
-from spokes.workspace import run_folder, write_table
+from spokes.workspace import Scratch, run_folder, write_table
 
 
 def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     """``docs`` less the documents whose id is in ``dropped``; rows without an id stay."""
-    return docs.join(dropped.select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    ids = dropped.select(F.col("doc_id").cast("long").alias("doc_id")).dropna().distinct()
+    return id_filter.without(docs, Scratch(docs.sparkSession, "dropped").write(ids, "ids"))
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

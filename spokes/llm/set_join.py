@@ -12,9 +12,11 @@ partition of the shingle universe:
 - A segment shared by very many sets (a passage quoted all over the corpus) is skipped for
   every set whose other segments still outnumber ``H``. Sets that can't spare it are matched by
   their rarest shingles instead, of which similar sets always share one.
-- Members of a segment group are compared with the group's first set, then, where that has
-  not connected them, with each member outside their own component. Groups of thousands of
-  copies therefore cost about one comparison a member instead of one a pair.
+- Similar sets usually agree on many segments. Sets that share fewer than any similar set
+  would, with all others or with one candidate, are left out before shingles are compared.
+- Each set is compared with the first set of its segment groups that it shares most with, then,
+  where that has not connected them, with the members outside its own component. Groups of
+  thousands of copies therefore cost about one comparison a member instead of one a pair.
 
 Before that, equal sets collapse into one, and sets with over a quarter of shingles that no
 other set has are left out, as they can't reach the threshold.
@@ -30,6 +32,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spokes.llm.batches import LOWER, SPACED, PrefixHashes, Words, mix, slices, text_buffer
+from spokes.llm.id_filter import mostly, only
 from spokes.operators.graph import connected_components
 from spokes.workspace import Scratch
 
@@ -81,11 +84,12 @@ def _summaries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _counted_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    # 48 bits of each hash, for smaller rows: shingles taken for one only keep a set longer.
     for part in slices(batches, "text"):
         sets = shingle_sets(part.column("text"))
         kept = [s[: np.searchsorted(s, np.uint64(COUNTED_64THS << 58))] for s in sets]
         keys = np.repeat([_set_key(s) for s in sets], [len(k) for k in kept]).astype(np.int64)
-        yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(kept).view(np.int64)), pa.array(keys)], ["shingle", "set_key"])
+        yield pa.RecordBatch.from_arrays([pa.array((np.concatenate(kept) >> np.uint64(16)).view(np.int64)), pa.array(keys)], ["shingle", "set_key"])
 
 
 def _whole_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -173,6 +177,7 @@ def _signature_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 def _links(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The pairs ``a, b`` whose sets reach the threshold, compared shingle by shingle."""
+    sets = mostly(sets, pairs.select(F.explode(F.array("a", "b")).alias("doc_id")))
     one = sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("of_a"))
     two = sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("of_b"))
     both = F.size("of_a") + F.size("of_b")
@@ -181,12 +186,46 @@ def _links(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return pairs.join(one, "a").join(two, "b").where(near & (100 * shared >= 75 * (both - shared))).select("a", "b")
 
 
+def _plausible(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """``pairs`` less most of those that are far from similar, told by 31 bits of the shingles in
+    half of the universe: a quarter of what a full comparison moves.
+
+    Similar sets differ in at most a seventh of their sizes' sum, so also in that half.
+    """
+    half = F.transform(F.filter("shingles", lambda s: s >= 0), lambda s: s.bitwiseAND(F.lit(0x7FFFFFFF)).cast("int"))
+    halves = mostly(sets, pairs.select(F.explode(F.array("a", "b")).alias("doc_id")))
+    halves = halves.select("doc_id", F.size("shingles").alias("size"), F.array_distinct(half).alias("half"))
+    of = lambda name: halves.select(F.col("doc_id").alias(name), F.col("size").alias(f"size_{name}"), F.col("half").alias(f"half_{name}"))
+    apart = F.size("half_a") + F.size("half_b") - 2 * F.size(F.array_intersect("half_a", "half_b"))
+    return pairs.join(of("a"), "a").join(of("b"), "b").where(7 * apart <= F.col("size_a") + F.col("size_b")).select("a", "b")
+
+
 def _needs(members: DataFrame) -> DataFrame:
-    """``doc_id, band, need``: how many signatures, frequent ones aside, a set has in common
-    with any similar set. At 0 or less the set can't do without its frequent signatures."""
+    """``doc_id, band, least, need`` of the sets that may have a similar one in a band.
+
+    ``least`` is how many signatures a set has in common with any similar set, and ``need`` how
+    many of them are not frequent. Where ``need`` is 0 or less the set can't do without its
+    frequent signatures. Sets that share fewer than ``least`` with all others together are left out.
+    """
     weight = F.when(F.col("band") + 1 >= _first_exact_band(), 1).otherwise(2)
-    lost = members.groupBy("doc_id", "band").agg(F.first("spare").alias("spare"), F.count_if(F.col("n") > FREQUENT).alias("lost"))
-    return lost.select("doc_id", "band", F.ceil((F.col("spare") - weight * F.col("lost") + 1) / weight).alias("need"))
+    counts = members.groupBy("doc_id", "band").agg(
+        F.min("spare").alias("spare"), F.count("*").alias("shared"), F.count_if(F.col("n") > FREQUENT).alias("lost")
+    )
+    least, need = [F.ceil((F.col("spare") - weight * lost + 1) / weight) for lost in (F.lit(0), F.col("lost"))]
+    return counts.where(F.col("shared") >= least).select("doc_id", "band", least.alias("least"), need.alias("need"))
+
+
+def _head_pairs(members: DataFrame, needs: DataFrame) -> DataFrame:
+    """``a, b, place``: each set with the heads of its groups that it may be similar to, from the
+    head that it shares most groups with on (place 1)."""
+    met = members.where("doc_id <> head").groupBy("doc_id", "band", "head").agg(F.count("*").alias("n"))
+    met = met.join(needs.select("doc_id", "band", "least"), ["doc_id", "band"])
+    # Groups that hold a certain head have that head or a smaller one.
+    up_to = Window.partitionBy("doc_id", "band").orderBy("head")
+    met = met.withColumn("most", F.sum("n").over(up_to)).where("most >= least")
+    met = met.join(needs.select(F.col("doc_id").alias("head"), "band"), ["head", "band"], "left_semi")
+    pairs = met.groupBy(F.col("doc_id").alias("a"), F.col("head").alias("b")).agg(F.max("n").alias("n"))
+    return pairs.select("a", "b", F.row_number().over(Window.partitionBy("a").orderBy(F.desc("n"), "b")).alias("place"))
 
 
 def _first_exact_band() -> int:
@@ -204,36 +243,32 @@ def _rarest_shingles(sets: DataFrame) -> DataFrame:
     return ranked.where("4 * rest >= 3 * size").drop("n")
 
 
-def _apart(rows: DataFrame, components: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Rows whose ``key`` stands in several components, as ``x`` and ``y`` sides of a join.
-    The least component is a key's home; only sets outside it look for partners."""
-    placed = rows.join(components, "doc_id")
-    homes = placed.groupBy("key").agg(F.min("component_id").alias("home"), F.max("component_id").alias("last")).where("home < last")
-    placed = placed.join(homes.drop("last"), "key")
-    side = lambda name: placed.select("key", *[F.col(c).alias(f"{c}_{name}") for c in placed.columns if c != "key"])
-    return side("x").where("component_id_x <> home_x"), side("y")
-
-
-#: Each pair of components meets once: at home, or from the greater document.
-_MEET = "component_id_x <> component_id_y and (component_id_y = home_y or doc_id_x > doc_id_y)"
-
-
 def _pairs_across(members: DataFrame, rarest: DataFrame, components: DataFrame, needs: DataFrame) -> DataFrame:
     """Pairs of sets that may be similar and that no chain of links connects yet.
 
     They share enough of their rare signatures or, where both depend on frequent ones, one of
     their rarest shingles, early enough in both that the rest can still reach the threshold.
     """
-    pair = [F.greatest("doc_id_x", "doc_id_y").alias("a"), F.least("doc_id_x", "doc_id_y").alias("b")]
-    # A group of two has been compared in full.
-    rare = members.where((F.col("n") > 2) & (F.col("n") <= FREQUENT)).join(needs, ["doc_id", "band"])
-    x, y = _apart(rare.select(F.col("signature").alias("key"), "doc_id", "band", "need"), components)
-    met = x.join(y, "key").where(_MEET).groupBy(*pair, F.col("band_x")).agg(
-        F.count("*").alias("shared"), F.max(F.greatest("need_x", "need_y")).alias("need")
-    )
-    x, y = _apart(rarest, components)
-    reach = "7 * least(rest_x, rest_y) >= 3 * (size_x + size_y)"
-    return met.where("need > 0 and shared >= need").select("a", "b").union(x.join(y, "key").where(f"{_MEET} and {reach}").select(*pair)).distinct()
+    # The least component of a group is its home; only sets outside it look for partners, at
+    # home or among lesser documents, so each pair of components meets once.
+    meet = "x.component_id <> y.component_id and x.component_id <> home and (y.component_id = home or x.doc_id > y.doc_id)"
+    pair = [F.expr("greatest(x.doc_id, y.doc_id)").alias("a"), F.expr("least(x.doc_id, y.doc_id)").alias("b")]
+    # The only pair of a group of two is a pair with its head.
+    rare = members.where((F.col("n") > 2) & (F.col("n") <= FREQUENT)).select("signature", "doc_id", "band")
+    rare = rare.join(needs.join(components, "doc_id").select("doc_id", "band", "need", "component_id"), ["doc_id", "band"])
+    # These groups have FREQUENT sets at most.
+    groups = rare.groupBy("signature").agg(
+        F.min("component_id").alias("home"), F.max("component_id").alias("last"), F.collect_list(F.struct("doc_id", "band", "need", "component_id")).alias("sets")
+    ).where("home < last")
+    met = groups.select("home", "sets", F.explode("sets").alias("x")).select("home", "x", F.explode("sets").alias("y")).where(meet)
+    met = met.groupBy(*pair, F.col("x.band")).agg(F.count("*").alias("shared"), F.max(F.expr("greatest(x.need, y.need)")).alias("need"))
+    # Groups of a common shingle have any size, so their sides are joined.
+    placed = rarest.join(components, "doc_id")
+    homes = placed.groupBy("key").agg(F.min("component_id").alias("home"), F.max("component_id").alias("last")).where("home < last")
+    side = lambda name: placed.select("key", F.struct("doc_id", "component_id", "size", "rest").alias(name))
+    tied = side("x").join(homes, "key").where("x.component_id <> home").join(side("y"), "key")
+    reach = "7 * least(x.rest, y.rest) >= 3 * (x.size + y.size)"
+    return met.where("need > 0 and shared >= need").select("a", "b").union(tied.where(f"{meet} and {reach}").select(*pair)).distinct()
 
 
 def similar_groups(docs: DataFrame) -> DataFrame:
@@ -260,9 +295,10 @@ def similar_groups(docs: DataFrame) -> DataFrame:
         .groupBy("set_key")
         .agg(F.count("*").alias("lonely"))
     )
-    hopeful = distinct.join(lonely, "set_key", "left").where("4 * coalesce(lonely, 0) <= n_shingles").select("doc_id")
+    hopeful = distinct.join(lonely, "set_key", "left").where("4 * coalesce(lonely, 0) <= n_shingles").select("doc_id").distinct()
+    hopeful = tables.write(hopeful, "hopeful")
     sets = tables.write(
-        docs.join(tables.write(hopeful, "hopeful"), "doc_id", "left_semi").mapInArrow(_whole_sets, "doc_id long, shingles array<long>"),
+        only(docs, hopeful).mapInArrow(_whole_sets, "doc_id long, shingles array<long>"),
         "sets",
     )
     tables.release("hopeful")
@@ -271,17 +307,19 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     rows, group = sets.mapInArrow(_signature_rows, "signature long, doc_id long, band int, spare int"), Window.partitionBy("signature")
     members = rows.select("*", F.count("*").over(group).alias("n"), F.min("doc_id").over(group).alias("head"))
     members = tables.write(members.where("n > 1"), "members")
-    first = tables.write(
-        members.where("doc_id <> head").select(F.col("doc_id").alias("a"), F.col("head").alias("b")).distinct(), "first"
-    )
-    links = tables.write(_links(first, sets), "links")
-    nodes = members.select(F.col("doc_id").alias("id")).distinct()
-    components = tables.write(connected_components(nodes, links).withColumnRenamed("id", "doc_id"), "components")
     needs = tables.write(_needs(members), "needs")
-    tied = sets.join(needs.where("need <= 0").select("doc_id").distinct(), "doc_id", "left_semi")
-    rarest = tables.write(_rarest_shingles(tied), "rarest")
-    across = _pairs_across(members, rarest, components, needs).join(first, ["a", "b"], "left_anti")
-    more = tables.write(_links(across, sets), "more")
+    heads = tables.write(_head_pairs(members, needs), "heads")
+    links = tables.write(_links(heads.where("place = 1").select("a", "b"), sets), "links")
+    nodes = needs.select(F.col("doc_id").alias("id")).distinct()
+    components = tables.write(connected_components(nodes, links).withColumnRenamed("id", "doc_id"), "components")
+    tied = needs.where("need <= 0").select("doc_id").distinct()
+    rarest = tables.write(_rarest_shingles(only(sets, tied)), "rarest")
+    of = lambda name: components.select(F.col("doc_id").alias(name), F.col("component_id").alias(f"of_{name}"))
+    later = heads.where("place > 1").join(of("a"), "a").join(of("b"), "b").where("of_a <> of_b").select("a", "b")
+    across = later.union(_pairs_across(members, rarest, components, needs)).distinct()
+    across = tables.write(across.join(heads.where("place = 1"), ["a", "b"], "left_anti"), "across")
+    plausible = tables.write(_plausible(across, sets), "plausible")
+    more = tables.write(_links(plausible, sets), "more")
     if not more.isEmpty():
         components = connected_components(nodes, links.union(more)).withColumnRenamed("id", "doc_id")
     groups = distinct.select("set_key", "doc_id").join(components, "doc_id", "left")
