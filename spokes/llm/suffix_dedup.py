@@ -2,7 +2,8 @@
 
 Every 50-byte window belongs to its minimizer, the 8-byte string in it with the least hash, so
 equal windows anywhere in the corpus have equal minimizers. Neighbouring windows mostly share
-theirs and travel together as one stretch of text to the bucket of that minimizer. There the
+theirs and travel together as one stretch of text to the bucket of that minimizer. Windows of a
+minimizer that is too frequent for one bucket are dealt by a longer one instead. In a bucket the
 stretches are concatenated and their suffixes sorted: two suffixes are compared by finding their
 common extension with a binary search over prefix hashes and looking at the byte behind it, and
 runs of equal suffixes are verified byte by byte. The smallest document of each run keeps the
@@ -23,9 +24,12 @@ from pyspark.sql import functions as F
 from spokes.llm.batches import PrefixHashes, mix, slices, text_buffer
 
 LENGTH = 50
-MINIMIZER = 8
+#: Bytes in a minimizer, and in those that take over where the one before is too frequent.
+MINIMIZERS = 8, 16, 32
 #: Text that one slice of documents, and about what one bucket of stretches, holds.
 SLICE_BYTES, BUCKET_BYTES = 1 << 21, 1 << 23
+#: Text from which frequent minimizers are estimated. It only decides how evenly buckets fill.
+SAMPLE_BYTES = 1 << 25
 #: Bytes of stretches for each byte of text, as neighbouring stretches overlap.
 OVERLAP = 3.4
 
@@ -131,16 +135,16 @@ def _in_earlier(data: np.ndarray, hashes: PrefixHashes, starts: np.ndarray, size
     return late
 
 
-def stretches(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def stretches(data: np.ndarray, offsets: np.ndarray, minimizer: int = MINIMIZERS[0]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """First and last window of each stretch, and the hash of its minimizer."""
-    n = len(data) - MINIMIZER + 1
-    if n <= LENGTH - MINIMIZER:
+    n = len(data) - minimizer + 1
+    if n <= LENGTH - minimizer:
         return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint64)
     at = np.arange(n)
-    keys = mix(PrefixHashes(data).of(at, at + MINIMIZER)) >> np.uint64(1)
+    keys = mix(PrefixHashes(data).of(at, at + minimizer)) >> np.uint64(1)
     # Strings that repeat within themselves, as in rulers and padding, come last: only windows
     # made of nothing else belong to them, so those with other text around don't all meet there.
-    half = MINIMIZER // 2
+    half = minimizer // 2
     same = data[half:] == data[:-half]
     monotone = same[:n].copy()
     for k in range(1, half):
@@ -148,7 +152,7 @@ def stretches(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nda
     keys[monotone] |= np.uint64(1 << 63)
     bits = np.uint64(max(int(n).bit_length(), 1))
     least = keys >> bits << bits | at.astype(np.uint64)
-    span, reach = LENGTH - MINIMIZER + 1, 1
+    span, reach = LENGTH - minimizer + 1, 1
     while reach < span:
         step = min(reach, span - reach)
         least = np.minimum(least[:-step], least[step:])
@@ -175,6 +179,52 @@ def stretches(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nda
     return first, np.minimum(last, first + span - 1), owner
 
 
+def _gather(first: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Positions of the bytes of all pieces first:first + size, one piece after the other."""
+    ends = np.cumsum(sizes)
+    return np.arange(ends[-1] if len(ends) else 0) + np.repeat(first - ends + sizes, sizes)
+
+
+def even_stretches(data: np.ndarray, offsets: np.ndarray, frequent: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The stretches of a text, where those of frequent minimizers are dealt anew by longer ones.
+
+    Which minimizer a window gets depends on its 50 bytes only, so equal windows still meet."""
+    first, last, keys = stretches(data, offsets)
+    for minimizer in MINIMIZERS[1:]:
+        again = np.isin(keys, frequent)
+        if not again.any():
+            break
+        sizes = last[again] - first[again] + LENGTH
+        edges = np.append(0, np.cumsum(sizes))
+        a, b, owner = stretches(data[_gather(first[again], sizes)], edges, minimizer)
+        shift = (first[again] - edges[:-1])[np.searchsorted(edges, a, "right") - 1]
+        first, last, keys = (np.append(old[~again], new) for old, new in ((first, a + shift), (last, b + shift), (keys, owner)))
+    order = np.argsort(first, kind="stable")
+    return first[order], last[order], keys[order]
+
+
+def _weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Bytes of stretches by minimizer, for every size of minimizer that another one follows."""
+    for part in slices(batches, "text", SLICE_BYTES):
+        data, offsets = text_buffer(part.column("text"))
+        for minimizer in MINIMIZERS[:-1]:
+            first, last, keys = stretches(data, offsets, minimizer)
+            found, at = np.unique(keys, return_inverse=True)
+            weights = np.bincount(at, last - first + LENGTH, len(found)).astype(np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(weights)], ["minimizer", "n_bytes"])
+
+
+def frequent_minimizers(rows: DataFrame, size: int) -> np.ndarray:
+    """Minimizers whose stretches would fill over a quarter of a bucket, estimated on a sample of
+    about ``SAMPLE_BYTES`` of the ``size`` bytes of text. There are a few for each bucket at most."""
+    if size * OVERLAP <= BUCKET_BYTES:
+        return np.zeros(0, np.uint64)
+    share = min(1.0, SAMPLE_BYTES / size)
+    weights = rows.sample(share, seed=0).mapInArrow(_weigh, "minimizer long, n_bytes long").groupBy("minimizer").agg(F.sum("n_bytes").alias("n_bytes"))
+    found = weights.where(F.col("n_bytes") > share * BUCKET_BYTES / 4).select("minimizer").toArrow()
+    return found.column("minimizer").to_numpy().view(np.uint64)
+
+
 _CODEC = pa.Codec("zstd", compression_level=3)
 
 
@@ -190,7 +240,7 @@ def _unpack(data: list[bytes], count: list[int], kind: type) -> np.ndarray:
     return np.concatenate([np.zeros((0, size), np.uint8), *parts]).reshape(-1).view(kind)
 
 
-def _dealer(buckets: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _dealer(buckets: int, frequent: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Deals the stretches of documents to buckets. Of stretches that several documents of a
     slice share, only the smallest document's goes to their bucket; the others are known to go
     and travel to any one bucket, so a string that most documents have doesn't fill its own."""
@@ -199,7 +249,7 @@ def _dealer(buckets: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Re
         for part in slices(batches, "text", SLICE_BYTES):
             part = part.take(pa.compute.sort_indices(part.column("doc_id")))
             data, offsets = text_buffer(part.column("text"))
-            first, last, keys = stretches(data, offsets)
+            first, last, keys = even_stretches(data, offsets, frequent)
             if not len(first):
                 continue
             text = np.searchsorted(offsets, first, "right") - 1
@@ -213,8 +263,7 @@ def _dealer(buckets: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Re
             for a, b in zip(edges, np.append(edges[1:], len(order))):
                 own = order[a:b]
                 shown = own[~late[own]]
-                ends = np.cumsum(sizes[shown])
-                where = np.arange(ends[-1] if len(ends) else 0) + np.repeat(first[shown] - ends + sizes[shown], sizes[shown])
+                where = _gather(first[shown], sizes[shown])
                 starts = (first - offsets[text])[own].astype(np.int32)
                 # A size of 0 more than 127 marks stretches without text.
                 marks = (sizes[own] + 128 * late[own]).astype(np.uint8)
@@ -297,6 +346,14 @@ _CUT = "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary, re
 _CUT_NAMES = ["doc_id", "n_bytes", "n_removed", "n_spans", "kept", "removed", "kept_sha256"]
 
 
+def deal_stretches(rows: DataFrame) -> DataFrame:
+    """The stretches of all texts, packed by ``bucket``: each holds about ``BUCKET_BYTES`` of them,
+    however large the corpus and however frequent some strings in it."""
+    size = rows.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
+    buckets = int(size * OVERLAP / BUCKET_BYTES) + 1
+    return rows.dropna().mapInArrow(_dealer(buckets, frequent_minimizers(rows.dropna(), size)), _DEALT)
+
+
 def remove_repeats(docs: DataFrame) -> DataFrame:
     """Each document without the bytes of 50-byte strings that start in a smaller document too.
 
@@ -308,10 +365,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     one text; rows without a doc_id are left as they are.
     """
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    size = rows.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
-    buckets = int(size * OVERLAP / BUCKET_BYTES) + 1
-    dealt = rows.dropna().mapInArrow(_dealer(buckets), _DEALT)
-    late = dealt.groupBy("bucket").applyInArrow(_late_windows, "doc_id long, start long, end long")
+    late = deal_stretches(rows).groupBy("bucket").applyInArrow(_late_windows, "doc_id long, start long, end long")
     spans = late.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("late"))
     packed = rows.mapInArrow(_packed_texts, "doc_id long, n_bytes long, packed binary")
     return packed.join(spans, "doc_id", "left").mapInArrow(_cut, _CUT)
