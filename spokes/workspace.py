@@ -64,11 +64,13 @@ class Scratch:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Reliable checkpoint: writes ``df`` to the shared folder and returns a DataFrame
-    whose plan starts from those files, so lost executors never force a recompute of
-    the whole history (iterative graph jobs)."""
-    shared_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Writes ``df`` to the shared folder and returns a DataFrame whose plan starts from those
+    files, so lost executors never force a recompute of the whole history (iterative jobs).
+
+    The files also tell Spark their real size. A checkpoint would carry on the size estimated for
+    its plan, in which every join multiplies: over the rounds of an iteration, that number alone
+    fills the driver's memory."""
+    return Scratch(df.sparkSession, "step").write(df, "rows")
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:

@@ -10,6 +10,7 @@ from spokes.operators.sequences import sessions
 from spokes.plans.bike_usage import rebalancing_moves, usage_sessions
 from spokes.plans.network import trip_edges
 from spokes.plans.segmentation import merged_trips
+from spokes.workspace import cut_lineage
 
 
 def brute_sessions(rows, gap):
@@ -140,3 +141,11 @@ def test_components_keep_stations_seen_only_on_half_known_trips(spark):
     stations = spark.createDataFrame([(1,), (5,)], "id bigint")
     got = {r.station_id: r.component_id for r in station_components(trips, stations).collect()}
     assert got == {1: 1, 2: 1, 3: 1, 4: 4, 5: 5, 8: 8, 9: 9}
+
+
+def test_estimated_sizes_stay_true_over_the_rounds_of_an_iteration(spark):
+    ranks = spark.range(50).select("id", F.col("id").alias("r"))
+    for _ in range(5):
+        ranks = cut_lineage(ranks.join(ranks.select("id", F.col("r").alias("other")), "id").select("id", "r"))
+    assert ranks.count() == 50
+    assert ranks._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < 1_000_000
