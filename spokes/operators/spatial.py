@@ -300,6 +300,24 @@ def segment_cells(segments: DataFrame, radius: float, size: float) -> DataFrame:
     return ends.withColumn("cy", F.explode(_cell_range(F.least("_a", "_b") - r, F.greatest("_a", "_b") + r, size))).drop("_a", "_b")
 
 
+def _near_segments(
+    points: DataFrame, segments: DataFrame, radius: float, point_id: str, line_id: str, size: float
+) -> DataFrame:
+    """``point_id, line_id, distance_m`` for every point and segment within ``radius``; a line
+    comes once for each of its segments in reach."""
+    pts = points.where(F.col("easting").isNotNull() & F.col("northing").isNotNull()).select(
+        point_id,
+        F.col("easting").alias("px"),
+        F.col("northing").alias("py"),
+        _cell(F.col("easting"), size).alias("cx"),
+        _cell(F.col("northing"), size).alias("cy"),
+    )
+    segs = segment_cells(segments.select(line_id, "x1", "y1", "x2", "y2"), radius, size)
+    d = point_segment_distance(F.col("px"), F.col("py"), F.col("x1"), F.col("y1"), F.col("x2"), F.col("y2"))
+    pairs = pts.join(segs, ["cx", "cy"], "inner").select(point_id, line_id, d.alias("distance_m"))
+    return pairs.where(F.col("distance_m") <= F.lit(radius))
+
+
 def within_distance_join(
     points: DataFrame,
     segments: DataFrame,
@@ -316,28 +334,8 @@ def within_distance_join(
     :func:`segment_cells` gives; each point sits in one cell, so every candidate pair meets
     in exactly one task.
     """
-    size = cell or radius
-    pts = points.where(F.col("easting").isNotNull() & F.col("northing").isNotNull()).select(
-        point_id,
-        F.col("easting").alias("px"),
-        F.col("northing").alias("py"),
-        _cell(F.col("easting"), size).alias("cx"),
-        _cell(F.col("northing"), size).alias("cy"),
-    )
-    r = F.lit(radius)
-    segs = segment_cells(segments.select(line_id, "x1", "y1", "x2", "y2"), radius, size)
-    pairs = pts.join(segs, ["cx", "cy"], "inner").select(
-        point_id,
-        line_id,
-        point_segment_distance(
-            F.col("px"), F.col("py"), F.col("x1"), F.col("y1"), F.col("x2"), F.col("y2")
-        ).alias("d"),
-    )
-    return (
-        pairs.where(F.col("d") <= r)
-        .groupBy(point_id, line_id)
-        .agg(F.min("d").alias("distance_m"))
-    )
+    near = _near_segments(points, segments, radius, point_id, line_id, cell or radius)
+    return near.groupBy(point_id, line_id).agg(F.min("distance_m").alias("distance_m"))
 
 
 def _spacing(extent: Row) -> float:
@@ -370,15 +368,16 @@ def nearest_line_join(
         F.count(F.lit(1)).alias("n"),
         F.avg(segment_length()).alias("length"),
     ).first()
-    # A point meets the segments of its own cell and those beside it.
-    reach = max(_spacing(extent) * math.sqrt(candidates) / 3, extent["length"] or 0.0)
+    # A point meets the segments of its own cell and those beside it. Segments much longer than
+    # the reach would fill too many cells.
+    reach = max(_spacing(extent) * math.sqrt(candidates) / 3, (extent["length"] or 0.0) / 8)
     pending, settled = points, []
     while reach < radius and (not settled or not pending.isEmpty()):
-        near = within_distance_join(pending, segments, reach, point_id, line_id)
+        near = _near_segments(pending, segments, reach, point_id, line_id, reach)
         settled.append(cut_lineage(nearest_per_point(near, point_id, line_id, "distance_m")))
         pending = pending.join(settled[-1].select(point_id), point_id, "left_anti")
         reach *= growth
-    last = within_distance_join(pending, segments, radius, point_id, line_id)
+    last = _near_segments(pending, segments, radius, point_id, line_id, radius)
     return reduce(DataFrame.unionByName, settled, nearest_per_point(last, point_id, line_id, "distance_m"))
 
 

@@ -1,7 +1,11 @@
+import math
+import random
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from spokes.operators import spatial
 from spokes.operators.spatial import line_segments, project_points
 from spokes.plans import spatial_views as views
 from spokes.sources.tables import read_table
@@ -114,3 +118,30 @@ def test_trip_distances_match_station_positions(spark, sf001):
             )
         want.append((r.trip_id, r.start_time, r.start_station_id, r.end_station_id, math.hypot(dx, dy), direction))
     assert_same_rows(od_distances(merged, stations).collect(), want, digits=3)
+
+
+def test_nearest_line_meets_few_segments_though_they_are_long(spark, monkeypatch):
+    rng = random.Random(2)
+    lines = [(i, x, 10.0 * i, x + 2000.0, 10.0 * i) for i in range(400) for x in [rng.uniform(0, 4000)]]
+    points = [(i, rng.uniform(1000, 5000), rng.uniform(0, 4000)) for i in range(100)]
+    met = []
+    search = spatial._near_segments
+
+    def counted(*args):
+        near = search(*args)
+        met.append(near.count())
+        return near
+
+    monkeypatch.setattr(spatial, "_near_segments", counted)
+    found = spatial.nearest_line_join(
+        spark.createDataFrame(points, "id long, easting double, northing double"),
+        spark.createDataFrame(lines, "lane_id long, x1 double, y1 double, x2 double, y2 double"),
+        3000.0,
+    )
+    got = {r["id"]: (r["lane_id"], round(r["distance_m"], 6)) for r in found.collect()}
+    want = {}
+    for i, x, y in points:
+        d, lane = min((math.hypot(max(x1 - x, 0.0, x - x2), y - y1), lane) for lane, x1, y1, x2, _ in lines)
+        want[i] = (lane, round(d, 6))
+    assert got == want
+    assert sum(met) < 80 * len(points)
