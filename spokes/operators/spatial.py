@@ -37,6 +37,8 @@ from spokes.workspace import cut_lineage
 
 # Default grid cell in degrees for containment tests on stored coordinates.
 DEGREE_CELL = 1.0 / 64
+# Pairs of points and segments that one task of a distance search tests, about.
+TASK_PAIRS = 5_000_000
 
 
 def _cell(c: Column, size: float) -> Column:
@@ -110,11 +112,12 @@ def line_segments(lines: DataFrame, id_col: str = "lane_id", geom: str = "geom")
         F.col("s.b.x").alias("bx"),
         F.col("s.b.y").alias("by"),
     )
+    # Only missing degrees give missing metres. A filter on the metres would move below the
+    # projection, with its whole series written out in place of each column.
+    flat = flat.dropna(subset=["ax", "ay", "bx", "by"])
     flat = with_utm(flat, "ax", "ay", "x1", "y1")
     flat = with_utm(flat, "bx", "by", "x2", "y2")
-    return flat.drop("ax", "ay", "bx", "by").where(
-        F.col("x1").isNotNull() & F.col("x2").isNotNull()
-    )
+    return flat.drop("ax", "ay", "bx", "by")
 
 
 def segment_length() -> Column:
@@ -300,11 +303,18 @@ def segment_cells(segments: DataFrame, radius: float, size: float) -> DataFrame:
     return ends.withColumn("cy", F.explode(_cell_range(F.least("_a", "_b") - r, F.greatest("_a", "_b") + r, size))).drop("_a", "_b")
 
 
+#: The cell and, in a crowded cell, the slice of its points: where a pair meets.
+_MEETING = ["cx", "cy", "_slice"]
+
+
 def _near_segments(
-    points: DataFrame, segments: DataFrame, radius: float, point_id: str, line_id: str, size: float
+    points: DataFrame, segments: DataFrame, radius: float, point_id: str, line_id: str, size: float, task_pairs: int = TASK_PAIRS
 ) -> DataFrame:
-    """``point_id, line_id, distance_m`` for every point and segment within ``radius``; a line
-    comes once for each of its segments in reach."""
+    """``point_id, line_id, distance_m`` for every point and segment within ``radius``, with the
+    columns that say where they meet; a line comes once for each of its segments in reach.
+
+    Pairs grow with the product of both tables, so the tasks are as many as the pairs call for:
+    about ``task_pairs`` each. The points of a crowded cell are dealt over several tasks."""
     pts = points.where(F.col("easting").isNotNull() & F.col("northing").isNotNull()).select(
         point_id,
         F.col("easting").alias("px"),
@@ -313,9 +323,18 @@ def _near_segments(
         _cell(F.col("northing"), size).alias("cy"),
     )
     segs = segment_cells(segments.select(line_id, "x1", "y1", "x2", "y2"), radius, size)
+    crowds = pts.groupBy("cx", "cy").agg(F.count(F.lit(1)).alias("_points"))
+    tests = crowds.join(segs.groupBy("cx", "cy").agg(F.count(F.lit(1)).alias("_segments")), ["cx", "cy"])
+    tests = tests.select("cx", "cy", (F.col("_points") * F.col("_segments")).alias("_tests"))
+    slices = cut_lineage(tests.withColumn("_slices", F.ceil(F.col("_tests") * 8 / F.lit(task_pairs)).cast("int")))
+    tasks = math.ceil((slices.agg(F.sum("_tests")).first()[0] or 0) / task_pairs) + 1
+
+    slices = slices.drop("_tests")
+    pts = pts.join(slices, ["cx", "cy"]).withColumn("_slice", F.pmod(F.xxhash64(point_id), F.col("_slices")).cast("int"))
+    segs = segs.join(slices, ["cx", "cy"]).withColumn("_slice", F.explode(F.sequence(F.lit(0), F.col("_slices") - 1)))
+    pairs = pts.drop("_slices").repartition(tasks, *_MEETING).join(segs.drop("_slices").repartition(tasks, *_MEETING), _MEETING)
     d = point_segment_distance(F.col("px"), F.col("py"), F.col("x1"), F.col("y1"), F.col("x2"), F.col("y2"))
-    pairs = pts.join(segs, ["cx", "cy"], "inner").select(point_id, line_id, d.alias("distance_m"))
-    return pairs.where(F.col("distance_m") <= F.lit(radius))
+    return pairs.select(*_MEETING, point_id, line_id, d.alias("distance_m")).where(F.col("distance_m") <= F.lit(radius))
 
 
 def within_distance_join(
@@ -325,6 +344,7 @@ def within_distance_join(
     point_id: str = "id",
     line_id: str = "lane_id",
     cell: float | None = None,
+    task_pairs: int = TASK_PAIRS,
 ) -> DataFrame:
     """Every (point, line) pair whose least point-to-segment distance is at most
     ``radius``: ``point_id, line_id, distance_m``.
@@ -332,10 +352,13 @@ def within_distance_join(
     ``points`` has ``point_id, easting, northing``; ``segments`` has
     ``line_id, x1, y1, x2, y2``. Each segment is replicated into the cells that
     :func:`segment_cells` gives; each point sits in one cell, so every candidate pair meets
-    in exactly one task.
+    in exactly one task, and pairs are never shuffled.
     """
-    near = _near_segments(points, segments, radius, point_id, line_id, cell or radius)
-    return near.groupBy(point_id, line_id).agg(F.min("distance_m").alias("distance_m"))
+    # Both are read several times, so they are not derived anew each time.
+    points, segments = cut_lineage(points.select(point_id, "easting", "northing")), cut_lineage(segments)
+    near = _near_segments(points, segments, radius, point_id, line_id, cell or radius / 2, task_pairs)
+    # With the meeting place among its keys, the least distance is found where the pairs are made.
+    return near.groupBy(*_MEETING, point_id, line_id).agg(F.min("distance_m").alias("distance_m")).drop(*_MEETING)
 
 
 def _spacing(extent: Row) -> float:

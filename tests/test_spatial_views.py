@@ -145,3 +145,14 @@ def test_nearest_line_meets_few_segments_though_they_are_long(spark, monkeypatch
         want[i] = (lane, round(d, 6))
     assert got == want
     assert sum(met) < 80 * len(points)
+
+
+def test_lane_pairs_are_dealt_over_as_many_tasks_as_they_call_for(spark):
+    points = spark.createDataFrame([(i, 10.0 * i, 5.0) for i in range(200)], "id long, easting double, northing double")
+    lines = [(i, 10.0 * i, 0.0, 10.0 * i + 30.0, 0.0) for i in range(200)]
+    segments = spark.createDataFrame(lines, "lane_id long, x1 double, y1 double, x2 double, y2 double")
+    found = spatial.within_distance_join(points, segments, 1000.0, task_pairs=1000)
+    want = {(p, i) for p in range(200) for i, x1, _, x2, _ in lines if math.hypot(max(x1 - 10.0 * p, 0.0, 10.0 * p - x2), 5.0) <= 1000.0}
+    assert {(r.id, r.lane_id) for r in found.collect()} == want
+    per_task = [r["count"] for r in found.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(per_task) > 20 and sum(per_task) == len(want) and max(per_task) < len(want) / 4
