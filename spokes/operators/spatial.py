@@ -394,7 +394,7 @@ def nearest_line_join(
     # A point meets the segments of its own cell and those beside it. Segments much longer than
     # the reach would fill too many cells.
     reach = max(_spacing(extent) * math.sqrt(candidates) / 3, (extent["length"] or 0.0) / 8)
-    pending, settled = points, []
+    pending, settled = cut_lineage(points), []
     while reach < radius and (not settled or not pending.isEmpty()):
         near = _near_segments(pending, segments, reach, point_id, line_id, reach)
         settled.append(cut_lineage(nearest_per_point(near, point_id, line_id, "distance_m")))
@@ -405,8 +405,8 @@ def nearest_line_join(
 
 
 def nearest_per_point(pairs: DataFrame, point_id: str, other_id: str, dist: str) -> DataFrame:
-    """Least distance per point, ties to the lowest other id. A hash aggregate on the
-    point id with a struct minimum: no sort of the candidate pairs is needed."""
+    """Least distance per point, ties to the lowest other id. Spark sorts the pairs of a task
+    for a struct minimum, so callers keep a task's pairs few."""
     best = pairs.groupBy(point_id).agg(F.min(F.struct(F.col(dist), F.col(other_id))).alias("_b"))
     return best.select(point_id, F.col(f"_b.{other_id}").alias(other_id), F.col(f"_b.{dist}").alias(dist))
 

@@ -139,7 +139,7 @@ def zip_community_pairs(zips: DataFrame, communities: DataFrame) -> DataFrame:
 
 def _station_positions(stations: DataFrame) -> DataFrame:
     """Located stations in metres with their position as one key column ``_pos``."""
-    proj = project_points(stations).where(F.col("easting").isNotNull() & F.col("northing").isNotNull())
+    proj = project_points(stations.where("geom.x is not null and geom.y is not null"))
     return proj.withColumn("_pos", F.struct("easting", "northing"))
 
 

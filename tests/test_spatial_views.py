@@ -156,3 +156,12 @@ def test_lane_pairs_are_dealt_over_as_many_tasks_as_they_call_for(spark):
     assert {(r.id, r.lane_id) for r in found.collect()} == want
     per_task = [r["count"] for r in found.groupBy(F.spark_partition_id()).count().collect()]
     assert len(per_task) > 20 and sum(per_task) == len(want) and max(per_task) < len(want) / 4
+
+
+def test_nearest_lanes_hold_few_pairs_in_a_task(spark, monkeypatch):
+    monkeypatch.setattr(spatial._near_segments, "__defaults__", (500,))
+    points = spark.createDataFrame([(i, 10.0 * i, 5.0) for i in range(400)], "id long, easting double, northing double")
+    segments = spark.createDataFrame([(i, 10.0 * i, 0.0, 10.0 * i, 1.0) for i in range(400)], "lane_id long, x1 double, y1 double, x2 double, y2 double")
+    near = spatial._near_segments(points, segments, 100.0, "id", "lane_id", 100.0)
+    assert max(r["count"] for r in near.groupBy(F.spark_partition_id()).count().collect()) < 1500
+    assert {r.id: r.lane_id for r in spatial.nearest_line_join(points, segments, 1000.0).collect()} == {i: i for i in range(400)}
