@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spokes.functions.geometry import bearing_degrees, compass_direction, planar_distance
@@ -31,6 +31,7 @@ from spokes.operators.spatial import (
     within_distance_join,
 )
 from spokes.sources.tables import read_table
+from spokes.workspace import cut_lineage
 
 LANE_RADIUS_M = 1000.0
 DENSITY_RADIUS_M = 500.0
@@ -222,56 +223,60 @@ def profile_stations(
     ).distinct()
 
 
+def _pairs(firsts: DataFrame, seconds: DataFrame, slices: int) -> DataFrame:
+    """Ordered pairs of different stations of one zip row, dealt over tasks by ``_slice`` of
+    the first station. Every slice gets all second stations, which are far fewer than pairs."""
+    a = F.struct("id", "name", "easting", "northing")
+    everywhere = seconds.withColumn("_slice", F.explode(F.sequence(F.lit(0), F.lit(slices - 1))))
+    both = firsts.select("_slice", "zip_id", "zip", a.alias("_a"), F.lit(None).cast(seconds.select(a.alias("_a")).schema["_a"].dataType).alias("_b"))
+    both = both.unionByName(everywhere.select("_slice", "zip_id", "zip", F.lit(None).cast(both.schema["_a"].dataType).alias("_a"), a.alias("_b")))
+    met = both.repartition(slices, "_slice").groupBy("_slice", "zip_id", "zip").agg(F.collect_list("_a").alias("_a"), F.collect_list("_b").alias("_b"))
+    pairs = met.select("_slice", "zip", F.explode("_a").alias("_a"), "_b").select("_slice", "zip", "_a", F.explode("_b").alias("_b"))
+    ends = [F.col(c) for c in ("_a.easting", "_a.northing", "_b.easting", "_b.northing")]
+    return pairs.where(F.col("_a.id") != F.col("_b.id")).select(
+        "_slice",
+        F.col("_a.id").alias("station_1"),
+        F.col("_a.name").alias("station_1_name"),
+        F.col("_b.id").alias("station_2"),
+        F.col("_b.name").alias("station_2_name"),
+        "zip",
+        planar_distance(*ends).alias("distance_meters"),
+        compass_direction(bearing_degrees(*ends)).alias("direction"),
+    )
+
+
 def station_pairs(stations: DataFrame, zips: DataFrame, slice_size: int = PAIR_SLICE_SIZE) -> DataFrame:
     """Ordered pairs of different stations inside one zip polygon row, with distance,
     rank among pairs of the same first-station name, zip statistics, comparison label
     and compass direction.
 
-    Pairs are made by an equi-join on the polygon row, so the work is quadratic only
-    inside each zip, which is the size of the output itself. A zip row holding many
-    stations is cut into slices of about ``slice_size`` first stations; the second
-    stations are replicated once per slice, so each slice's pairs are made by its own
-    task instead of the whole zip meeting in one.
+    Pairs are as many as the square of a zip's stations, so they are made where they are
+    ranked and never shuffled: first stations are cut by name into slices of about
+    ``slice_size``, and each slice meets the stations of its zips in a task of its own. Only a
+    name that has more stations than a slice is ranked over several tasks.
     """
-    located = locate_in_zips(stations, zips)
     proj = project_points(stations).join(stations.select("id", "name"), "id")
-    pts = located.join(proj, "id")
-    slices = pts.groupBy("zip_id").agg(
-        F.ceil(F.count(F.lit(1)) / F.lit(slice_size)).cast("int").alias("_slices")
-    )
-    pts = pts.join(slices, "zip_id")
-    a = pts.select(
-        F.col("id").alias("station_1"),
-        F.col("name").alias("station_1_name"),
-        "zip_id",
-        "zip",
-        F.col("easting").alias("ax"),
-        F.col("northing").alias("ay"),
-        F.pmod(F.xxhash64("id"), F.col("_slices")).cast("int").alias("_slice"),
-    )
-    b = pts.select(
-        F.col("id").alias("station_2"),
-        F.col("name").alias("station_2_name"),
-        "zip_id",
-        F.col("easting").alias("bx"),
-        F.col("northing").alias("by"),
-        F.explode(F.sequence(F.lit(0), F.col("_slices") - 1)).alias("_slice"),
-    )
-    pairs = a.join(b, ["zip_id", "_slice"]).where(F.col("station_1") != F.col("station_2"))
-    pairs = pairs.select(
-        "station_1",
-        "station_1_name",
-        "station_2",
-        "station_2_name",
-        "zip",
-        planar_distance(F.col("ax"), F.col("ay"), F.col("bx"), F.col("by")).alias("distance_meters"),
-        compass_direction(bearing_degrees(F.col("ax"), F.col("ay"), F.col("bx"), F.col("by"))).alias("direction"),
-    )
-    stats = pairs.groupBy("zip").agg(
+    pts = locate_in_zips(stations, zips).join(proj, "id")
+    namesakes = F.count(F.lit(1)).over(Window.partitionBy("name"))
+    pts = cut_lineage(pts.withColumn("_common", namesakes > slice_size))
+    slices = max(1, -(-pts.count() // slice_size))
+
+    def dealt(firsts: DataFrame, by: str) -> DataFrame:
+        return _pairs(firsts.withColumn("_slice", F.pmod(F.xxhash64(by), F.lit(slices)).cast("int")), pts, slices)
+
+    # One row per zip code.
+    stats = dealt(pts, "id").groupBy("zip").agg(
         F.avg("distance_meters").alias("avg_meters_per_zip"),
         F.min("distance_meters").alias("min_meters_per_zip"),
         F.max("distance_meters").alias("max_meters_per_zip"),
     )
+    nearer = Window.partitionBy("_slice", "station_1_name").orderBy("distance_meters")
+    joined = dealt(pts.where(~F.col("_common")), "name").withColumn("rank", F.rank().over(nearer))
+    common = pts.where("_common")
+    if not common.isEmpty():
+        # Pairs of one first name are ranked in rings, so a common name is no single task.
+        ring = F.floor(F.col("distance_meters") / RANK_RING_M)
+        joined = joined.unionByName(ranked(dealt(common, "id"), "station_1_name", "distance_meters", ring))
     d = F.col("distance_meters")
     label = (
         F.when(d == F.col("max_meters_per_zip"), F.lit("Maximum"))
@@ -279,10 +284,7 @@ def station_pairs(stations: DataFrame, zips: DataFrame, slice_size: int = PAIR_S
         .when(d < F.col("avg_meters_per_zip"), F.lit("Less Than Average"))
         .otherwise(F.lit("Greater Than Average"))
     )
-    # Pairs of one first name are ranked in rings, so a common name is no single task.
-    ring = F.floor(F.col("distance_meters") / RANK_RING_M)
-    joined = ranked(pairs, "station_1_name", "distance_meters", ring).join(stats, "zip")
-    return joined.select(
+    return joined.join(F.broadcast(stats), "zip").select(
         "rank",
         "station_1",
         "station_1_name",

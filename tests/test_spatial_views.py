@@ -165,3 +165,9 @@ def test_nearest_lanes_hold_few_pairs_in_a_task(spark, monkeypatch):
     near = spatial._near_segments(points, segments, 100.0, "id", "lane_id", 100.0)
     assert max(r["count"] for r in near.groupBy(F.spark_partition_id()).count().collect()) < 1500
     assert {r.id: r.lane_id for r in spatial.nearest_line_join(points, segments, 1000.0).collect()} == {i: i for i in range(400)}
+
+
+def test_station_pairs_are_ranked_where_they_are_made(spark, sf001):
+    pairs = views.station_pairs(read_table(spark, sf001, "stations"), read_table(spark, sf001, "zip_areas"), slice_size=8)
+    plan = pairs._jdf.queryExecution().executedPlan().toString()
+    assert "Window" in plan and "hashpartitioning(station_1_name" not in plan
