@@ -7,7 +7,7 @@ busy station is as many rows as it has days.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spokes.functions.temporal import day_type, season_of, start_year
@@ -23,9 +23,13 @@ def daily_departures(clean: DataFrame) -> DataFrame:
         .groupBy(F.col("start_station_id").alias("station_id"), F.to_date("start_time").alias("trip_date"))
         .agg(F.count(F.lit(1)).alias("departures"))
     )
-    open_days = counted.groupBy("station_id").agg(F.min("trip_date").alias("first"), F.max("trip_date").alias("last"))
-    every_day = open_days.select("station_id", F.explode(F.sequence("first", "last")).alias("trip_date"), F.lit(0).cast("long").alias("departures"))
-    return counted.unionByName(every_day).groupBy("station_id", "trip_date").agg(F.sum("departures").alias("departures"))
+    # Each day with departures brings the empty days up to the next one, so that no task has to
+    # hold every day of its stations to add them up.
+    following = F.lead("trip_date").over(Window.partitionBy("station_id").orderBy("trip_date"))
+    spans = counted.withColumn("_until", F.coalesce(F.date_sub(following, 1), F.col("trip_date")))
+    days = spans.select("station_id", F.explode(F.sequence("trip_date", "_until")).alias("_day"), "trip_date", "departures")
+    departures = F.when(F.col("_day") == F.col("trip_date"), F.col("departures")).otherwise(F.lit(0))
+    return days.select("station_id", F.col("_day").alias("trip_date"), departures.cast("long").alias("departures"))
 
 
 def unusual_days(clean: DataFrame, k: float = TUKEY_K) -> DataFrame:
