@@ -24,7 +24,8 @@ from pyspark.sql import functions as F
 from spokes.llm.batches import PrefixHashes, slices, text_buffer
 
 MODEL_FILE = "piece_bpe_32k.model"
-SLICE_BYTES = 1 << 20
+#: A task needs about 140 bytes of memory for each of these.
+SLICE_BYTES = 1 << 19
 #: Words of more characters are merged one by one with a heap; the steps are the same.
 LONG_WORD = 64
 _SPACE, _END = 32, 255
