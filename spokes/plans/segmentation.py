@@ -5,8 +5,8 @@ Two derived tables feed every report:
 
 - the **merged trips** (``trips_all_years``): the stacked yearly tables with
   ``source_year`` dropped and whole-row duplicates removed (NULLs equal). This is one
-  hash aggregate over all nine columns; repeated rows collapse map-side, so a row copied
-  many times costs no shuffle volume.
+  hash aggregate over all nine columns, after rows were dealt by all of them, so that a
+  task's memory depends on its share of the shuffle, not on the size of the files.
 - the **cleaned trips** (``trips_without_outliers``): stored rows whose ride length is at
   or under the upper Tukey fence of the yearly table that held them, de-duplicated the
   same way.
@@ -53,7 +53,13 @@ def merge_trips(trips: DataFrame) -> DataFrame:
 
     Rows that share a ``trip_id`` but differ anywhere else all stay; no row is filtered.
     """
-    return trips.select(*TRIP_COLUMNS).distinct()
+    return _dealt_by_row(trips.select(*TRIP_COLUMNS)).distinct()
+
+
+def _dealt_by_row(trips: DataFrame) -> DataFrame:
+    """``trips`` with equal rows in the same partition. Nearly all trips differ, so a task that
+    looked for equal rows in its part of a file first would hold that whole part in memory."""
+    return trips.repartition(*TRIP_COLUMNS)
 
 
 def duration_fences(merged: DataFrame, k: float = TUKEY_K) -> DataFrame:
@@ -137,7 +143,7 @@ def merge_with_lengths(trips: DataFrame, years: list[int]) -> DataFrame:
     One hash aggregation yields everything the fences and the outlier test need. The
     masks are a ``bit_or``, which aggregates in generated code like a count, where a
     collected set of years would force the slower object aggregation."""
-    m = trips.groupBy(*TRIP_COLUMNS).agg(*[F.bit_or(mask).alias(name) for name, mask in year_masks(years).items()])
+    m = _dealt_by_row(trips).groupBy(*TRIP_COLUMNS).agg(*[F.bit_or(mask).alias(name) for name, mask in year_masks(years).items()])
     return with_ride_age(m).withColumn("ride_seconds", age_seconds()).drop(*AGE_PARTS)
 
 

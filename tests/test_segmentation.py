@@ -174,3 +174,10 @@ def test_duplicate_report_matches_pandas(spark, data_root):
             want.append((tid, len(g), distinct, sorted(set(int(y) for y in g.source_year)), distinct > 1))
     got = [(r.trip_id, r.stored_rows, r.distinct_rows, r.source_years, r.conflicting) for r in repeated_trip_ids(read_trips(spark, root)).collect()]
     assert sorted(got) == sorted(want)
+
+
+def test_equal_trips_are_looked_for_only_after_they_were_dealt(spark, sf0001):
+    trips = read_trips(spark, sf0001)
+    for merged in (seg.merge_trips(trips), seg.merge_with_lengths(trips, [2018])):
+        plan = merged._jdf.queryExecution().executedPlan().toString()
+        assert "Aggregate" not in plan[plan.index("Exchange") :]
