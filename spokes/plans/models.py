@@ -70,7 +70,9 @@ def station_clusters(stations: DataFrame, k: int = DEFAULT_CLUSTERS) -> DataFram
 
 
 def _trip_features(clean: DataFrame) -> DataFrame:
-    timed = with_ride_age(clean).withColumn("_d", age_seconds())
+    # Lengths that come with the trips are taken as they are: working them out beside all the
+    # other features makes code too long for Java to compile.
+    timed = clean if "ride_seconds" in clean.columns else with_ride_age(clean).withColumn("ride_seconds", age_seconds())
     return timed.select(
         "trip_id",
         "user_type",
@@ -80,7 +82,7 @@ def _trip_features(clean: DataFrame) -> DataFrame:
         is_weekend("start_time").cast("double").alias("weekend"),
         F.month("start_time").cast("double").alias("month"),
         season_of("start_time").alias("season"),
-        F.log1p(F.greatest(F.col("_d"), F.lit(0)).cast("double")).alias("log_seconds"),
+        F.log1p(F.greatest(F.col("ride_seconds"), F.lit(0)).cast("double")).alias("log_seconds"),
         F.coalesce((F.col("start_station_id") == F.col("end_station_id")).cast("double"), F.lit(0.0)).alias("round_trip"),
         F.coalesce((F.year("start_time") - F.col("birthyear")).cast("double"), F.lit(-1.0)).alias("age"),
         F.col("birthyear").isNull().cast("double").alias("age_missing"),
@@ -236,11 +238,11 @@ def station_clusters_kmeans(spark: SparkSession, root: str) -> DataFrame:
 
 
 def user_type_classifier(spark: SparkSession, root: str) -> DataFrame:
-    return user_type_model(cleaned_trips(spark, root), run_folder(spark, "user-type-model"))[0]
+    return user_type_model(cleaned_trips(spark, root, lengths=True), run_folder(spark, "user-type-model"))[0]
 
 
 def trip_duration_regression(spark: SparkSession, root: str) -> DataFrame:
-    return duration_model(cleaned_trips(spark, root), run_folder(spark, "duration-model"))[0]
+    return duration_model(cleaned_trips(spark, root, lengths=True), run_folder(spark, "duration-model"))[0]
 
 
 def station_demand_forecast(spark: SparkSession, root: str) -> DataFrame:

@@ -169,13 +169,14 @@ def fence_values(fences: DataFrame) -> dict[int, float]:
     return {int(r["year"]): float(r["upper_bound"]) for r in rows}
 
 
-def keep_within_fences(merged: DataFrame, years: list[int], fences: dict[int, float]) -> DataFrame:
-    """Distinct rows of which some stored copy is at or under its table year's fence."""
+def keep_within_fences(merged: DataFrame, years: list[int], fences: dict[int, float], lengths: bool = False) -> DataFrame:
+    """Distinct rows of which some stored copy is at or under its table year's fence, with
+    their ``ride_seconds`` if ``lengths`` is set."""
     fits = F.lit(False)
     for i, y in enumerate(years):
         if y in fences:
             fits = fits | (held_in_year(i) & F.coalesce(F.col("ride_seconds") <= F.lit(fences[y]), F.lit(False)))
-    return merged.where(fits).select(*TRIP_COLUMNS)
+    return merged.where(fits).select(*TRIP_COLUMNS, *["ride_seconds"] * lengths)
 
 
 # ---------------------------------------------------------------------------------------
@@ -404,16 +405,16 @@ def merged_trips(spark: SparkSession, root: str) -> DataFrame:
     return merge_trips(read_trips(spark, root))
 
 
-def cleaned_trips(spark: SparkSession, root: str, work: Scratch | None = None) -> DataFrame:
+def cleaned_trips(spark: SparkSession, root: str, work: Scratch | None = None, lengths: bool = False) -> DataFrame:
     """Cleaned trips of a data folder. The merged rows with their table years and ride
     lengths are written once as Parquet, of which each report reads the columns it needs.
     Fences and the outlier test then read those files, so the raw trips are scanned and
     shuffled once instead of twice. They are kept in ``work``, or until the session's process
-    ends."""
+    ends. ``lengths`` adds the ride lengths as ``ride_seconds``."""
     trips = read_trips(spark, root)
     years = table_years(trips)
     merged = (work or Scratch(spark, "merged-trips")).write(merge_with_lengths(trips, years), "merged")
-    return keep_within_fences(merged, years, fence_values(fences_from_lengths(merged)))
+    return keep_within_fences(merged, years, fence_values(fences_from_lengths(merged)), lengths)
 
 
 def trips_all_years(spark: SparkSession, root: str) -> DataFrame:

@@ -181,3 +181,9 @@ def test_equal_trips_are_looked_for_only_after_they_were_dealt(spark, sf0001):
     for merged in (seg.merge_trips(trips), seg.merge_with_lengths(trips, [2018])):
         plan = merged._jdf.queryExecution().executedPlan().toString()
         assert "Aggregate" not in plan[plan.index("Exchange") :]
+
+
+def test_cleaned_trips_carry_their_lengths_when_asked(spark, sf0001):
+    trips = seg.cleaned_trips(spark, sf0001, lengths=True)
+    assert trips.columns == [*seg.TRIP_COLUMNS, "ride_seconds"]
+    assert trips.where("ride_seconds is null").isEmpty() and not trips.isEmpty()
