@@ -1,8 +1,8 @@
 """Structured Streaming over arriving trip files.
 
 - ``ingest_distinct_trips``: appends each micro-batch's new distinct trips to a target
-  table. A batch is de-duplicated, anti-joined (NULL-safe, whole row) against the target
-  and appended, partitioned by start month so that the anti-join reads only the
+  table. A batch is de-duplicated, compared (NULL-safe, whole row) with the target
+  and appended, partitioned by start month so that the comparison reads only the
   months the batch touches. Progress lives in the query checkpoint; a batch replayed after a
   crash finds its rows already present and adds nothing, so the target never loses or
   doubles a row however the input is cut into batches or the query is restarted.
@@ -15,8 +15,6 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -25,6 +23,11 @@ from spokes.sources.tables import STACKED_TRIP_SCHEMA, TRIP_COLUMNS
 
 # Storage partition of ingested trip tables: the first day of the start month.
 PARTITION = "start_month"
+# A month's rows are dealt into so many parts.
+MONTH_PARTS = 32
+PART = "_part"
+# Tasks that write a batch get about so many rows at least.
+ROWS_PER_TASK = 100_000
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -53,27 +56,32 @@ def trip_stream(
     return reader.parquet(folder)
 
 
-def _same_row(a: DataFrame, b: DataFrame) -> Column:
-    return reduce(lambda x, y: x & y, [a[c].eqNullSafe(b[c]) for c in TRIP_COLUMNS])
+def dealt_by_month(trips: DataFrame, month: str) -> DataFrame:
+    """``trips`` with equal rows in the same partition, and those of a ``month`` in a few. So
+    repeated rows can be dropped and the rest written by month without moving rows twice.
+    Group by ``month``, ``PART`` and the trip's columns."""
+    part = F.pmod(F.xxhash64(*TRIP_COLUMNS), F.lit(MONTH_PARTS))
+    return trips.withColumn(PART, part).repartition(month, PART)
 
 
 def new_rows(batch: DataFrame, target: str) -> DataFrame:
     """The distinct rows of ``batch`` that the target does not hold yet, with the storage
-    partition column. The anti-join reads only the target months the batch touches."""
+    partition column. Of the target, only the months that the batch touches are read."""
     spark = batch.sparkSession
-    rows = batch.select(*TRIP_COLUMNS).distinct().withColumn(PARTITION, F.trunc("start_time", "month"))
+    rows = batch.select(*TRIP_COLUMNS, F.trunc("start_time", "month").alias(PARTITION), F.lit(False).alias("_held"))
     if path_exists(spark, target):
         # The batch's months are few, and as literals they prune the table's folders.
         months = [r[0] for r in rows.select(PARTITION).distinct().collect()]
         touched = F.col(PARTITION).isin([m for m in months if m])
         held = spark.read.parquet(target).where(touched | F.col(PARTITION).isNull() if None in months else touched)
-        rows = rows.join(held, _same_row(rows, held) & rows[PARTITION].eqNullSafe(held[PARTITION]), "left_anti")
-    return rows
+        rows = rows.unionByName(held.withColumn("_held", F.lit(True)))
+    different = dealt_by_month(rows, PARTITION).groupBy(PARTITION, PART, *TRIP_COLUMNS).agg(F.max("_held").alias("_held"))
+    return different.where(~F.col("_held")).select(*TRIP_COLUMNS, PARTITION)
 
 
-def _append(rows: DataFrame, target: str) -> None:
-    # Each month folder gets a few files, not one per task; a large month is split over tasks.
-    rows.hint("rebalance", PARTITION).write.mode("append").partitionBy(PARTITION).parquet(target)
+def _append(rows: DataFrame, count: int, target: str) -> None:
+    # Rows are dealt by month, so each month folder gets a few files; a small batch needs few tasks.
+    rows.coalesce(1 + count // ROWS_PER_TASK).write.mode("append").partitionBy(PARTITION).parquet(target)
 
 
 def append_new_rows(batch: DataFrame, target: str) -> int:
@@ -82,7 +90,7 @@ def append_new_rows(batch: DataFrame, target: str) -> int:
     try:
         added = rows.count()
         if added:
-            _append(rows, target)
+            _append(rows, added, target)
     finally:
         rows.unpersist()
     return added
@@ -133,8 +141,9 @@ def count_new_rows(
             counted.select(
                 F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), *keys, count_name
             ).write.mode("overwrite").parquet(delta)
-        if rows.limit(1).count():
-            _append(rows, target)
+        added = rows.count()
+        if added:
+            _append(rows, added, target)
     finally:
         rows.unpersist()
 

@@ -13,6 +13,7 @@ from spokes.streaming.trip_stream import (
     count_new_rows,
     current_counts,
     ingest_distinct_trips,
+    new_rows,
     read_ingested,
     stream_window_counts,
     trip_stream,
@@ -125,3 +126,15 @@ def test_yearly_reader_checks_schema(spark, sf001):
         read_yearly_trips(spark, {2016: f"{work}/y2016", 2017: f"{work}/missing"})
     with pytest.raises(SchemaMismatch):
         read_yearly_trips(spark, {2018: f"{work}/wrong"})
+
+
+def _moves(df):
+    """How often a plan deals rows anew."""
+    return df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
+
+
+def test_a_batch_is_dealt_once_to_be_compared_and_written_by_month(spark, sf001, tmp_path):
+    target = f"{tmp_path}/trips"
+    trips = read_trips(spark, sf001)
+    append_new_rows(trips.where("source_year < 2018"), target)
+    assert _moves(new_rows(trips, target)) == 1
