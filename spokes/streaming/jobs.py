@@ -49,13 +49,14 @@ def station_departures_sliding(spark: SparkSession, root: str) -> DataFrame:
     work = run_folder(spark, "sliding-departures")
     query = stream_window_counts(
         trip_stream(spark, table_path(root, "trips")),
-        F.window("start_time", "1 hour", "15 minutes"),
+        F.window("start_time", "15 minutes"),
         ["start_station_id"],
         "departures",
         f"{work}/trips",
         f"{work}/updates",
         f"{work}/checkpoint",
         where=F.col("start_station_id").isNotNull(),
+        spans=4,
     )
     query.awaitTermination()
     return current_counts(spark, f"{work}/updates", ["start_station_id"], "departures", SLIDING_SCHEMA)

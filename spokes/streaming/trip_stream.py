@@ -122,6 +122,7 @@ def count_new_rows(
     target: str,
     updates: str,
     where: Column | None = None,
+    spans: int = 1,
 ) -> None:
     """One micro-batch of :func:`stream_window_counts`: counts the batch's rows that the
     trip table at ``target`` does not hold yet per window and keys, writes them to
@@ -138,6 +139,12 @@ def count_new_rows(
         if not path_exists(spark, f"{delta}/_SUCCESS"):
             counted = rows if where is None else rows.where(where)
             counted = counted.groupBy(window.alias("window"), *keys).agg(F.count(F.lit(1)).alias(count_name))
+            if spans > 1:
+                # Only counts are multiplied, after those of a key were brought together: it has one a window at most.
+                length, end = F.col("window.end") - F.col("window.start"), F.col("window.end")
+                longer = F.array(*[F.struct((end - length * k).alias("start"), (end + length * (spans - k)).alias("end")) for k in range(1, spans + 1)])
+                counted = counted.repartition(*keys).select(F.explode(longer).alias("window"), *keys, count_name)
+                counted = counted.groupBy("window", *keys).agg(F.sum(count_name).alias(count_name))
             counted.select(
                 F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), *keys, count_name
             ).write.mode("overwrite").parquet(delta)
@@ -158,12 +165,14 @@ def stream_window_counts(
     checkpoint: str,
     where: Column | None = None,
     available_now: bool = True,
+    spans: int = 1,
 ) -> StreamingQuery:
     """Counts distinct trips (whole row, NULLs equal) per time window and keys, over rows
     meeting ``where``, as trips stream in; the distinct trips themselves accumulate in the
-    table at ``target``. Rows arriving late by any amount are counted."""
+    table at ``target``. Rows arriving late by any amount are counted. With ``spans``,
+    counts are for so many consecutive windows at a time, starting at each window."""
     writer = stream.writeStream.foreachBatch(
-        lambda df, batch_id: count_new_rows(df, batch_id, window, keys, count_name, target, updates, where)
+        lambda df, batch_id: count_new_rows(df, batch_id, window, keys, count_name, target, updates, where, spans)
     ).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     return writer.start()

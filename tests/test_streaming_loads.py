@@ -1,3 +1,4 @@
+import datetime as dt
 import os
 import shutil
 import tempfile
@@ -7,7 +8,7 @@ from pyspark.sql import functions as F
 
 from spokes.plans.segmentation import merge_trips
 from spokes.sources.merge_load import merge_yearly_batches, yearly_batches
-from spokes.sources.tables import TRIP_COLUMNS, SchemaMismatch, read_trips, read_yearly_trips
+from spokes.sources.tables import STACKED_TRIP_SCHEMA, TRIP_COLUMNS, SchemaMismatch, read_trips, read_yearly_trips
 from spokes.streaming.trip_stream import (
     append_new_rows,
     count_new_rows,
@@ -138,3 +139,13 @@ def test_a_batch_is_dealt_once_to_be_compared_and_written_by_month(spark, sf001,
     trips = read_trips(spark, sf001)
     append_new_rows(trips.where("source_year < 2018"), target)
     assert _moves(new_rows(trips, target)) == 1
+
+
+def test_overlapping_windows_equal_counts_by_each_window(spark, tmp_path):
+    start = dt.datetime(2019, 5, 1, 8, 20)
+    trips = [(i, start + dt.timedelta(minutes=7 * i), None, 1, i % 2, 2, None, None, None, 2019) for i in range(40)]
+    batch, folder = spark.createDataFrame(trips, STACKED_TRIP_SCHEMA), tmp_path
+    count_new_rows(batch, 0, F.window("start_time", "15 minutes"), ["start_station_id"], "n", f"{folder}/t", f"{folder}/u", spans=4)
+    plain = batch.groupBy(F.window("start_time", "1 hour", "15 minutes").alias("w"), "start_station_id").count()
+    got = spark.read.parquet(f"{folder}/u/batch_id=0").select("window_start", "window_end", "start_station_id", "n")
+    assert_same_rows(got.collect(), plain.select("w.start", "w.end", "start_station_id", "count").collect())
