@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokes.sources.tables import TRIP_COLUMNS
-from spokes.streaming.trip_stream import path_exists
+from spokes.streaming.trip_stream import PART, dealt_by_month, path_exists
 
 LISTINGS = "_listings"
 MONTH = "month"
@@ -50,10 +50,13 @@ def read_corrected(spark: SparkSession, target: str) -> DataFrame:
     return _rows(spark, list(month_paths(spark, target).values())).select(*TRIP_COLUMNS)
 
 
-def _publish(rows: DataFrame, target: str, kept: dict[str, str]) -> None:
-    """Writes months anew and lists them beside those that are kept."""
-    spark, folder = rows.sparkSession, f"{target}/{uuid.uuid4().hex}"
-    rows.withColumn(MONTH, _month()).hint("rebalance", MONTH).write.partitionBy(MONTH).parquet(folder)
+def _publish(stored: DataFrame, target: str, kept: dict[str, str]) -> None:
+    """Writes months anew, with every different row of ``stored`` once and each
+    ``source_year`` of its copies, and lists them beside those that are kept."""
+    spark, folder = stored.sparkSession, f"{target}/{uuid.uuid4().hex}"
+    different = dealt_by_month(stored.withColumn(MONTH, _month()), MONTH).groupBy(MONTH, PART, *TRIP_COLUMNS)
+    rows = different.agg(F.array_sort(F.collect_set("source_year")).alias("source_years"))
+    rows.drop(PART).write.partitionBy(MONTH).parquet(folder)
     written = [r[0] for r in spark.read.option("inferSchema", "false").parquet(folder).select(F.col(MONTH).cast("string")).distinct().collect()]
     listing = kept | {m: f"{folder}/{MONTH}={m}" for m in written}
     # Without its mark of success a listing does not count, so a stopped one is overwritten.
@@ -63,8 +66,7 @@ def _publish(rows: DataFrame, target: str, kept: dict[str, str]) -> None:
 
 def create_merged(trips: DataFrame, target: str) -> None:
     """Writes the first version of the table from stacked yearly tables (``source_year``)."""
-    years = F.array_sort(F.collect_set("source_year")).alias("source_years")
-    _publish(trips.groupBy(*TRIP_COLUMNS).agg(years), target, {})
+    _publish(trips.select(*TRIP_COLUMNS, "source_year"), target, {})
 
 
 def replace_year(corrected: DataFrame, year: int, target: str) -> None:
@@ -74,7 +76,7 @@ def replace_year(corrected: DataFrame, year: int, target: str) -> None:
     correction loaded again leaves the same rows; without rows of that year, old or new, the
     table is not touched."""
     spark, paths = corrected.sparkSession, month_paths(corrected.sparkSession, target)
-    new = corrected.select(*TRIP_COLUMNS).distinct().withColumn("source_years", F.array(F.lit(year)))
+    new = corrected.select(*TRIP_COLUMNS, F.lit(year).alias("source_year"))
     months = new.select(_month().alias(MONTH))
     if paths:
         held = _rows(spark, list(paths.values())).where(F.array_contains("source_years", year))
@@ -85,7 +87,6 @@ def replace_year(corrected: DataFrame, year: int, target: str) -> None:
     rows, old = new, [path for month, path in paths.items() if month in touched]
     if old:
         others = F.filter("source_years", lambda y: y != year)
-        stay = _rows(spark, old).where((F.size(others) > 0) | (F.size("source_years") == 0)).withColumn("source_years", others)
-        both = stay.unionByName(new).groupBy(*TRIP_COLUMNS)
-        rows = both.agg(F.array_sort(F.array_distinct(F.flatten(F.collect_list("source_years")))).alias("source_years"))
+        stay = _rows(spark, old).where((F.size(others) > 0) | (F.size("source_years") == 0))
+        rows = stay.select(*TRIP_COLUMNS, F.explode_outer(others).alias("source_year")).unionByName(new)
     _publish(rows, target, {month: path for month, path in paths.items() if month not in touched})
