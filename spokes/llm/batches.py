@@ -32,29 +32,43 @@ def mix(x: np.ndarray) -> np.ndarray:
 #: A random-looking 64-bit value for each byte, so that sums of them do not cancel.
 BYTE_VALUES = mix(np.arange(1, 257, dtype=np.uint64) * _MULTIPLIER)
 
-_powers = {"up": np.ones(1, np.uint64), "down": np.ones(1, np.uint64)}
+#: Powers of the multiplier and of its inverse modulo 2**64, for the places within a block of
+#: text and for the starts of blocks. Two short tables serve a text of any size up to 4 GB.
+_BLOCK_BITS = 16
+_BLOCK = 1 << _BLOCK_BITS
 
 
-def _power(kind: str, n: int) -> np.ndarray:
-    """The first n powers of the multiplier, or of its inverse, modulo 2**64."""
-    if len(_powers[kind]) < n:
-        steps = np.full(max(n + n // 4, SLICE_BYTES + 1), _MULTIPLIER if kind == "up" else _INVERSE, np.uint64)
-        steps[0] = 1
-        _powers[kind] = np.cumprod(steps)
-    return _powers[kind][:n]
+def _powers(base: np.uint64) -> np.ndarray:
+    steps = np.full(_BLOCK, base, np.uint64)
+    steps[0] = 1
+    return np.cumprod(steps)
+
+
+_UP, _DOWN = _powers(_MULTIPLIER), _powers(_INVERSE)
+_UP_BLOCKS, _DOWN_BLOCKS = (_powers(np.uint64(pow(int(base), _BLOCK, 1 << 64))) for base in (_MULTIPLIER, _INVERSE))
 
 
 class PrefixHashes:
-    """Polynomial hashes of a byte buffer's prefixes; any substring's hash is one lookup."""
+    """Polynomial hashes of a byte buffer's prefixes; any substring's hash is one lookup.
+    They take 8 bytes for each byte of the buffer and next to nothing besides."""
 
     def __init__(self, data: np.ndarray):
         self.sums = np.zeros(len(data) + 1, np.uint64)
-        np.cumsum(BYTE_VALUES[data] * _power("up", len(data)), out=self.sums[1:])
-        self.shift = _power("down", len(data) + 1)
+        for k, a in enumerate(range(0, len(data), _BLOCK)):
+            values = BYTE_VALUES[data[a : a + _BLOCK]]
+            values *= _UP[: len(values)]
+            values *= _UP_BLOCKS[k]
+            sums = self.sums[a + 1 : a + 1 + len(values)]
+            np.cumsum(values, out=sums)
+            sums += self.sums[a]
 
     def of(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """Hashes of data[start:end]; equal substrings have equal hashes wherever they stand."""
-        return (self.sums[ends] - self.sums[starts]) * self.shift[starts]
+        found = self.sums[ends]
+        found -= self.sums[starts]
+        found *= _DOWN[starts & (_BLOCK - 1)]
+        found *= _DOWN_BLOCKS[starts >> _BLOCK_BITS]
+        return found
 
 
 def text_buffer(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:

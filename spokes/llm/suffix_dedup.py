@@ -28,6 +28,8 @@ LENGTH = 50
 MINIMIZERS = 8, 16, 32
 #: Text that one slice of documents, and about what one bucket of stretches, holds.
 SLICE_BYTES, BUCKET_BYTES = 1 << 21, 1 << 23
+#: Stretches whose windows are hashed at a time.
+WINDOW_STEP = 1 << 13
 #: Text from which frequent minimizers are estimated. It only decides how evenly buckets fill.
 SAMPLE_BYTES = 1 << 25
 #: Bytes of stretches for each byte of text, as neighbouring stretches overlap.
@@ -102,6 +104,21 @@ def equal_classes(data: np.ndarray, hashes: PrefixHashes, starts: np.ndarray, si
     return classes
 
 
+def _met_again(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Places of the keys whose first bits occur more than once, and these bits, in their order.
+    Overwrites ``keys``."""
+    # Sorting hash heads with the index packed behind them is faster than an index sort. Heads
+    # that collide only bring a few strings more to the exact comparison.
+    bits = np.uint64(int(len(keys)).bit_length())
+    keys >>= bits
+    keys <<= bits
+    keys |= np.arange(len(keys), dtype=np.uint64)
+    keys.sort()
+    again = (keys[1:] ^ keys[:-1]) >> bits == 0
+    packed = keys[np.append(again, False) | np.append(False, again)]
+    return (packed & ((np.uint64(1) << bits) - np.uint64(1))).astype(np.int64), packed >> bits
+
+
 def _in_earlier(data: np.ndarray, hashes: PrefixHashes, starts: np.ndarray, sizes: np.ndarray, docs: np.ndarray) -> np.ndarray:
     """Which of the strings also belong to a smaller document.
 
@@ -111,16 +128,10 @@ def _in_earlier(data: np.ndarray, hashes: PrefixHashes, starts: np.ndarray, size
     if not len(starts):
         return late
     keys = hashes.of(starts, starts + sizes) + sizes.astype(np.uint64)
-    # Sorting hash heads with the index packed behind them is faster than an index sort. Heads
-    # that collide only bring a few strings more to the exact comparison.
-    bits = np.uint64(int(len(keys)).bit_length())
-    packed = np.sort(keys >> bits << bits | np.arange(len(keys), dtype=np.uint64))
-    again = np.diff(packed >> bits) == 0
-    packed = packed[np.append(again, False) | np.append(False, again)]
-    if not len(packed):
+    order, heads = _met_again(keys.copy())
+    if not len(order):
         return late
-    order = (packed & ((np.uint64(1) << bits) - np.uint64(1))).astype(np.int64)
-    groups = np.flatnonzero(np.append(True, np.diff(packed >> bits) != 0))
+    groups = np.flatnonzero(np.append(True, np.diff(heads) != 0))
     owners = docs[order]
     several = np.minimum.reduceat(owners, groups) < np.maximum.reduceat(owners, groups)
     shared = order[np.repeat(several, np.diff(np.append(groups, len(order))))]
@@ -278,6 +289,21 @@ _DEALT = "bucket long, n long, n_bytes long, docs binary, starts binary, marks b
 _DEALT_NAMES = [c.split()[0] for c in _DEALT.split(", ")]
 
 
+def _repeated_windows(hashes: PrefixHashes, at: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Of the ``n`` windows of each stretch, those whose hash occurs again: stretch and offset in it.
+
+    There are millions of windows and few of them repeat, so only their hashes are all held."""
+    edges = np.append(0, np.cumsum(n))
+    keys = np.empty(edges[-1], np.uint64)
+    for a in range(0, len(n), WINDOW_STEP):
+        b = min(a + WINDOW_STEP, len(n))
+        where = _gather(at[a:b], n[a:b])
+        keys[edges[a] : edges[b]] = hashes.of(where, where + LENGTH)
+    windows = np.sort(_met_again(keys)[0])
+    owner = np.searchsorted(edges, windows, "right") - 1
+    return owner, windows - edges[owner]
+
+
 def _late_windows(bucket: pa.Table) -> pa.Table:
     """The stretches of text in a bucket that earlier documents have, as doc_id, start, end."""
     column = lambda name: bucket.column(name).to_pylist()
@@ -295,14 +321,13 @@ def _late_windows(bucket: pa.Table) -> pa.Table:
         found.append((docs[late], starts[late], starts[late] + sizes[late]))
         docs, starts, sizes, at = docs[~late], starts[~late], sizes[~late], at[~late]
         # What is left differs as a whole, but may share single windows.
-        n = sizes - LENGTH + 1
-        owner = np.repeat(np.arange(len(docs)), n)
-        offset = np.arange(len(owner)) - np.repeat(np.cumsum(n) - n, n)
+        owner, offset = _repeated_windows(hashes, at, sizes - LENGTH + 1)
         late = np.flatnonzero(_in_earlier(data, hashes, at[owner] + offset, np.full(len(owner), LENGTH), docs[owner]))
-        if len(late):
-            begins = np.append(True, (np.diff(late) != 1) | (np.diff(owner[late]) != 0))
-            head, tail = late[begins], late[np.append(begins[1:], True)]
-            found.append((docs[owner[head]], starts[owner[head]] + offset[head], starts[owner[tail]] + offset[tail] + LENGTH))
+        owner, offset = owner[late], offset[late]
+        if len(owner):
+            begins = np.append(True, (np.diff(offset) != 1) | (np.diff(owner) != 0))
+            ends = np.append(begins[1:], True)
+            found.append((docs[owner[begins]], starts[owner[begins]] + offset[begins], starts[owner[ends]] + offset[ends] + LENGTH))
     return pa.table({name: np.concatenate(parts) for name, parts in zip(("doc_id", "start", "end"), zip(*found))})
 
 
