@@ -87,29 +87,29 @@ def pagerank(
     the rank held by nodes without out-weight; ranks sum to 1. Stops when the L1 change
     falls below ``tol``. The dangling mass and the change are two sums computed in the
     same action each round.
+
+    Edges are written once, those to the same node together. A round then adds up nearly all
+    that a node gets in the task that reads its edges, and shuffles about one row per node.
     """
     spark = edges.sparkSession
-    w = edges.groupBy("a", "b").agg(F.sum("w").alias("w"))
-    out = w.groupBy("a").agg(F.sum("w").alias("out"))
-    norm = cut_lineage(w.join(out, "a").select("a", "b", (F.col("w") / F.col("out")).alias("p")))
-    nodes = w.select(F.col("a").alias("id")).unionByName(w.select(F.col("b").alias("id"))).distinct()
-    nodes = cut_lineage(
-        nodes.join(out.select(F.col("a").alias("id"), F.lit(False).alias("_has_out")), "id", "left").select(
-            "id", F.col("_has_out").isNull().alias("dangling")
-        )
+    w = cut_lineage(edges.groupBy("a", "b").agg(F.sum("w").alias("w")).repartition("b"))
+    ends = w.select(F.col("a").alias("id"), "w", F.col("a").isNull().alias("dangling")).unionByName(
+        w.select(F.col("b").alias("id"), F.lit(None).cast(w.schema["w"].dataType).alias("w"), F.lit(True).alias("dangling"))
     )
+    nodes = cut_lineage(ends.groupBy("id").agg(F.sum("w").alias("out"), F.bool_and("dangling").alias("dangling")))
     n = nodes.count()
     if n == 0:
         return spark.createDataFrame([], "id bigint, pagerank double")
-    ranks = cut_lineage(nodes.select("id", "dangling", F.lit(1.0 / n).alias("r")))
+    ranks = nodes.withColumn("r", F.lit(1.0 / n))
     dangling_mass = ranks.where("dangling").agg(F.sum("r")).first()[0] or 0.0
     for _ in range(STUCK_AFTER):
-        contrib = norm.join(ranks.select(F.col("id").alias("a"), "r"), "a").groupBy(F.col("b").alias("id")).agg(
-            F.sum(F.col("r") * F.col("p")).alias("c")
-        )
+        contrib = w.join(ranks.select(F.col("id").alias("a"), (F.col("r") / F.col("out")).alias("part")), "a").groupBy(
+            F.col("b").alias("id")
+        ).agg(F.sum(F.col("part") * F.col("w")).alias("c"))
         base = (1.0 - damping) / n + damping * dangling_mass / n
         new = ranks.join(contrib, "id", "left").select(
             "id",
+            "out",
             "dangling",
             (F.lit(base) + F.lit(damping) * F.coalesce(F.col("c"), F.lit(0.0))).alias("r"),
             F.col("r").alias("_old"),

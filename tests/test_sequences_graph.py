@@ -130,6 +130,19 @@ def test_pagerank_matches_power_iteration(spark, sf001):
         assert got[v] == pytest.approx(r[ix[v]], abs=1e-9)
 
 
+def test_pagerank_derives_its_edges_once(spark):
+    derived = spark.sparkContext.accumulator(0)
+
+    @F.udf("long")
+    def counted(i):
+        derived.add(1)
+        return i % 20
+
+    edges = spark.range(100).select(counted("id").alias("a"), (F.col("id") % 7).alias("b"), F.lit(1).alias("w"))
+    assert pagerank(edges).count() == 20
+    assert derived.value == 100
+
+
 def test_components_keep_stations_seen_only_on_half_known_trips(spark):
     from spokes.plans.network import station_components
 
